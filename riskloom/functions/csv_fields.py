@@ -61,4 +61,4 @@ def type_rank(field: str) -> str:
 def type_of_rank(highest_rank: str) -> str:
     """The type of a column, from the highest rank of its values; double if it has none."""
     names = ", ".join(f"'{field_type}'" for field_type in FIELD_TYPES)
-    return f"coalesce(array({names})[{highest_rank}], 'double')"
+    return f"coalesce(get(array({names}), {highest_rank}), 'double')"

@@ -15,9 +15,14 @@ def safe_ratio(numerator: str, denominator: str) -> Column:
     return F.try_divide(numerator, F.col(denominator) + EPSILON)
 
 
+def difference(minuend: str, subtrahend: str) -> Column:
+    """The signed difference, in double precision so that narrow types cannot overflow."""
+    return F.col(minuend).cast("double") - F.col(subtrahend)
+
+
 def clipped_difference(minuend: str, subtrahend: str) -> Column:
     """How far the first column exceeds the second; 0 if it does not, or if either is null."""
-    return F.greatest(F.col(minuend) - F.col(subtrahend), F.lit(0.0))
+    return F.greatest(difference(minuend, subtrahend), F.lit(0.0))
 
 
 def sentinel_to_null(column: str, sentinel: int) -> Column:
@@ -26,6 +31,6 @@ def sentinel_to_null(column: str, sentinel: int) -> Column:
     return F.when(value != sentinel, value)
 
 
-def text_array(texts: Sequence[str]) -> Column:
+def text_array(texts: Sequence[str | None]) -> Column:
     """A constant array of texts, passed to the JVM in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -5,10 +5,11 @@ from typing import Protocol
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.learners.training_set import LABEL, Split
+from riskloom.learners.training_set import FEATURES, LABEL, Split
 from riskloom.operators.folds import SEED
 
 WEIGHT = "weight"
@@ -55,7 +56,7 @@ def fit_logistic(split: Split, c: float, tolerance: float = 1e-6) -> MllibClassi
         tol=tolerance,
         family="binomial",
     )
-    return _fit(estimator, split, split.counts.balanced_weight(LABEL))
+    return _fit(estimator, _balanced(split).union(_ballast(split)))
 
 
 def fit_forest(split: Split, n_trees: int, max_depth: int) -> MllibClassifier:
@@ -63,7 +64,7 @@ def fit_forest(split: Split, n_trees: int, max_depth: int) -> MllibClassifier:
     estimator = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=SEED
     )
-    return _fit(estimator, split, split.counts.balanced_weight(LABEL))
+    return _fit(estimator, _balanced(split))
 
 
 def fit_boosted_trees(
@@ -76,7 +77,7 @@ def fit_boosted_trees(
 ) -> MllibClassifier:
     """Depth-limited boosting. Positives are weighted by the class ratio of all labelled rows."""
     estimator = _booster(n_trees, max_depth, learning_rate, row_share, column_share)
-    return _fit(estimator, split, split.overall.positive_weight(LABEL))
+    return _fit(estimator, _weighted(split, split.overall.positive_weight(LABEL)))
 
 
 def fit_leaf_limited_boosting(
@@ -93,7 +94,7 @@ def fit_leaf_limited_boosting(
     """
     depth = min(max_depth, max_leaves.bit_length() - 1)
     estimator = _booster(n_trees, depth, learning_rate, 1.0, column_share)
-    return _fit(estimator, split, split.counts.balanced_weight(LABEL))
+    return _fit(estimator, _balanced(split))
 
 
 def _booster(
@@ -110,6 +111,28 @@ def _booster(
     )
 
 
-def _fit(estimator: Estimator, split: Split, weight: Column) -> MllibClassifier:
-    weighted = split.train.withColumn(WEIGHT, weight)
+def _ballast(split: Split) -> DataFrame:
+    """Two rows that add 1 to the variance of every feature, and nothing measurable to the loss.
+
+    MLlib divides each feature by its deviation in the fitted rows, whatever ``standardization``
+    says. If a fold holds out a feature's only outlier, that deviation is tiny, and the optimiser
+    crawls or gives up with all coefficients at 0. These rows lie so far out, and weigh so little,
+    that they count in a variance but not in a mean or a gradient.
+    """
+    distance = 2.0**100
+    weight = split.counts.n_rows / (2 * distance**2)
+    values = F.expr(f"array_repeat((2 * id - 1) * {distance!r}D, {split.n_features})")
+    sides = split.train.sparkSession.range(2, numPartitions=1)
+    return sides.select(array_to_vector(values), F.lit(0), F.lit(weight))
+
+
+def _balanced(split: Split) -> DataFrame:
+    return _weighted(split, split.counts.balanced_weight(LABEL))
+
+
+def _weighted(split: Split, weight: Column) -> DataFrame:
+    return split.train.select(FEATURES, LABEL, weight.alias(WEIGHT))
+
+
+def _fit(estimator: Estimator, weighted: DataFrame) -> MllibClassifier:
     return MllibClassifier(estimator.setWeightCol(WEIGHT).fit(weighted))

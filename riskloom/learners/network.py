@@ -109,7 +109,7 @@ class Network:
 def fit_network(split: Split, settings: NetworkSettings) -> Network:
     """Train with early stopping, and return the network as it was after its best epoch."""
     rows = split.train.select(vector_to_array(FEATURES, "float32").alias(FEATURES), LABEL)
-    sizes = [len(rows.first()[FEATURES]), *settings.hidden_sizes, 1]
+    sizes = [split.n_features, *settings.hidden_sizes, 1]
     best = Network.untrained(sizes, settings.seed)
     shared = settings.batch_size // rows.rdd.getNumPartitions()
     rows_per_step = min(settings.batch_size, max(shared, MIN_ROWS_PER_STEP))

@@ -82,7 +82,9 @@ def tune(data: TrainingSet, learner: Learner, seed: int = SEED) -> Search:
     return search
 
 
-def cross_validate(data: TrainingSet, learner: Learner, settings: Settings | None = None) -> HeldOut:
+def cross_validate(
+    data: TrainingSet, learner: Learner, settings: Settings | None = None
+) -> HeldOut:
     """Score each row once, by the model that held its fold out. Seconds are summed over folds."""
     results = _run_fits(data, learner, [(k, settings) for k in range(len(data.fold_counts))])
     timing = Timing(*map(sum, zip(*(result.timing for result in results))))

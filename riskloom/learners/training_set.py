@@ -30,13 +30,19 @@ class Split:
 
     train: DataFrame
     validation: DataFrame
+    n_features: int
     counts: ClassCounts
     overall: ClassCounts
 
     @classmethod
     def of(cls, train: DataFrame, validation: DataFrame) -> "Split":
+        """Measure rows that do not come from a ``TrainingSet``."""
+        first = train.select(FEATURES).first()
+        if first is None:
+            raise ValueError("There are no rows to fit")
         counts = ClassCounts.of(train, LABEL)
-        return cls(train, validation, counts, counts + ClassCounts.of(validation, LABEL))
+        overall = counts + ClassCounts.of(validation, LABEL)
+        return cls(train, validation, len(first[FEATURES]), counts, overall)
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,7 @@ class TrainingSet:
     """Labelled feature vectors with their key and ``fold``, and each fold's class counts."""
 
     rows: DataFrame
+    n_features: int
     fold_counts: list[ClassCounts]
 
     @property
@@ -54,20 +61,23 @@ class TrainingSet:
         """Fit on the other folds, and validate on this one."""
         others = sum(self.fold_counts[:fold] + self.fold_counts[fold + 1 :], ClassCounts(0, 0))
         train, held_out = self.rows.where(f"{FOLD} <> {fold}"), self.rows.where(f"{FOLD} = {fold}")
-        return Split(train, held_out, others, self.counts)
+        return Split(train, held_out, self.n_features, others, self.counts)
 
     def whole(self) -> Split:
         """Fit on all rows. A learner that watches a validation loss then sees its training loss."""
-        return Split(self.rows, self.rows, self.counts, self.counts)
+        return Split(self.rows, self.rows, self.n_features, self.counts, self.counts)
 
 
 @contextmanager
-def training_set(vectors: DataFrame, key: str, n_values: int) -> Iterator[TrainingSet]:
+def training_set(
+    vectors: DataFrame, key: str, n_rows: int, n_features: int
+) -> Iterator[TrainingSet]:
     """Deal labelled vectors into stratified folds, and keep them cached while models are fitted.
 
-    ``n_values``, rows times features, sizes the partitions. Rows are placed and ordered by key,
-    so seeded sampling draws the same rows in every run, and after an executor is lost.
+    The shape of the matrix sizes the partitions. Rows are placed and ordered by key, so seeded
+    sampling draws the same rows in every run, and after an executor is lost.
     """
+    n_values = n_rows * n_features
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     useful = min(cores, math.ceil(n_values / MIN_VALUES_PER_TASK))
     n_partitions = max(2, useful, math.ceil(n_values / MAX_VALUES_PER_TASK))
@@ -78,6 +88,7 @@ def training_set(vectors: DataFrame, key: str, n_values: int) -> Iterator[Traini
             row[FOLD]: ClassCounts(row.negatives, row.positives)
             for row in count_labels(rows, [FOLD]).collect()
         }
-        yield TrainingSet(rows, [found.get(k, ClassCounts(0, 0)) for k in range(N_FOLDS)])
+        fold_counts = [found.get(fold, ClassCounts(0, 0)) for fold in range(N_FOLDS)]
+        yield TrainingSet(rows, n_features, fold_counts)
     finally:
         rows.unpersist()

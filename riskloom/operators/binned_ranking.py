@@ -17,16 +17,16 @@ TOLERANCES = {"auc_roc": 0.001, "pr_auc": 0.005, "f1_score": 0.005}
 
 # The most that the order within the bins could change each metric. At best a bin's positives all
 # come before its negatives, and at worst they all come after. A bin of one score hides nothing.
+_HIDDEN_NEGATIVES = "if(mixed, negatives, 0)"
+_BEST_PRECISION = "tp / (tp + fp - negatives)"
+_WORST_PRECISION = "(tp - positives + 1) / (tp - positives + 1 + fp)"
 _ERROR_BOUNDS = {
-    "auc_roc": "try_divide(sum(if(mixed, 0.5D * positives * negatives, 0)), 1D * max(tp) * max(fp))",
-    "pr_auc": """
-        try_divide(
-            sum(positives * (tp / (tp + fp - negatives)
-                             - (tp - positives + 1) / (tp - positives + 1 + fp)))
-                FILTER (WHERE mixed AND positives > 0),
-            max(tp))
-    """,
-    "f1_score": "max(try_divide(2 * tp, tp + fp - if(mixed, negatives, 0) + total_positives)) - max(f1)",
+    "auc_roc": f"try_divide(sum(positives / 2 * {_HIDDEN_NEGATIVES}), 1D * max(tp) * max(fp))",
+    "pr_auc": f"""try_divide(
+        sum(if(mixed AND positives > 0, positives * ({_BEST_PRECISION} - {_WORST_PRECISION}), 0)),
+        max(tp))""",
+    "f1_score": f"""
+        max(try_divide(2 * tp, tp + fp - {_HIDDEN_NEGATIVES} + total_positives)) - max(f1)""",
 }
 
 

@@ -18,8 +18,9 @@ def column_aucs(table: Packed, label: str) -> DataFrame:
     values are counted there, and pairs across ranges follow from the ranges' totals. So the
     table is read once, and no column is ever sorted in one task.
     """
-    cells = table.rows.selectExpr(f"{label} AS label", f"posexplode({VALUES}) AS (column_id, score)")
-    counts = count_labels(cells.where("NOT isnan(score) AND score IS NOT NULL"), ["column_id", "score"])
+    values = f"posexplode_outer({VALUES}) AS (column_id, score)"
+    cells = table.rows.selectExpr(f"{label} AS label", values).dropna(subset="score")
+    counts = count_labels(cells, ["column_id", "score"])
     ties = counts.selectExpr("*", f"{_RANGE} AS range", "positives / 2 * negatives AS pairs")
     ranges = _add_up(ties, ["column_id", "range"], "score")
 

@@ -96,6 +96,8 @@ class ColumnStack:
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], pick: ColumnPicker, value_type: str):
+        if not tables:
+            raise ValueError("None of the tables whose columns are wanted is there")
         self.tables = tables
         self.value_type = value_type
         self.columns = [(name, column) for name, table in tables.items() for column in pick(table)]
@@ -108,9 +110,11 @@ class ColumnStack:
             columns = [quote(column) for owner, column in self.columns if owner == name]
             values = ", ".join(f"CAST({column} AS {self.value_type})" for column in columns)
             values = f"CAST(array({values}) AS array<{self.value_type}>)"
-            # Without this, a table that has no such column would still be scanned.
-            source = table if columns else table.limit(0)
-            stacked = source.selectExpr(*kept, f"posexplode({values}) AS (position, value)")
+            source = table if columns else table.where("false")
+            # Unlike the plain form, the outer one adds no filter that builds each array again.
+            stacked = source.selectExpr(*kept, f"{values} AS _values").selectExpr(
+                *kept, "posexplode_outer(_values) AS (position, value)"
+            )
             parts.append(stacked.selectExpr(*kept, f"position + {first_id} AS column_id", "value"))
             first_id += len(columns)
         return union_all(parts)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -10,8 +11,6 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.packed import VALUES, to_matrix
 
-_PRODUCTS = pa.schema({"first": pa.int32(), "n_rows": pa.float64(), "means": pa.list_(pa.float64())})
-
 
 def correlate_standardized(rows: DataFrame) -> DataFrame:
     """The ``correlation`` of each two positions, ``first`` < ``second``, of the packed values.
@@ -25,8 +24,9 @@ def correlate_standardized(rows: DataFrame) -> DataFrame:
     )
     means = vector_to_array(Summarizer.mean(array_to_vector("means"), F.col("n_rows")))
     matrix = products.groupBy("first").agg(means.alias("means"))
-    cells = matrix.selectExpr("first", "posexplode(means) AS (second, mean)").where("first < second")
-    return cells.selectExpr("first", "second", "greatest(-1, least(mean, 1)) AS correlation")
+    cells = matrix.selectExpr("first", "posexplode(means) AS (second, mean)")
+    correlation = "greatest(-1, least(mean, 1)) AS correlation"
+    return cells.where("first < second").selectExpr("first", "second", correlation)
 
 
 def _mean_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,5 +35,6 @@ def _mean_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         matrix = to_matrix(batch[VALUES])
         sums, n_rows = sums + matrix.T @ matrix, n_rows + len(matrix)
     if n_rows:
-        columns = [range(len(sums)), [n_rows] * len(sums), list(sums / n_rows)]
-        yield pa.RecordBatch.from_arrays(columns, schema=_PRODUCTS)
+        first = np.arange(len(sums), dtype=np.int32)
+        weights = np.full(len(sums), float(n_rows))
+        yield pa.record_batch({"first": first, "n_rows": weights, "means": list(sums / n_rows)})

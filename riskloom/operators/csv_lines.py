@@ -85,8 +85,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
     # Of two columns with the same name, the first counts.
-    names = headers.selectExpr("*", "posexplode(names) AS (position, column_name)")
-    columns = names.where("array_position(names, column_name) = position + 1").drop("names", "header")
+    names = headers.selectExpr("file_name", "names", "posexplode(names) AS (position, column_name)")
+    columns = names.where("array_position(names, column_name) = position + 1").drop("names")
     per_file = materialize(columns.join(seen, ["file_name", "position"], "left"))
     merged = per_file.groupBy("column_name").agg(F.expr("max(rank) AS merged_rank"))
     return join_lookup(per_file, merged, ["column_name"]).selectExpr(

@@ -112,8 +112,8 @@ def count_levels(tables: Mapping[str, DataFrame]) -> DataFrame:
     stack = stack_text(tables)
     levels = stack.value_counts().groupBy("column_id", level_of("value").alias("level"))
     counts = levels.agg(F.sum("n_rows").alias("n_rows"))
-    numbered = row_numbers(counts, ["column_id"], [F.col("level") == NULL_LEVEL, "level"], "ordinal")
-    numbered = numbered.withColumns(
+    null_last = [F.col("level") == NULL_LEVEL, "level"]
+    numbered = row_numbers(counts, ["column_id"], null_last, "ordinal").withColumns(
         {"column_order": F.col("column_id"), "ordinal": F.col("ordinal").cast("int")}
     )
     return stack.named(numbered)
@@ -135,10 +135,11 @@ def save_vocabularies(
 def load_vocabularies(spark: SparkSession, folder: str) -> dict[str, Vocabulary]:
     """Read stored vocabularies by table. A table without text columns has none."""
     stored = spark.read.schema(_STORED_SCHEMA).parquet(table_path(folder, VOCABULARY_TABLE))
-    rows = sorted(_fetch_levels(stored, MAX_LEVELS), key=lambda row: (row.column_order, row.ordinal))
+    rows = _fetch_levels(stored, MAX_LEVELS)
     without_null = {row.table_name for row in rows if row.level is None}
-    vocabularies = {row.table_name: Vocabulary({}, row.table_name not in without_null) for row in rows}
-    for row in rows:
+    tables = {row.table_name for row in rows}
+    vocabularies = {table: Vocabulary({}, table not in without_null) for table in tables}
+    for row in sorted(rows, key=lambda row: (row.column_order, row.ordinal)):
         levels = vocabularies[row.table_name].levels.setdefault(row.column_name, [])
         if row.level is not None:
             levels.append(row.level)

@@ -20,7 +20,9 @@ def assign_folds(
     of the key. Fold sizes thus differ by at most one, per class and in total, which a plain
     ``hash % n_folds`` would not ensure, and they do not depend on the order of the input.
     """
-    shuffled = rows.select(key, label, F.xxhash64(F.lit(seed), F.col(key).cast("string")).alias("draw"))
+    # Hashed as text, a key draws the same number in whichever integer type it is stored.
+    draw = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
+    shuffled = rows.select(key, label, draw.alias("draw"))
     # The hash is uniform, so its leading bits cut each class into even, ordered buckets.
     bits = (4 * shuffle_partitions(rows)).bit_length()
     bucket = F.col(label).cast("bigint") * 2**bits + F.shiftright("draw", 64 - bits)

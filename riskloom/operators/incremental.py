@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.operators.aggregation import Measure, Spec, aggregates, roll_up
-from riskloom.operators.columns import map_columns
 
 # For each statistic: the totals that it needs, and its SQL over the totals of a column.
 _STATISTICS = {
@@ -13,7 +12,7 @@ _STATISTICS = {
     "max": (("max",), "max({0}_max)"),
     "sum": (("sum",), "coalesce(sum({0}_sum), 0)"),
     "mean": (("sum", "count"), "try_divide(sum({0}_sum), sum({0}_count))"),
-    "nunique": ((), "count_if({0} <> '[null]')"),
+    "nunique": ((), "count({0})"),
 }
 
 # How two totals of a kind combine.
@@ -38,16 +37,14 @@ class IncrementalRollUp:
 
     @property
     def grain(self) -> list[str]:
-        """The columns that identify a row of totals. None of them is ever null."""
+        """The columns that identify a row of totals."""
         return [self.key, *(column for column in self.spec if "nunique" in self.spec[column])]
 
     def totals(self, details: DataFrame) -> DataFrame:
         """The totals of some detail rows, which must have null for a gap."""
         measures = [Measure(f"{column}_{kind}", f"{kind}({column})") for column, kind in self._kept]
         keyed = details.where(f"{self.key} IS NOT NULL")
-        totals = keyed.groupBy(*self.grain).agg(*aggregates(measures))
-        # As JSON, a counted value of any type, null included, can be part of a key.
-        return map_columns(totals, self.grain[1:], "to_json(array({0}))")
+        return keyed.groupBy(*self.grain).agg(*aggregates(measures))
 
     def merge(self, totals: DataFrame) -> DataFrame:
         """Combine the totals of several deliveries into one row each."""

@@ -73,5 +73,6 @@ def _pool_violators(pools: pd.DataFrame) -> pd.DataFrame:
         stack.append((start, positives, negatives))
     starts, positives, negatives = map(list, zip(*stack))
     ends = [start - 1 for start in [*starts[1:], len(pools)]]
-    last_buckets = pools["last_bucket"].to_numpy()[ends]
-    return pools.iloc[starts].assign(positives=positives, negatives=negatives, last_bucket=last_buckets)
+    return pools.iloc[starts].assign(
+        positives=positives, negatives=negatives, last_bucket=pools["last_bucket"].to_numpy()[ends]
+    )

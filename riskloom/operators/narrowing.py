@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from riskloom.operators.packed import pack, reduce_columns
+from riskloom.operators.columns import ColumnStack
 
 BYTES_PER_VALUE = {
     ByteType(): 1,
@@ -61,16 +61,13 @@ def narrowest_type(data_type: DataType, minimum: float | None, maximum: float |
 
 def fit_narrowing(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, Narrowing]]:
     """Choose the type of every numeric column, by table and column, in one job."""
-    packed = {name: pack(table, _narrowable_columns(table)) for name, table in tables.items()}
-    batches = reduce_columns(list(packed.values()), _extent, "low double, high double, size bigint")
-    ranges = batches.groupBy("column_id").agg(
-        F.expr("min(nanvl(low, NULL))"), F.expr("max(nanvl(high, NULL))"), F.sum("size")
-    )
+    stack = ColumnStack(tables, _narrowable_columns, "double")
+    value = F.expr("nanvl(value, NULL)")
+    ranges = stack.rows().groupBy("column_id").agg(F.min(value), F.max(value), F.count("*"))
     found = {column_id: extent for column_id, *extent in ranges.collect()}
 
     chosen: dict[str, dict[str, Narrowing]] = {name: {} for name in tables}
-    columns = [(name, column) for name, table in packed.items() for column in table.columns]
-    for column_id, (table, column) in enumerate(columns):
+    for column_id, (table, column) in enumerate(stack.columns):
         minimum, maximum, n_rows = found.get(column_id, (None, None, 0))
         old_type = tables[table].schema[column].dataType
         new_type = narrowest_type(old_type, minimum, maximum)
@@ -90,7 +87,3 @@ def narrow(table: DataFrame, chosen: Mapping[str, Narrowing]) -> DataFrame:
 
 def _narrowable_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if field.dataType in BYTES_PER_VALUE]
-
-
-def _extent(_: int, values: np.ndarray) -> dict[str, list]:
-    return {"low": [np.fmin.reduce(values)], "high": [np.fmax.reduce(values)], "size": [len(values)]}

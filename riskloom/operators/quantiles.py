@@ -23,7 +23,10 @@ PARTS_PER_BRACKET = 2**20
 # The brackets of each column, in the order of the wanted ranks.
 _Brackets = Mapping[int, list[Row]]
 
-_CELL_SCHEMA = "cell bigint, size bigint, low double, high double, offsets double, squares double"
+# ``offsets`` and ``squares`` sum the distances of a cell's values from their column's ``anchor``.
+_CELL_SCHEMA = """
+    cell bigint, size bigint, low double, high double, offsets double, squares double, anchor double
+"""
 _GAP_CELL = np.iinfo(np.int64).max
 
 
@@ -55,15 +58,6 @@ def quantile_edges(table: Packed, parts: int) -> list[list[float]]:
     return [[bracket.low for bracket in brackets] for brackets in _find_ranks([table], ranks)]
 
 
-def magnitude_cells(values: np.ndarray) -> np.ndarray:
-    """Number values by their sign, exponent and first four binary digits, keeping their order.
-
-    That makes under 2 ** 16 cells, each with at most 2 ** 19 distinct single-precision values.
-    """
-    magnitudes = np.abs(values).view(np.int64) >> 48
-    return np.where(values < 0, -magnitudes, magnitudes)
-
-
 def _summary(brackets: Sequence[Row]) -> Summary:
     if not brackets:
         return Summary()
@@ -71,8 +65,9 @@ def _summary(brackets: Sequence[Row]) -> Summary:
     counts = lower.n_values, lower.n_rows - lower.n_values
     if lower.n_values == 0:
         return Summary(*counts)
-    mean, variance = (lower.low, 0.0) if lower.minimum == lower.maximum else (lower.mean, lower.variance)
-    return Summary(*counts, lower.minimum, (lower.low + upper.low) / 2, lower.maximum, mean, variance)
+    median = (lower.low + upper.low) / 2
+    moments = (median, 0.0) if lower.minimum == lower.maximum else (lower.mean, lower.variance)
+    return Summary(*counts, lower.minimum, median, lower.maximum, *moments)
 
 
 def _find_ranks(tables: Sequence[Packed], ranks: Sequence[str]) -> list[list[Row]]:
@@ -82,7 +77,7 @@ def _find_ranks(tables: Sequence[Packed], ranks: Sequence[str]) -> list[list[Row
     Summing them around zero would lose the variance of values that lie far from it.
     """
     n_columns = sum(len(table.columns) for table in tables)
-    unsettled = _scan(tables, ranks, None) if n_columns else {}
+    unsettled = _scan(tables, ranks, {}) if n_columns else {}
     found: dict[int, list[Row]] = {}
     while unsettled:
         found |= _scan(tables, ranks, unsettled)
@@ -94,27 +89,38 @@ def _find_ranks(tables: Sequence[Packed], ranks: Sequence[str]) -> list[list[Row
     return [found.get(column_id, []) for column_id in range(n_columns)]
 
 
-def _scan(tables: Sequence[Packed], ranks: Sequence[str], previous: _Brackets | None) -> _Brackets:
-    """Count the columns in the parts of their ``previous`` brackets, or else by magnitude."""
-    known = previous or {}
-    anchors = {column_id: brackets[0].mean for column_id, brackets in known.items()}
-    bounds = {i: {(bracket.low, bracket.high) for bracket in known[i]} for i in known}
+def _scan(tables: Sequence[Packed], ranks: Sequence[str], previous: _Brackets) -> _Brackets:
+    """Count the columns that have ``previous`` brackets in their parts, or all by magnitude."""
+    anchors = {column_id: brackets[0].mean or 0.0 for column_id, brackets in previous.items()}
+    bounds = {
+        column_id: {(bracket.low, bracket.high) for bracket in brackets}
+        for column_id, brackets in previous.items()
+    }
 
     def count_batch(column_id: int, values: np.ndarray) -> dict[str, np.ndarray]:
-        if not bounds:
-            values = np.sort(values)
-            return _count_cells(values, magnitude_cells(values), 0.0)
-        values = np.sort(values) if column_id in bounds else values[:0]
-        cells = sum(_parts(values, low, high) for low, high in bounds.get(column_id, ()))
-        return _count_cells(values, cells, anchors.get(column_id) or 0.0)
-
-    cells = reduce_columns(tables, count_batch, f"{_CELL_SCHEMA}, anchor double")
+        is_settled = bounds and column_id not in bounds
+        values = values[:0] if is_settled else np.sort(values)
+        if column_id not in bounds:
+            return _count_cells(values, _magnitudes(values), 0.0)
+        cells = sum(_parts(values, low, high) for low, high in bounds[column_id])
+        return _count_cells(values, cells, anchors[column_id])
+
+    cells = reduce_columns(tables, count_batch, _CELL_SCHEMA)
     brackets: dict[int, list[Row]] = {}
     for bracket in sorted(_cells_of_ranks(cells, ranks).collect(), key=lambda row: row.rank):
         brackets.setdefault(bracket.column_id, []).append(bracket)
     return brackets
 
 
+def _magnitudes(values: np.ndarray) -> np.ndarray:
+    """Number values by their sign, exponent and first four binary digits, keeping their order.
+
+    That makes under 2 ** 16 cells, each with at most 2 ** 19 distinct single-precision values.
+    """
+    magnitudes = np.abs(values).view(np.int64) >> 48
+    return np.where(values < 0, -magnitudes, magnitudes)
+
+
 def _parts(values: np.ndarray, low: float, high: float) -> np.ndarray:
     """Number the equal parts of a bracket, with one more part for all below and all above it."""
     if not low < high:
@@ -163,9 +169,10 @@ def _cells_of_ranks(batch_cells: DataFrame, ranks: Sequence[str]) -> DataFrame:
         f"sum(offsets) {column} AS offsets",
         f"sum(squares) {column} AS squares",
     )
+    mean_offset = "try_divide(offsets, n_values)"
     return figures.selectExpr(
         "*",
-        "anchor + try_divide(offsets, n_values) AS mean",
-        "greatest(try_divide(squares, n_values) - pow(try_divide(offsets, n_values), 2), 0) AS variance",
+        f"anchor + {mean_offset} AS mean",
+        f"abs(try_divide(squares, n_values) - pow({mean_offset}, 2)) AS variance",
         f"explode(array({', '.join(ranks)})) AS rank",
     ).where("rank > last_rank - size AND rank <= last_rank")

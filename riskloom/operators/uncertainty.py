@@ -51,7 +51,8 @@ def bootstrap_auc(
     def interval(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         counts = group.sort_values("band")[["positives", "negatives"]].to_numpy().T
         n_rows = counts.sum()
-        draws = np.random.default_rng(seed).multinomial(n_rows, counts.ravel() / n_rows, n_resamples)
+        shares = counts.ravel() / n_rows
+        draws = np.random.default_rng(seed).multinomial(n_rows, shares, n_resamples)
         resampled = _auc_of_counts(draws.reshape(n_resamples, 2, -1))
         exact = group["ordered_pairs"].sum() / counts.sum(axis=1, dtype=float).prod()
         # Ties within bands move all figures a little, and alike; the exact figure undoes that.
@@ -72,7 +73,8 @@ def compare_paired_scores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     share of the other label's rows that it is rightly ordered against, ties counting half.
     """
     joint = materialize(count_labels(rows, [*keys, "score_a", "score_b"]))
-    sides = joint.unpivot([*keys, "positives", "negatives"], ["score_a", "score_b"], "side", "score")
+    kept = [*keys, "positives", "negatives"]
+    sides = joint.unpivot(kept, ["score_a", "score_b"], "side", "score")
     counts = sides.groupBy(*keys, "side", "score").agg(
         F.expr("sum(positives) AS positives"), F.expr("sum(negatives) AS negatives")
     )

@@ -37,7 +37,8 @@ class ClassCounts:
 
     def balanced_weight(self, label: str) -> Column:
         """Each class gets half of a total weight that equals the number of rows."""
-        return self.n_rows / (2.0 * _by_class(label, self.negatives, self.positives))
+        half = self.n_rows / 2
+        return _by_class(label, half / max(self.negatives, 1), half / max(self.positives, 1))
 
     def positive_weight(self, label: str) -> Column:
         """Negatives weigh 1, and the positives together as much as the negatives."""

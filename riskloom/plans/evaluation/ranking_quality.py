@@ -17,15 +17,17 @@ from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.tables import read_table
 
 
-def evaluate_predictions(
-    spark: SparkSession, folder: str, timings: Mapping[str, Timing] | None = None
-) -> DataFrame:
-    """Judge each model by ROC AUC, average precision, best F1 with its threshold, and Brier score.
+def evaluate_models(scores: DataFrame, timings: Mapping[str, Timing] | None = None) -> DataFrame:
+    """Judge rows of ``model``, ``label`` and ``score``, and add the given seconds or else 0."""
+    return with_timings(evaluate(scores, ["model"]), timings or {})
 
-    Given ``timings`` by model, their seconds stand beside the metrics, 0 for a model without.
+
+def evaluate_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each model by ROC AUC, average precision, best F1 and its threshold, and Brier score.
+
+    The log does not say how long its models took, so the seconds are left out.
     """
-    figures = evaluate(read_labelled(spark, folder), ["model"])
-    return figures if timings is None else with_timings(figures, timings)
+    return evaluate_models(read_labelled(spark, folder)).drop(*Timing._fields)
 
 
 def approx_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +92,8 @@ def fold_metrics(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_labelled(spark, folder).withColumn("fold", F.expr("explode(array(fold, NULL))"))
     names = ["n_rows", "positives", "auc_roc", "pr_auc", "brier_score"]
     pooled = "max(if(fold IS NULL, auc_roc, NULL)) OVER (PARTITION BY model) AS pooled_auc_roc"
-    return evaluate(rows, ["model", "fold"], names).selectExpr("*", pooled).where("fold IS NOT NULL")
+    figures = evaluate(rows, ["model", "fold"], names)
+    return figures.selectExpr("*", pooled).where("fold IS NOT NULL")
 
 
 def segment_metrics(spark: SparkSession, folder: str) -> DataFrame:

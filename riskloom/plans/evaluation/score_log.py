@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import read_table
 
 SCORE_LOG = "scorecard_log"
@@ -23,4 +24,5 @@ def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The lender's own record of each labelled applicant's outcome, as ``label``."""
-    return read_table(spark, folder, "application_train").selectExpr("sk_id_curr", "target AS label")
+    applications = read_table(spark, folder, "application_train")
+    return applications.selectExpr(APPLICANT, f"{TARGET} AS label")

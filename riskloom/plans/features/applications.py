@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import quote
 from riskloom.functions.scalars import safe_ratio, sentinel_to_null
-from riskloom.operators.columns import numeric_columns, union_all, without_nan
+from riskloom.operators.columns import numeric_columns, sanitize_names, union_all, without_nan
 from riskloom.operators.encoding import Vocabulary, fit_vocabulary, one_hot
 from riskloom.plans.features.blocks import Block
 from riskloom.sources.schemas import APPLICANT, APPLICATION_SOURCES, IS_TRAIN, NO_DATE, TARGET
@@ -59,7 +59,7 @@ def application_block(applications: DataFrame, vocabulary: Vocabulary) -> Block:
     identifying = [column for column in NON_FEATURES if column in rows.columns]
     numbers = [column for column in application_numbers(rows) if column not in vocabulary.levels]
     ordered = rows.selectExpr(*map(quote, [*identifying, *numbers, *vocabulary.levels]))
-    return Block(one_hot(ordered, vocabulary), numbers, vocabulary.indicators)
+    return Block(sanitize_names(one_hot(ordered, vocabulary)), numbers, vocabulary.indicators)
 
 
 def application_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -52,6 +52,10 @@ class Block:
         chosen = [quote(columns[name]) for name in features]
         return Block(self.rows.selectExpr(*self.keys, *chosen), features, [])
 
+    def matching(self, others: DataFrame) -> "Block":
+        """The block with only the keys that occur in ``others``."""
+        return replace(self, rows=self.rows.join(others, self.keys, "left_semi"))
+
     def as_struct(self, name: str) -> DataFrame:
         """The keys, and all features in one struct column."""
         features = ", ".join(map(quote, self.rows.columns[len(self.keys) :]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import quote
-from riskloom.functions.scalars import clipped_difference, safe_ratio, sentinel_to_null
+from riskloom.functions.scalars import clipped_difference, difference, safe_ratio, sentinel_to_null
 from riskloom.operators.aggregation import Measure, numeric_spec
 from riskloom.operators.columns import without_nan
 from riskloom.operators.encoding import Vocabulary, fit_vocabularies
@@ -105,12 +105,11 @@ def with_payment_measures(payments: DataFrame) -> DataFrame:
 
     An unpaid instalment is 0 days late and early, and has neither a shortfall nor a share.
     """
-    payments = without_nan(payments)
-    return payments.withColumns(
+    return without_nan(payments).withColumns(
         {
             "dpd": clipped_difference("days_entry_payment", "days_instalment"),
             "dbd": clipped_difference("days_instalment", "days_entry_payment"),
-            "payment_difference": payments.amt_instalment - payments.amt_payment,
+            "payment_difference": difference("amt_instalment", "amt_payment"),
             "payment_ratio": safe_ratio("amt_payment", "amt_instalment"),
         }
     )
@@ -170,13 +169,15 @@ class HistoryKind(NamedTuple):
         return all(name in tables for name in self.sources)
 
     def state(self, tables: Mapping[str, DataFrame]) -> str:
-        """``missing`` if a source is absent, ``empty`` if no row has an applicant, else ``joined``."""
+        """``missing`` without a source, ``empty`` without any applicant, else ``joined``."""
         if not self.is_delivered(tables):
             return "missing"
         has_rows = not tables[self.sources[0]].where(F.isnotnull(APPLICANT)).isEmpty()
         return JOINED if has_rows else "empty"
 
-    def fit(self, tables: Mapping[str, DataFrame], null_level: bool = True) -> dict[str, Vocabulary]:
+    def fit(
+        self, tables: Mapping[str, DataFrame], null_level: bool = True
+    ) -> dict[str, Vocabulary]:
         """The vocabularies of the block's sources."""
         return fit_vocabularies({name: tables[name] for name in self.sources}, null_level)
 

@@ -1,7 +1,6 @@
 """Views of how instalments were paid: by row, by applicant, by loan and over time."""
 
 from collections.abc import Sequence
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +24,14 @@ RECENT_WINDOWS = (90, 365, 1095)
 CUTOFF_DAYS = (0, -180, -360, -540, -720)
 
 
-def read_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """The instalment payments, with the ``PAYMENT_MEASURES``."""
-    return with_payment_measures(read_table(spark, folder, "installments_payments"))
+def read_payments(spark: SparkSession, folder: str, condition: str = "true") -> DataFrame:
+    """The instalment payments, with the ``PAYMENT_MEASURES``.
+
+    The SQL ``condition`` is applied before NaN is cleared, so that it can reach the scan. To it,
+    NaN is larger than any number.
+    """
+    payments = read_table(spark, folder, "installments_payments")
+    return with_payment_measures(payments.where(condition))
 
 
 def payment_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +41,7 @@ def payment_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def applicant_payment_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how late and how short every current applicant has paid, keeping those without history."""
+    """Show how late and how short every current applicant has paid, with or without history."""
     spec = {measure: INSTALLMENT_SPEC[measure] for measure in PAYMENT_MEASURES}
     measures = [Measure("n_payments", "count(1)"), *statistics(spec, "instal_")]
     profile = roll_up(read_payments(spark, folder), APPLICANT, measures)
@@ -51,7 +55,7 @@ def loan_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
     ``repaid`` is what was paid on a loan over the credit granted for it.
     """
-    payments = read_payments(spark, folder).dropna(subset=[APPLICANT, LOAN])
+    payments = read_payments(spark, folder, f"{APPLICANT} IS NOT NULL AND {LOAN} IS NOT NULL")
     per_loan = statistics({"dpd": ("mean", "max"), "amt_payment": ("sum",)})
     loans = payments.groupBy(APPLICANT, LOAN).agg(*aggregates(per_loan))
     previous = without_nan(read_table(spark, folder, "previous_application"))
@@ -67,9 +71,8 @@ def recent_payment_features(
     spark: SparkSession, folder: str, windows: Sequence[int] = RECENT_WINDOWS
 ) -> DataFrame:
     """Give lateness and shortfall of the instalments that fell due in each window of past days."""
-    payments = read_payments(spark, folder).where(
-        f"{APPLICANT} IS NOT NULL AND days_instalment BETWEEN {-max(windows)} AND 0"
-    )
+    in_any = f"days_instalment >= {-max(windows)} AND days_instalment <= 0"
+    payments = read_payments(spark, folder, f"{APPLICANT} IS NOT NULL AND {in_any}")
     spec = {"dpd": ("max", "mean"), "payment_difference": ("sum",)}
     return (
         payments.withColumn("window_days", F.explode(F.lit(list(windows))))
@@ -91,16 +94,17 @@ def point_in_time_features(
     run replaces the snapshots of its own ``cutoffs`` and leaves the others.
     """
     cutoffs = sorted(set(cutoffs))
-    payments = read_payments(spark, folder).where(
-        f"{APPLICANT} IS NOT NULL AND days_instalment <= {cutoffs[-1]}"
-    )
+    due = f"{APPLICANT} IS NOT NULL AND days_instalment <= {cutoffs[-1]}"
+    payments = read_payments(spark, folder, due)
     snapshots = _snapshots(payments, cutoffs)
     path = table_path(output_folder(spark, output, "snapshots"), "payment_snapshots")
     writer = snapshots.write.partitionBy("cutoff_day").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
     # That write skips a cut-off without rows, whose earlier snapshot must be replaced as well.
-    for day in takewhile(lambda day: payments.where(f"days_instalment <= {day}").isEmpty(), cutoffs):
-        nothing = snapshots.drop("cutoff_day").limit(0)
+    for day in cutoffs:
+        if not payments.where(f"days_instalment <= {day}").isEmpty():
+            break
+        nothing = snapshots.drop("cutoff_day").where("false")
         nothing.write.parquet(f"{path}/cutoff_day={day}", mode="overwrite")
     return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
 

@@ -7,6 +7,7 @@ from riskloom.operators.incremental import IncrementalRollUp
 from riskloom.plans.features.history import INSTALLMENT_SPEC, with_payment_measures
 from riskloom.sources.delivery_store import DeliveryStore
 from riskloom.sources.schemas import APPLICANT
+from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import materialize
 
 TOTALS = "installment_totals"
@@ -48,3 +49,15 @@ class InstallmentStore:
         stored = self.tables.read(FEATURES)
         statistics = [name for name in stored.columns if name.startswith(_ROLL_UP.prefix)]
         return stored.select(APPLICANT, change, *statistics)
+
+
+def merge_payment_delivery(
+    spark: SparkSession, folder: str, output: str, delivery: str
+) -> DataFrame:
+    """Merge a folder's payments, as the named delivery, into the features stored in ``output``.
+
+    Running it again under the same name changes nothing, so a failed run can simply be repeated.
+    """
+    store = InstallmentStore(spark, output)
+    store.merge(read_table(spark, folder, "installments_payments"), delivery)
+    return store.features()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.columns import union_all
+from riskloom.operators.columns import map_columns, union_all
 from riskloom.operators.csv_lines import OK, infer_types, locate_lines, number_lines, parse_lines
 from riskloom.sources.files import list_folder
 from riskloom.sources.schemas import APPLICANT
@@ -37,12 +37,16 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table of lines or, without one, the lines of its ``.csv`` files."""
     if has_line_table(spark, folder):
         return read_table(spark, folder, LINES)
-    return number_lines(locate_lines(spark.read.text(folder, pathGlobFilter="*.csv")))
+    text = spark.read.text(folder, pathGlobFilter="*.csv")
+    if text.isEmpty():
+        raise FileNotFoundError(f"{folder} has neither a table {LINES} nor CSV files with lines")
+    return number_lines(locate_lines(text))
 
 
 def sort_out(lines: DataFrame) -> dict[str, DataFrame]:
     """Parse the lines once, into the accepted rows and a quarantine of the others' text."""
-    parsed = materialize(parse_lines(lines, DELIVERED_COLUMNS, APPLICANT))
+    parsed = parse_lines(lines, DELIVERED_COLUMNS, APPLICANT)
+    parsed = materialize(map_columns(parsed, ["raw_line"], f"if(status = '{OK}', NULL, {{0}})"))
     return {
         ACCEPTED: parsed.where(f"status = '{OK}'").drop("raw_line", "status"),
         QUARANTINE: parsed.where(f"status <> '{OK}'").drop(*DELIVERED_COLUMNS),

@@ -42,7 +42,7 @@ def load_sources(
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: its rows, nulls, exact distinct values, and the sum of numbers or text lengths."""
+    """Per column: its rows, nulls and distinct values, and the sum of numbers or text lengths."""
     return union_all(_totals_of_family(tables, *family) for family in _FAMILIES)
 
 

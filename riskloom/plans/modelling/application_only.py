@@ -38,7 +38,8 @@ COEFFICIENT_TOLERANCE = 1e-12
 
 def stratified_folds(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Assign the labelled applicants to five shuffled folds that keep the default rate."""
-    return assign_folds(read_table(spark, folder, "application_train"), APPLICANT, TARGET, seed=seed)
+    applications = read_table(spark, folder, "application_train")
+    return assign_folds(applications, APPLICANT, TARGET, seed=seed)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +60,9 @@ def impute_and_scale_applications(spark: SparkSession, folder: str) -> DataFrame
     applications = clean_applications(read_applications(spark, folder))
     packed = pack(applications, application_numbers(applications), keep=[IS_TRAIN, APPLICANT])
     scalings = fit_scaling(packed._replace(rows=packed.rows.where(IS_TRAIN)))
-    stages = F.arrays_zip(VALUES, filled(scalings).alias("filled"), standardized(scalings).alias("scaled"))
+    stages = F.arrays_zip(
+        VALUES, filled(scalings).alias("filled"), standardized(scalings).alias("scaled")
+    )
     cells = packed.rows.select(IS_TRAIN, APPLICANT, F.posexplode(stages).alias("position", "cell"))
     return cells.select(
         IS_TRAIN,
@@ -100,12 +103,13 @@ def logistic_coefficients(
     vector = array_to_vector(standardized(fit_scaling(packed)))
     rows = materialize(packed.rows.select(F.col(TARGET).alias(LABEL), vector.alias(FEATURES)))
     counts = ClassCounts.of(rows, LABEL)
+    split = Split(rows, rows, len(packed.columns), counts, counts)
     terms = [*packed.columns, "intercept"]
 
     def fit(c: float) -> list[tuple]:
         if not counts.has_both:
             return [(c, term, None) for term in terms]
-        model = fit_logistic(Split(rows, rows, counts, counts), c, COEFFICIENT_TOLERANCE).model
+        model = fit_logistic(split, c, COEFFICIENT_TOLERANCE).model
         return [(c, *pair) for pair in zip(terms, [*model.coefficients.toArray(), model.intercept])]
 
     lines = [line for of_fit in run_concurrently(spark, fit, penalties) for line in of_fit]

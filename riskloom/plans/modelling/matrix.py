@@ -73,18 +73,24 @@ class ModelMatrix:
         scalings = fit_scaling(Packed(rows.where(IS_TRAIN), packed.columns))
         return cls(rows, Preprocessing(features, scalings))
 
+    @classmethod
+    def of_stored(cls, spark: SparkSession, folder: str) -> "ModelMatrix":
+        """Fit on the ``train_features`` and ``test_features`` in a folder."""
+        tables = FeatureTables.load(spark, folder)
+        return cls.fit(tables.stacked(), tables.features)
+
     def training_set(self) -> AbstractContextManager[TrainingSet]:
         """The labelled vectors in five stratified folds, cached until the context ends."""
         labelled = self.rows.where(IS_TRAIN).selectExpr(APPLICANT, f"{TARGET} AS {LABEL}", VALUES)
-        n_values = sum(scaling.n_rows for scaling in self.preprocessing.scalings)
-        return training_set(self.preprocessing.vectors(labelled), APPLICANT, n_values)
+        vectors, scalings = self.preprocessing.vectors(labelled), self.preprocessing.scalings
+        return training_set(vectors, APPLICANT, scalings[0].n_rows, len(scalings))
 
 
 def pack_features(wide: DataFrame, features: list[Feature]) -> Packed:
-    """Pack the features, the floating-point ones at single precision, and keep the other columns."""
-    columns = [feature.column for feature in features]
-    others = [name for name in wide.columns if name not in set(columns)]
-    packed = pack(single_precision(wide), columns, keep=others)
+    """Pack the features, floating-point ones at single precision, and keep the other columns."""
+    columns = dict.fromkeys(feature.column for feature in features)
+    others = [name for name in wide.columns if name not in columns]
+    packed = pack(single_precision(wide), list(columns), keep=others)
     # Stored tables have these in whichever narrow type held them.
     types = {APPLICANT: "bigint", TARGET: "int"}
     widened = {name: F.expr(f"CAST({name} AS {types[name]})") for name in others if name in types}
@@ -120,7 +126,7 @@ def prepare_model_matrix(spark: SparkSession, folder: str, output: str | None =
     Stores ``model_matrix``, with one ordered vector per applicant, and returns it in long form.
     """
     output = output_folder(spark, output, "matrix")
-    matrix = model_matrix(spark, stored_features(spark, folder, output))
+    matrix = ModelMatrix.of_stored(spark, stored_features(spark, folder, output))
     matrix.preprocessing.save(spark, output)
     vectors = write_table(matrix.preprocessing.vectors(matrix.rows), output, MODEL_MATRIX)
     cells = F.posexplode(vector_to_array(FEATURES)).alias("position", "value")

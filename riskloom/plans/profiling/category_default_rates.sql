@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT DISTINCT table_name, column_name, coalesce(value, 'nan') AS level, sk_id_curr
     FROM {{source_texts}}
+    WHERE table_name <> 'application_test'
 )
 SELECT table_name, column_name, level, count(*) AS applicants, sum(target)::BIGINT AS defaults,
        avg(target) AS default_rate,

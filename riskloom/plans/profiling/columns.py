@@ -26,7 +26,7 @@ MEDIAN_ACCURACY = 5000
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every numeric source column with its exact median, spread, gaps and no-date markers."""
+    """Profile every numeric source column: exact median, spread, gaps and no-date markers."""
     sources = read_tables(spark, folder)
     packed = {name: _pack_with_markers(table) for name, table in sources.items()}
     columns = [(name, column) for name, table in packed.items() for column in table.columns]

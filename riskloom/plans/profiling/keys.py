@@ -9,64 +9,45 @@ from riskloom.functions.names import quote
 from riskloom.operators.columns import union_all
 from riskloom.plans.features.applications import APPLICATION, stack_applications
 from riskloom.plans.features.history import HISTORY_KINDS
+from riskloom.session import run_concurrently
 from riskloom.sources.schemas import APPLICANT, APPLICATION_SOURCES, CREDIT, IS_TRAIN, LOAN, TARGET
 from riskloom.sources.tables import read_tables
-from riskloom.sources.workspace import small_frame
 
-# The keys by which each history table refers to a parent, and the parent of each key.
+_LOAN_DETAILS = ("pos_cash_balance", "installments_payments", "credit_card_balance")
+
+# For each key: the table that owns it, and the tables that refer to it.
 LINKS = {
-    "bureau": (APPLICANT,),
-    "bureau_balance": (CREDIT,),
-    "previous_application": (APPLICANT,),
-    "pos_cash_balance": (APPLICANT, LOAN),
-    "installments_payments": (APPLICANT, LOAN),
-    "credit_card_balance": (APPLICANT, LOAN),
+    APPLICANT: (APPLICATION, ("bureau", "previous_application", *_LOAN_DETAILS)),
+    LOAN: ("previous_application", _LOAN_DETAILS),
+    CREDIT: ("bureau", ("bureau_balance",)),
 }
-PARENTS = {APPLICANT: APPLICATION, LOAN: "previous_application", CREDIT: "bureau"}
 
 
 def source_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count null keys, orphans, repeated rows and the heaviest key of every link.
-
-    Both ends of a link are reduced to one row per key before they are joined.
-    """
+    """Count null keys, orphans, repeated rows and the heaviest key of every link."""
     tables = stack_applications(read_tables(spark, folder))
-    links = {name: keys for name, keys in LINKS.items() if name in tables}
-    # A link of an empty table is reported too, through a row that counts for nothing.
-    nothing = small_frame(
-        spark,
-        [(name, key, None, 0, 0) for name, keys in links.items() for key in keys],
-        "table_name string, key_column string, key bigint, n_rows bigint, repeats bigint",
-    )
-    rows = union_all([nothing, *(_distinct_rows(name, tables[name], links[name]) for name in links)])
-    by_key = rows.groupBy("table_name", "key_column", "key").agg(
-        F.expr("sum(n_rows) AS n_rows"), F.expr("sum(repeats) AS repeats")
-    )
-    linked = by_key.join(_parent_keys(tables), ["key_column", "key"], "left")
-    orphan = "key IS NOT NULL AND has_parent IS NULL"
-    return linked.groupBy("table_name", "key_column").agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("sum(if(key IS NULL, n_rows, 0)) AS null_keys"),
-        F.expr("count(key) AS distinct_keys"),
-        F.expr(f"count_if({orphan}) AS orphan_keys"),
-        F.expr(f"sum(if({orphan}, n_rows, 0)) AS orphan_rows"),
-        F.expr("max(if(key IS NULL, 0, n_rows)) AS max_rows_per_key"),
-        F.expr("sum(repeats) AS repeated_rows"),
+    history = [name for name in tables if name != APPLICATION]
+    counted = run_concurrently(spark, lambda name: _count_repeats(tables[name]), history)
+    repeats = dict(zip(history, counted))
+    return union_all(
+        _audit_key(tables, key, parent, delivered, repeats)
+        for key, (parent, children) in LINKS.items()
+        if (delivered := [name for name in children if name in tables])
     )
 
 
 def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Count applicants and defaults by which kinds of history they have."""
     sources = {f"has_{name}": kind.sources[0] for name, kind in HISTORY_KINDS.items()}
-    tables = stack_applications(read_tables(spark, folder, [*APPLICATION_SOURCES, *sources.values()]))
-    applications = tables[APPLICATION].select(IS_TRAIN, APPLICANT, TARGET)
+    tables = read_tables(spark, folder, [*APPLICATION_SOURCES, *sources.values()])
+    applications = stack_applications(tables)[APPLICATION].select(IS_TRAIN, APPLICANT, TARGET)
     # One bit for each kind of history, so that all five share one aggregation and one join.
     marks = [
         tables[source].selectExpr(APPLICANT, f"{2**bit} AS kinds")
         for bit, source in enumerate(sources.values())
         if source in tables
     ]
-    no_marks = applications.selectExpr(APPLICANT, "0 AS kinds").limit(0)
+    no_marks = applications.selectExpr(APPLICANT, "0 AS kinds").where("false")
     kinds = union_all([no_marks, *marks]).groupBy(APPLICANT).agg(F.expr("bit_or(kinds) AS kinds"))
     flags = [F.expr(f"getbit(kinds, {bit}) <=> 1 AS {flag}") for bit, flag in enumerate(sources)]
     groups = (
@@ -78,22 +59,40 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr(IS_TRAIN, *sources, "applicants", share, "default_rate")
 
 
-def _distinct_rows(name: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct row once per key, with its number of copies."""
+def _count_repeats(table: DataFrame) -> int:
     copies = table.groupBy(*map(quote, table.columns)).agg(F.expr("count(1) AS _copies"))
-    pairs = ", ".join(f"'{key}', CAST({key} AS bigint)" for key in keys)
-    return copies.selectExpr(
-        f"'{name}' AS table_name",
-        f"stack({len(keys)}, {pairs}) AS (key_column, key)",
-        "_copies AS n_rows",
-        "_copies - 1 AS repeats",
-    )
+    return copies.selectExpr("coalesce(sum(_copies - 1), 0)").first()[0]
 
 
-def _parent_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    keys = union_all(
-        tables[parent].selectExpr(f"'{key}' AS key_column", f"CAST({key} AS bigint) AS key")
-        for key, parent in PARENTS.items()
-        if parent in tables
+def _audit_key(
+    tables: Mapping[str, DataFrame],
+    key: str,
+    parent: str,
+    children: Sequence[str],
+    repeats: Mapping[str, int],
+) -> DataFrame:
+    """A row per child. One aggregation counts each key in all these tables, so none is joined."""
+    names = [parent, *children]
+    mentions = union_all(
+        tables[name].selectExpr(f"{key} AS key", f"{number} AS source")
+        for number, name in enumerate(names)
+        if name in tables
+    )
+    per_key = mentions.groupBy("key").agg(
+        *[F.expr(f"count_if(source = {number}) AS {name}") for number, name in enumerate(names)]
     )
-    return keys.distinct().selectExpr("*", "true AS has_parent")
+    orphan = f"key IS NOT NULL AND {parent} = 0"
+    lines = [
+        f"""struct(
+            '{child}' AS table_name,
+            '{key}' AS key_column,
+            coalesce(sum({child}), 0) AS n_rows,
+            coalesce(sum({child}) FILTER (WHERE key IS NULL), 0) AS null_keys,
+            count_if(key IS NOT NULL AND {child} > 0) AS distinct_keys,
+            count_if({orphan} AND {child} > 0) AS orphan_keys,
+            coalesce(sum({child}) FILTER (WHERE {orphan}), 0) AS orphan_rows,
+            coalesce(max({child}) FILTER (WHERE key IS NOT NULL), 0) AS max_rows_per_key,
+            {repeats[child]}L AS repeated_rows)"""
+        for child in children
+    ]
+    return per_key.selectExpr(f"inline(array({', '.join(lines)}))")

@@ -24,7 +24,7 @@ VERSION = "version"
 
 @dataclass(frozen=True)
 class DeliveryStore:
-    """The tables in a folder. ``keys`` names the non-null key columns of those that are upserted."""
+    """The tables in a folder. ``keys`` has the key columns of those that are upserted."""
 
     spark: SparkSession
     folder: str
@@ -44,7 +44,8 @@ class DeliveryStore:
         version = len(applied)
         tables = changes()
         run_concurrently(self.spark, lambda name: self._write(name, tables[name], version), tables)
-        create_marker(self.spark, f"{self.folder}/_applied/{version:010}-{quote(delivery, safe='')}")
+        marker = f"{version:010}-{quote(delivery, safe='')}"
+        create_marker(self.spark, f"{self.folder}/_applied/{marker}")
         return True
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ class DeliveryStore:
         paths = [self._path(table, version) for version in range(first, n_applied)]
         rows = self.spark.read.option("basePath", f"{self.folder}/{table}").parquet(*paths)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = _join_keys(rows, matching, "left_semi")
         if keys and len(paths) > 1:
             age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(VERSION)))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -66,9 +67,13 @@ class DeliveryStore:
     def _write(self, table: str, rows: DataFrame, version: int) -> None:
         keys = self.keys.get(table)
         if keys and version > 0 and version % self.snapshot_every == 0:
-            unchanged = self.read(table).join(rows, list(keys), "left_anti")
-            rows = unchanged.select(*rows.columns).union(rows)
+            rows = _join_keys(self.read(table), rows.select(*keys), "left_anti").unionByName(rows)
         rows.write.parquet(self._path(table, version), mode="overwrite")
 
     def _path(self, table: str, version: int) -> str:
         return f"{self.folder}/{table}/{VERSION}={version}"
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join on all the columns of ``keys``, taking null as a value like any other."""
+    return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], how)

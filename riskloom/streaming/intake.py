@@ -59,7 +59,9 @@ def stream_application_scoring(
     history = model.stored_history(spark, output)
 
     def score(applications: DataFrame, _: str) -> dict[str, DataFrame]:
-        return {SCORES: model.score(applications, history)}
+        # A left join would shuffle the whole history for every batch, however small.
+        own_history = {name: block.matching(applications) for name, block in history.items()}
+        return {SCORES: model.score(applications, own_history)}
 
     store = DeliveryStore(spark, f"{output}/stream")
     run_stream(read_stream(spark, folder, "application_test"), store, score, interval)

@@ -59,7 +59,8 @@ def stream_latest_scores(
         latest = _latest(calls.where(HAS_SCORE))
         if store.applied():
             latest = materialize(latest)
-            latest = _latest(store.read(PREDICTIONS, latest.select(*_PREDICTION_KEYS)).union(latest))
+            stored = store.read(PREDICTIONS, latest.select(*_PREDICTION_KEYS))
+            latest = _latest(stored.union(latest))
         return {PREDICTIONS: latest, FAILED_CALLS: calls.where(f"({HAS_SCORE}) IS NOT TRUE")}
 
     run_stream(read_stream(spark, folder, SCORE_LOG), store, changes, interval)
