@@ -1,12 +1,17 @@
 """Helpers shared by the tests."""
 
+import io
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import parquet
+from pyspark.sql import DataFrame, SparkSession
 
 
 def sample_folder(name: str) -> str:
@@ -14,6 +19,26 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def arrive(folder: Path, name: str, rows: pa.Table) -> None:
+    """Add a file to a table that a stream follows."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    parquet.write_table(rows, table / f"{len(list(table.iterdir()))}.parquet")
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, over those of the folder's Parquet tables that it names."""
     with duckdb.connect() as database:
@@ -35,17 +60,44 @@ def assert_same_table(actual: DataFrame, expected: pa.Table, relative: float = 1
             assert found[name].is_null().equals(expected[name].is_null()), f"nulls of {name}"
             np.testing.assert_allclose(found[name], expected[name], relative, 1e-7, err_msg=name)
         else:
-            np.testing.assert_array_equal(found[name], expected[name], err_msg=name)
+            assert found[name].to_pylist() == expected[name].to_pylist(), name
 
 
 def by_key(rows: DataFrame, *keys: str) -> dict:
     """The collected rows by their key, which must be unique."""
     collected = rows.collect()
-    found = {row[keys[0]] if len(keys) == 1 else tuple(row[k] for k in keys): row for row in collected}
+    found = {itemgetter(*keys)(row): row for row in collected}
     assert len(found) == len(collected)
     return found
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints for the rows."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The ROC AUC by its definition: compare every positive with every negative."""
+    margins = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((np.sign(margins).mean() + 1) / 2)
+
+
+def logistic_optimum(inputs: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
+    """The coefficients and intercept of class-balanced logistic regression, by Newton's method."""
+    design = np.column_stack([inputs, np.ones(len(labels))])
+    weights = c * len(labels) / (2 * np.bincount(labels)[labels])
+    penalty = np.diag([*[1.0] * inputs.shape[1], 0.0])
+    optimum = np.zeros(design.shape[1])
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-design @ optimum))
+        gradient = design.T @ (weights * (scores - labels)) + penalty @ optimum
+        curvature = (design.T * (weights * scores * (1 - scores))) @ design + penalty
+        optimum -= np.linalg.solve(curvature, gradient)
+    return optimum
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
