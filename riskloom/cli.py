@@ -15,8 +15,16 @@ from riskloom.plans.features import (
     wide_tables,
 )
 from riskloom.plans.ingestion import application_csv, source_files
-from riskloom.plans.modelling import application_only, baselines, matrix, neural, scoring, screening
-from riskloom.plans.profiling import columns, keys, populations, storage
+from riskloom.plans.modelling import (
+    application_only,
+    baselines,
+    matrix,
+    neural,
+    reasons,
+    scoring,
+    screening,
+)
+from riskloom.plans.profiling import arrears, columns, keys, populations, storage
 from riskloom.session import start_session
 from riskloom.streaming import history, intake, scores
 
@@ -32,6 +40,7 @@ JOBS = (
     columns.approx_distinct_counts,
     populations.category_default_rates,
     populations.train_test_drift,
+    arrears.status_roll_rates,
     storage.narrow_column_types,
     wide_tables.build_feature_tables,
     wide_tables.build_and_report_blocks,
@@ -74,11 +83,13 @@ JOBS = (
     baselines.mlp_oof,
     neural.train_and_evaluate_mlp,
     screening.single_feature_auc,
+    screening.feature_value_and_drift,
     screening.feature_correlations,
     screening.feature_importance,
     screening.feature_block_ablation,
     scoring.score_test_applicants,
     scoring.score_with_saved_model,
+    reasons.score_reasons,
     ranking_quality.evaluate_predictions,
     ranking_quality.approx_ranking_metrics,
     ranking_quality.precision_recall_curve,

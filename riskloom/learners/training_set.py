@@ -17,7 +17,7 @@ LABEL = "label"
 
 # Training passes over its rows hundreds of times. Below the first size, starting a task costs
 # more than running it; above the second, a partition takes over 128 MB.
-MIN_VALUES_PER_TASK = 2_000_000
+MIN_VALUES_PER_TASK = 4_000_000
 MAX_VALUES_PER_TASK = 16_000_000
 
 

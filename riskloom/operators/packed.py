@@ -5,6 +5,7 @@ task can view a batch of its rows as a NumPy matrix.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +24,22 @@ ColumnReducer = Callable[[int, np.ndarray], Mapping[str, Sequence]]
 
 
 class Packed(NamedTuple):
-    """Rows whose ``VALUES`` array holds the named ``columns`` as doubles."""
+    """Rows whose ``VALUES`` array holds the named ``columns`` as doubles.
+
+    Statistics treat each of the ``subsets``, SQL conditions on the rows, as a table of its own,
+    but all of them share one scan.
+    """
 
     rows: DataFrame
     columns: Sequence[str]
+    subsets: Sequence[str] = ("true",)
+
+    @property
+    def n_ids(self) -> int:
+        return len(self.columns) * len(self.subsets)
+
+    def where(self, condition: str) -> "Packed":
+        return self._replace(rows=self.rows.where(condition))
 
 
 def pack(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Packed:
@@ -44,24 +57,34 @@ def to_matrix(arrays: pa.Array) -> np.ndarray:
 def reduce_columns(tables: Sequence[Packed], reducer: ColumnReducer, schema: str) -> DataFrame:
     """Pre-aggregate each batch of each column into rows of ``column_id`` and the schema's columns.
 
-    Columns are numbered from 0 across the tables. This stands in for exploding the arrays ahead
-    of an aggregation, which would pay for a row and a hash lookup per value.
+    Columns are numbered from 0 across the tables and their subsets. This stands in for exploding
+    the arrays ahead of an aggregation, which would pay for a row and a hash lookup per value.
     """
     output = StructType.fromDDL(f"column_id int, {schema}")
+    first_ids = accumulate((table.n_ids for table in tables), initial=0)
+    return union_all(
+        _reduce_table(table, first_id, reducer, output)
+        for table, first_id in zip(tables, first_ids)
+        if table.columns
+    )
+
+
+def _reduce_table(
+    table: Packed, first_id: int, reducer: ColumnReducer, output: StructType
+) -> DataFrame:
+    ids = range(first_id, first_id + table.n_ids)
     arrow_schema = to_arrow_schema(output)
-
-    def reduce_table(table: Packed, first_id: int) -> DataFrame:
-        def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = np.ascontiguousarray(to_matrix(batch[VALUES]).T)
-                ids = range(first_id, first_id + len(columns))
-                parts = list(map(reducer, ids, columns))
-                result = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-                lengths = [len(part[arrow_schema.names[1]]) for part in parts]
-                result["column_id"] = np.repeat(ids, lengths)
-                yield pa.RecordBatch.from_pydict(result, arrow_schema)
-
-        return table.rows.select(VALUES).mapInArrow(reduce_batches, output)
-
-    first_ids = np.cumsum([0, *(len(table.columns) for table in tables)]).tolist()
-    return union_all(reduce_table(*pair) for pair in zip(tables, first_ids) if pair[0].columns)
+    names = output.names[1:]
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, *flags = batch.columns
+            matrix = np.ascontiguousarray(to_matrix(values).T)
+            masks = [flag.to_numpy(zero_copy_only=False) for flag in flags]
+            parts = list(map(reducer, ids, (column[mask] for mask in masks for column in matrix)))
+            result = {name: np.concatenate([part[name] for part in parts]) for name in names}
+            result["column_id"] = np.repeat(ids, [len(part[names[0]]) for part in parts])
+            yield pa.RecordBatch.from_pydict(result, arrow_schema)
+
+    flags = [f"({subset}) IS TRUE AS subset_{i}" for i, subset in enumerate(table.subsets)]
+    return table.rows.selectExpr(VALUES, *flags).mapInArrow(reduce_batches, output)

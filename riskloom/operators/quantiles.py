@@ -76,7 +76,7 @@ def _find_ranks(tables: Sequence[Packed], ranks: Sequence[str]) -> list[list[Row
     Every column gets a second scan, which also sums its squares around the mean of the first.
     Summing them around zero would lose the variance of values that lie far from it.
     """
-    n_columns = sum(len(table.columns) for table in tables)
+    n_columns = sum(table.n_ids for table in tables)
     unsettled = _scan(tables, ranks, {}) if n_columns else {}
     found: dict[int, list[Row]] = {}
     while unsettled:

@@ -36,9 +36,8 @@ def fit_scaling(table: Packed) -> list[Scaling]:
 
 
 def fit_scaling_per_fold(table: Packed, fold: str, n_folds: int) -> list[list[Scaling]]:
-    """For each fold from 0, ``fit_scaling`` on the rows outside it. All folds share the jobs."""
-    outside = [table._replace(rows=table.rows.where(F.col(fold) != k)) for k in range(n_folds)]
-    fitted = [_after_filling(summary) for summary in summarize(outside)]
+    """For each fold from 0, ``fit_scaling`` on the rows outside it. All folds share the scans."""
+    fitted = fit_scaling(table._replace(subsets=[f"{fold} <> {k}" for k in range(n_folds)]))
     width = len(table.columns)
     return [fitted[k * width : (k + 1) * width] for k in range(n_folds)]
 

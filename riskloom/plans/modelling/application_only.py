@@ -59,7 +59,7 @@ def impute_and_scale_applications(spark: SparkSession, folder: str) -> DataFrame
     """Fill gaps in the applications' own numbers with training medians, and standardise them."""
     applications = clean_applications(read_applications(spark, folder))
     packed = pack(applications, application_numbers(applications), keep=[IS_TRAIN, APPLICANT])
-    scalings = fit_scaling(packed._replace(rows=packed.rows.where(IS_TRAIN)))
+    scalings = fit_scaling(packed.where(IS_TRAIN))
     stages = F.arrays_zip(
         VALUES, filled(scalings).alias("filled"), standardized(scalings).alias("scaled")
     )

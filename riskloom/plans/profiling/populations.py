@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.names import quote
-from riskloom.operators.columns import ColumnStack, text_columns
+from riskloom.functions.scalars import text_array
+from riskloom.operators.binning import compare_bins, count_bins, group_sizes
+from riskloom.operators.columns import union_all
 from riskloom.operators.encoding import level_of, stack_text
 from riskloom.operators.packed import pack
 from riskloom.operators.quantiles import quantile_edges
 from riskloom.operators.weights import ClassCounts
 from riskloom.plans.features.applications import (
+    APPLICATION,
     application_numbers,
     clean_applications,
     read_applications,
@@ -17,10 +19,9 @@ from riskloom.plans.features.applications import (
 from riskloom.sources.schemas import APPLICANT, CATEGORY_SOURCES, IS_TRAIN, TARGET
 from riskloom.sources.tables import read_tables
 
-N_DRIFT_BINS = 10
+N_BINS = 10
 
-# A bin's share is raised to this in the stability index, so that an empty bin stays finite.
-SMALLEST_SHARE = 0.0001
+TRAIN_AND_TEST = (IS_TRAIN, f"NOT {IS_TRAIN}")
 
 
 def category_default_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,28 +51,24 @@ def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
     Numbers are binned at the exact deciles of train and texts by value; gaps form one more bin.
     """
     applications = clean_applications(read_applications(spark, folder))
-    numbers, texts = application_numbers(applications), text_columns(applications)
-    edges = quantile_edges(pack(applications.where(IS_TRAIN), numbers), N_DRIFT_BINS)
-    binned = applications.selectExpr(IS_TRAIN, *map(_bin, numbers, edges), *map(quote, texts))
-    sets = {"train": f"CAST({IS_TRAIN} AS int)", "test": f"CAST(NOT {IS_TRAIN} AS int)"}
-    sizes = binned.selectExpr(*(f"sum({flag}) AS {name}" for name, flag in sets.items())).first()
+    sizes = group_sizes(applications, TRAIN_AND_TEST)
+    numbers = pack(applications, application_numbers(applications), keep=[IS_TRAIN])
+    edges = quantile_edges(numbers.where(IS_TRAIN), N_BINS)
+    by_decile = compare_bins(count_bins(numbers, edges, TRAIN_AND_TEST), sizes)
 
-    stack = ColumnStack({"applications": binned}, lambda _: numbers + texts, "string")
-    shares = stack.value_counts([IS_TRAIN], sets).selectExpr(
-        "column_id", "value", *(f"{name} / {sizes[name] or 1} AS {name}" for name in sets)
+    texts = stack_text({APPLICATION: applications})
+    amounts = dict(zip(("first", "second"), map("CAST({} AS int)".format, TRAIN_AND_TEST)))
+    counts = texts.value_counts([IS_TRAIN], amounts).withColumnRenamed("value", "bin")
+    drift = union_all(
+        [
+            by_decile.withColumn("column_name", F.get(text_array(numbers.columns), "column_id")),
+            texts.named(compare_bins(counts, sizes)),
+        ]
     )
-    train, test = (f"greatest({name}, {SMALLEST_SHARE}D)" for name in sets)
-    drift = shares.groupBy("column_id").agg(
-        F.expr("CAST(count_if(train + test > 0) AS int) AS n_bins"),
-        F.expr("sum(if(value IS NULL, train, 0)) AS train_missing"),
-        F.expr("sum(if(value IS NULL, test, 0)) AS test_missing"),
-        F.expr(f"sum(({test} - {train}) * ln({test} / {train})) AS psi"),
+    return drift.selectExpr(
+        "column_name",
+        "n_bins",
+        "first_missing AS train_missing",
+        "second_missing AS test_missing",
+        "divergence AS psi",
     )
-    return stack.named(drift).drop("table_name")
-
-
-def _bin(column: str, edges: list[float]) -> str:
-    """The number of edges strictly below the value, and null for a gap."""
-    column = quote(column)
-    below = " + ".join(f"CAST({column} > {edge!r}D AS int)" for edge in edges) or "0"
-    return f"CASE WHEN {column} IS NOT NULL THEN {below} END AS {column}"

@@ -33,12 +33,15 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = Fals
 
 
 def read_untyped_csv(spark: SparkSession, path: str, keep_text: Collection[str] = ()) -> DataFrame:
-    """Read all columns, in types inferred from every line in one extra pass.
+    """Read all columns, in types inferred from every line. That takes two extra passes.
 
     Spark's own inference takes a numeric column for text as soon as it holds an ``NA``.
     ``keep_text`` names columns of codes, which stay text even if they are all digits.
     """
-    text = _read_text_columns(spark, path, multiline=False)
+    # A line that leaves a quote open means that some field holds a line break.
+    open_quote = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
+    multiline = not spark.read.text(path).where(open_quote).isEmpty()
+    text = _read_text_columns(spark, path, multiline)
     fields = text.selectExpr("posexplode(array(*)) AS (position, field)")
     widest = F.expr(type_of_rank(f"max({type_rank('field')})"))
     inferred = dict(fields.groupBy("position").agg(widest).collect())

@@ -10,7 +10,7 @@ from riskloom.operators.aggregation import Measure, roll_up
 from riskloom.operators.joins import join_skewed
 from riskloom.plans.features.refresh import InstallmentStore
 from riskloom.sources.delivery_store import DeliveryStore
-from riskloom.sources.schemas import APPLICANT, CREDIT
+from riskloom.sources.schemas import APPLICANT, CREDIT, IN_ARREARS
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import materialize, output_folder
 from riskloom.streaming.runner import read_stream, run_stream
@@ -18,9 +18,6 @@ from riskloom.streaming.runner import read_stream, run_stream
 CREDIT_TOTALS = "credit_totals"
 BUREAU_SUMMARY = "bureau_summary"
 
-# The statuses of a credit that is one to five months behind.
-IN_ARREARS = "status IN ('1', '2', '3', '4', '5')"
-
 _OF_REPORTS = (
     Measure("months_min", "min(months_balance)"),
     Measure("months_max", "max(months_balance)"),

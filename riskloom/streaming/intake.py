@@ -12,7 +12,7 @@ from riskloom.plans.ingestion.application_csv import (
     line_outcomes,
     sort_out,
 )
-from riskloom.plans.modelling.scoring import SCORES, ScoringModel, train_scoring_model
+from riskloom.plans.modelling.scoring import SCORES, saved_or_new_model
 from riskloom.sources.delivery_store import DeliveryStore
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.workspace import output_folder
@@ -53,9 +53,7 @@ def stream_application_scoring(
     a restart uses the same model, so a score does not depend on when its application arrives.
     """
     output = output_folder(spark, output, "scoring")
-    if not ScoringModel.is_saved(spark, output):
-        train_scoring_model(spark, folder, output)
-    model = ScoringModel.load(spark, output)
+    model = saved_or_new_model(spark, folder, output)
     history = model.stored_history(spark, output)
 
     def score(applications: DataFrame, _: str) -> dict[str, DataFrame]:

@@ -13,6 +13,7 @@ from riskloom.plans.modelling import baselines, screening
 from riskloom.plans.modelling.application_only import PENALTY_PATH, logistic_coefficients
 from riskloom.plans.modelling.matrix import stored_features
 from riskloom.plans.modelling.neural import train_and_evaluate_mlp
+from riskloom.plans.modelling.reasons import score_reasons
 from riskloom.plans.modelling.scoring import (
     ScoringModel,
     score_test_applicants,
@@ -133,14 +134,30 @@ def saved(spark, awkward, tmp_path_factory):
     return folder, dict(score_test_applicants(spark, awkward, folder).collect())
 
 
-def test_the_saved_model_scores_the_prepared_matrix(spark, awkward, saved):
-    folder, scores = saved
-    model = ScoringModel.load(spark, folder)
+@pytest.fixture(scope="module")
+def terms(spark, awkward, saved):
+    """The saved coefficients times the matrix as SQL defines it, and the saved intercept."""
+    model = ScoringModel.load(spark, saved[0])
     cells = run_sql(sql_definition("prepare_model_matrix"), awkward).to_pandas()
     inputs = cells[~cells.is_train].pivot(index="sk_id_curr", columns="feature", values="value")
     fitted = model.classifier.model
-    logits = inputs[model.preprocessing.raw_names] @ fitted.coefficients.values + fitted.intercept
-    assert scores == pytest.approx(dict(1 / (1 + np.exp(-logits))))
+    return inputs[model.preprocessing.raw_names] * fitted.coefficients.toArray(), fitted.intercept
+
+
+def test_the_saved_model_scores_the_prepared_matrix(saved, terms):
+    contributions, intercept = terms
+    logits = contributions.sum(axis=1) + intercept
+    assert saved[1] == pytest.approx(dict(1 / (1 + np.exp(-logits))))
+
+
+def test_reasons_are_the_largest_terms_of_the_saved_model(spark, awkward, saved, terms):
+    contributions, _ = terms
+    reasons = by_key(score_reasons(spark, awkward, saved[0]), "sk_id_curr", "ordinal")
+    assert len(reasons) == 4 * len(contributions)
+    for (applicant, ordinal), reason in reasons.items():
+        own = contributions.loc[applicant]
+        assert reason.contribution == pytest.approx(own[reason.feature])
+        assert reason.contribution == pytest.approx(own.nlargest(ordinal).iloc[-1])
 
 
 def test_streamed_scores_equal_batch_scores(spark, saved, tmp_path, failing_marker):

@@ -6,7 +6,7 @@ from riskloom.plans.evaluation import calibration, ranking_quality, report, sign
 from riskloom.plans.features import applications, categories, history_jobs, payments, wide_tables
 from riskloom.plans.ingestion import application_csv
 from riskloom.plans.modelling import application_only, matrix, screening
-from riskloom.plans.profiling import columns, keys, populations, storage
+from riskloom.plans.profiling import arrears, columns, keys, populations, storage
 from riskloom.sql import sql_definition
 from tests.support import assert_same_table, run_sql
 
@@ -19,6 +19,7 @@ EXACT_JOBS = (
     keys.history_coverage,
     populations.category_default_rates,
     populations.train_test_drift,
+    arrears.status_roll_rates,
     storage.narrow_column_types,
     applications.application_features,
     categories.category_vocabulary,
@@ -56,6 +57,7 @@ JOBS_ON_STORED_FEATURES = (
     matrix.prepare_model_matrix,
     matrix.fit_preprocessing,
     screening.single_feature_auc,
+    screening.feature_value_and_drift,
     screening.feature_correlations,
 )
 
