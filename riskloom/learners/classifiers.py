@@ -44,7 +44,7 @@ class MllibClassifier:
         PipelineModel([self.model]).write().session(spark).overwrite().save(path)
 
 
-def fit_logistic(split: Split, c: float, tolerance: float = 1e-6) -> MllibClassifier:
+def fit_logistic(split: Split, c: float, tolerance: float = 1e-4) -> MllibClassifier:
     """Minimise ``c`` times the class-balanced log loss plus half the squared coefficients.
 
     MLlib averages the loss over the total weight, which balanced weights make the row count.

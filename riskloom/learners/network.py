@@ -107,29 +107,19 @@ class Network:
 
 
 def fit_network(split: Split, settings: NetworkSettings) -> Network:
-    """Train with early stopping, and return the network as it was after its best epoch."""
-    rows = split.train.select(vector_to_array(FEATURES, "float32").alias(FEATURES), LABEL)
-    sizes = [split.n_features, *settings.hidden_sizes, 1]
-    best = Network.untrained(sizes, settings.seed)
-    shared = settings.batch_size // rows.rdd.getNumPartitions()
-    rows_per_step = min(settings.batch_size, max(shared, MIN_ROWS_PER_STEP))
-    trainer = _Trainer(sizes, settings, split.counts.loss_ratio, rows_per_step)
-    mean_loss = f"avg(if({LABEL} = 1, {split.counts.loss_ratio!r}D, 1) * {LOG_LOSS})"
-
-    # The state is the parameters, the two moments of AdamW, and its number of steps.
-    n_parameters = len(best.parameters)
-    state = np.pad(best.parameters, (0, 2 * n_parameters + 1))
-    losses: list[float] = []
-    for epoch in range(settings.max_epochs):
-        state = trainer.run_epoch(rows, state, epoch)
-        network = Network(sizes, state[:n_parameters])
-        losses.append(network.score(split.validation).selectExpr(mean_loss).first()[0] or 0.0)
-        epochs_since_best = epoch - int(np.argmin(losses))
-        if epochs_since_best == 0:
-            best = network
-        elif epochs_since_best >= settings.patience:
-            break
-    return replace(best, losses=losses)
+    """Train with early stopping, and return the network as it was after its best epoch.
+
+    Every epoch reads the rows again, so they should be cached, and be in no meaningful order.
+    """
+    train = split.train.select(vector_to_array(FEATURES, "float32").alias(FEATURES), LABEL)
+    shared = settings.batch_size // train.rdd.getNumPartitions()
+    trainer = _Trainer(
+        [split.n_features, *settings.hidden_sizes, 1],
+        settings,
+        positive_weight=split.counts.loss_ratio,
+        rows_per_step=min(settings.batch_size, max(shared, MIN_ROWS_PER_STEP)),
+    )
+    return trainer.fit(train, split.validation)
 
 
 @dataclass(frozen=True)
@@ -139,7 +129,28 @@ class _Trainer:
     positive_weight: float
     rows_per_step: int
 
-    def run_epoch(self, rows: DataFrame, state: np.ndarray, epoch: int) -> np.ndarray:
+    def fit(self, train: DataFrame, validation: DataFrame) -> Network:
+        best = Network.untrained(self.sizes, self.settings.seed)
+        # The state is the parameters, the two moments of AdamW, and its number of steps.
+        n_parameters = len(best.parameters)
+        state = np.pad(best.parameters, (0, 2 * n_parameters + 1))
+        losses: list[float] = []
+        for epoch in range(self.settings.max_epochs):
+            state = self._run_epoch(train, state, epoch)
+            network = Network(self.sizes, state[:n_parameters])
+            losses.append(self._mean_loss(network, validation))
+            epochs_since_best = epoch - losses.index(min(losses))
+            if epochs_since_best == 0:
+                best = network
+            elif epochs_since_best >= self.settings.patience:
+                break
+        return replace(best, losses=losses)
+
+    def _mean_loss(self, network: Network, rows: DataFrame) -> float:
+        loss = f"if({LABEL} = 1, {self.positive_weight!r}D, 1) * {LOG_LOSS}"
+        return network.score(rows).selectExpr(f"coalesce(avg({loss}), 0)").first()[0]
+
+    def _run_epoch(self, rows: DataFrame, state: np.ndarray, epoch: int) -> np.ndarray:
         """One pass over all rows; returns the partitions' states, averaged."""
 
         def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

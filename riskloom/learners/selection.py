@@ -78,7 +78,8 @@ def tune(data: TrainingSet, learner: Learner, seed: int = SEED) -> Search:
     )
     aucs = dict(evaluate(scores, ["trial"], ["auc_roc"]).collect())
     search = Search(trials, [aucs.get(trial) for trial in range(len(trials))])
-    logger.info("Best settings of %s: %s", learner.name, search.best_settings)
+    best_auc = search.aucs[search.best_trial]
+    logger.info("%s did best with %s: ROC AUC %s", learner.name, search.best_settings, best_auc)
     return search
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from riskloom.operators.folds import FOLD, N_FOLDS, assign_folds
 from riskloom.operators.ranking import count_labels
 from riskloom.operators.weights import ClassCounts
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import cached
 
 FEATURES = "features"
 LABEL = "label"
@@ -82,13 +82,10 @@ def training_set(
     useful = min(cores, math.ceil(n_values / MIN_VALUES_PER_TASK))
     n_partitions = max(2, useful, math.ceil(n_values / MAX_VALUES_PER_TASK))
     folded = vectors.join(assign_folds(vectors, key, LABEL).drop(LABEL), key)
-    rows = materialize(folded.repartition(n_partitions, key).sortWithinPartitions(key)).persist()
-    try:
+    with cached(folded.repartition(n_partitions, key).sortWithinPartitions(key)) as rows:
         found = {
             row[FOLD]: ClassCounts(row.negatives, row.positives)
             for row in count_labels(rows, [FOLD]).collect()
         }
         fold_counts = [found.get(fold, ClassCounts(0, 0)) for fold in range(N_FOLDS)]
         yield TrainingSet(rows, n_features, fold_counts)
-    finally:
-        rows.unpersist()

@@ -31,11 +31,11 @@ _ERROR_BOUNDS = {
 
 
 def estimate_ranking(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact counts, and the ``TOLERANCES`` metrics estimated, for scores in [0, 1].
+    """Exact counts and estimates of the ``TOLERANCES`` metrics, by one or more non-null keys.
 
-    Scores are counted in ``N_BINS`` equal bins and treated as tied within one, so the shuffle
-    does not grow with the rows. A group whose scores crowd into so few bins that the error could
-    exceed a tolerance is evaluated exactly instead.
+    Scores, which must lie in [0, 1], are counted in ``N_BINS`` equal bins and treated as tied
+    within one, so nothing is sorted but those bins. A group whose scores crowd into so few bins
+    that the error could exceed a tolerance is evaluated exactly instead.
     """
     names = ("n_rows", "positives", *TOLERANCES)
     in_bin = F.expr(f"floor(score * {N_BINS}) AS bin")

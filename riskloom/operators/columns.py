@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, S
 
 from riskloom.functions.names import quote, safe_names
 from riskloom.functions.scalars import text_array
+from riskloom.session import shuffle_partitions
 
 ColumnPicker = Callable[[DataFrame], Sequence[str]]
 
@@ -78,7 +79,9 @@ def aggregate_columns(
 
     def aggregate(name: str, table: DataFrame) -> DataFrame:
         columns = pick(table)
-        totals = table.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures")
+        # One task merges a sketch from every scanning task, so their number is kept down.
+        scan = table.coalesce(shuffle_partitions(table))
+        totals = scan.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures")
         return totals.select(F.posexplode("figures").alias("position", "figures")).select(
             F.lit(name).alias("table_name"),
             F.get(text_array(columns), "position").alias("column_name"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import shuffle_partitions
 from riskloom.operators.running_totals import row_numbers
+from riskloom.session import shuffle_partitions
 
 FOLD = "fold"
 N_FOLDS = 5

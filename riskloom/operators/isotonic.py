@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import shuffle_partitions
 from riskloom.operators.ranking import count_labels
 from riskloom.operators.running_totals import BUCKET, range_buckets
+from riskloom.session import shuffle_partitions
 
 # How many neighbouring runs of ranges are pooled together at each level.
 FAN_IN = 64

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_partitions
+
 # A key that holds more than this share of the rows is spread over all join tasks.
 HOT_SHARE = 0.01
 
@@ -57,8 +59,3 @@ def join_lookup(
     if size <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_skewed(facts, lookup, keys, how)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of shuffle partitions, by which the session is sized to its data."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,8 @@ def logistic_coefficients(
     """
     applications = clean_applications(read_table(spark, folder, "application_train"))
     packed = pack(applications, application_numbers(applications), keep=[TARGET])
-    vector = array_to_vector(standardized(fit_scaling(packed)))
+    scalings = fit_scaling(packed)
+    vector = array_to_vector(standardized(scalings))
     rows = materialize(packed.rows.select(F.col(TARGET).alias(LABEL), vector.alias(FEATURES)))
     counts = ClassCounts.of(rows, LABEL)
     split = Split(rows, rows, len(packed.columns), counts, counts)
@@ -110,7 +112,9 @@ def logistic_coefficients(
         if not counts.has_both:
             return [(c, term, None) for term in terms]
         model = fit_logistic(split, c, COEFFICIENT_TOLERANCE).model
-        return [(c, *pair) for pair in zip(terms, [*model.coefficients.toArray(), model.intercept])]
+        coefficients = model.coefficients.toArray()
+        slopes = np.where([scaling.is_constant for scaling in scalings], 0, coefficients)
+        return [(c, *pair) for pair in zip(terms, [*slopes, model.intercept])]
 
     lines = [line for of_fit in run_concurrently(spark, fit, penalties) for line in of_fit]
     return small_frame(spark, lines, "c double, term string, coefficient double")

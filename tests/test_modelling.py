@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -150,6 +151,15 @@ def test_the_saved_model_scores_the_prepared_matrix(saved, terms):
     assert saved[1] == pytest.approx(dict(1 / (1 + np.exp(-logits))))
 
 
+def test_a_model_that_was_overwritten_halfway_does_not_count_as_saved(spark, saved, tmp_path):
+    model, folder = ScoringModel.load(spark, saved[0]), str(tmp_path)
+    model.save(spark, folder)
+    assert ScoringModel.is_saved(spark, folder)
+    with pytest.raises(OSError, match="halt"):
+        replace(model, classifier=Mock(save=Mock(side_effect=OSError("halt")))).save(spark, folder)
+    assert not ScoringModel.is_saved(spark, folder)
+
+
 def test_reasons_are_the_largest_terms_of_the_saved_model(spark, awkward, saved, terms):
     contributions, _ = terms
     reasons = by_key(score_reasons(spark, awkward, saved[0]), "sk_id_curr", "ordinal")
