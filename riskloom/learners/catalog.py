@@ -162,4 +162,8 @@ MLP = Learner(
     in_trials={"max_epochs": 10},
 )
 
-BASELINES = (LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_TREES, LEAF_LIMITED_BOOSTING, MLP)
+# By name, in the order in which they are compared.
+BASELINES = {
+    learner.name: learner
+    for learner in (LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_TREES, LEAF_LIMITED_BOOSTING, MLP)
+}

@@ -4,11 +4,12 @@ from pyspark.sql import SparkSession
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if the folder does not exist."""
+    """The names in a folder, sorted and without hidden ones; none if it does not exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    names = (entry.getPath().getName() for entry in file_system.listStatus(path))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:

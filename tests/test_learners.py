@@ -27,6 +27,8 @@ from tests.support import logistic_optimum, pairwise_auc
 
 N_ROWS, N_FEATURES = 1500, 6
 
+BOOSTING_RANGES = {"n_trees": (50, 150), "learning_rate": (0.01, 0.2), "column_share": (0.6, 1)}
+
 
 @pytest.fixture(scope="module")
 def matrix():
@@ -47,7 +49,7 @@ def data(spark, matrix):
         yield prepared
 
 
-@pytest.mark.parametrize("learner", BASELINES, ids=lambda learner: learner.name)
+@pytest.mark.parametrize("learner", BASELINES.values(), ids=BASELINES)
 def test_a_learner_finds_the_signal_and_survives_saving(spark, data, tmp_path, learner):
     split = data.holding_out(0)
     classifier = learner.fit(split)
@@ -120,12 +122,32 @@ def test_the_first_of_equally_good_trials_wins():
     assert Search([{}] * 4, [0.6, 0.7, 0.7, None]).best_trial == 1
 
 
-@pytest.mark.parametrize("learner", BASELINES, ids=lambda learner: learner.name)
+@pytest.mark.parametrize("learner", BASELINES.values(), ids=BASELINES)
 def test_trials_follow_the_seed(learner):
     assert len(learner.draw_trials(42)) == learner.n_trials
     assert learner.draw_trials(42) == learner.draw_trials(42) != learner.draw_trials(43)
 
 
+@pytest.mark.parametrize(
+    ("model", "ranges"),
+    [
+        ("logistic_regression", {"c": (1e-4, 10)}),
+        ("random_forest", {"n_trees": (50, 150), "max_depth": (5, 12)}),
+        ("boosted_trees", {**BOOSTING_RANGES, "max_depth": (3, 7), "row_share": (0.6, 1)}),
+        ("leaf_limited_boosting", {**BOOSTING_RANGES, "max_depth": (3, 8), "max_leaves": (15, 63)}),
+        ("mlp", {"hidden_size": (64, 128), "learning_rate": (1e-4, 1e-2), "dropout": (0.1, 0.4)}),
+    ],
+)
+def test_trials_fill_their_ranges_and_defaults_lie_within(model, ranges):
+    learner = BASELINES[model]
+    trials = replace(learner, n_trials=5000).draw_trials(0)
+    assert learner.space.keys() == ranges.keys()
+    for name, (low, high) in ranges.items():
+        drawn = [trial[name] for trial in trials]
+        assert low <= min(drawn) < 1.01 * low and 0.99 * high < max(drawn) <= high
+        assert low <= learner.defaults[name] <= high
+
+
 def test_the_gradient_of_the_network_matches_finite_differences(matrix):
     inputs, labels = (part[:40] for part in matrix)
     weights = 1.0 + 4 * labels

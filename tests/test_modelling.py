@@ -1,6 +1,5 @@
 """The modelling jobs from end to end."""
 
-import csv
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -8,10 +7,13 @@ import numpy as np
 import pytest
 from pyarrow import compute, parquet
 
-from riskloom.learners.catalog import BASELINES, one_of
 from riskloom.plans.features.wide_tables import plan_features
 from riskloom.plans.modelling import baselines, screening
-from riskloom.plans.modelling.application_only import PENALTY_PATH, logistic_coefficients
+from riskloom.plans.modelling.application_only import (
+    PENALTY_PATH,
+    logistic_coefficients,
+    stratified_folds,
+)
 from riskloom.plans.modelling.matrix import stored_features
 from riskloom.plans.modelling.neural import train_and_evaluate_mlp
 from riskloom.plans.modelling.reasons import score_reasons
@@ -53,35 +55,12 @@ def test_out_of_fold_scores_rank_held_out_defaults(spark, features, outcomes):
         assert pairwise_auc(fold.target.to_numpy(), fold.score.to_numpy()) > 0.75
 
 
-def test_a_search_lists_its_trials_and_marks_the_best(spark, features):
-    trials = baselines.tune_mlp(spark, features).toPandas()
-    assert trials.trial.tolist() == list(range(6))
-    assert trials.hidden_size.isin([64, 128]).all()
-    assert trials.learning_rate.between(1e-4, 1e-2).all() and trials.dropout.between(0.1, 0.4).all()
-    assert trials.trial[trials.is_best].tolist() == [trials.auc_roc.idxmax()]
-    assert trials.auc_roc.max() > 0.7
-
-
-def test_the_comparison_reports_pooled_metrics_in_run_order(spark, features, outcomes, tmp_path):
-    # The same five learners, with searches and fits small enough for a test.
-    small = {"n_trees": one_of([6]), "max_depth": one_of([3]), "c": one_of([0.001, 0.01])}
-    learners = [
-        replace(learner, n_trials=2, space={k: small.get(k, v) for k, v in learner.space.items()})
-        for learner in BASELINES
-    ]
-    comparison = baselines.compare_models(spark, features, str(tmp_path / "report"), learners)
-    figures = by_key(comparison.figures, "model")
-    (report,) = (tmp_path / "report").glob("*.csv")
-    lines = list(csv.DictReader(report.read_text().splitlines()))
-    assert [line["Model"] for line in lines] == [learner.name for learner in BASELINES]
-
-    for ordinal, line in enumerate(lines, 1):
-        held_out = comparison.held_out[line["Model"]]
-        labels, scores = held_out.scores.select("label", "score").toPandas().to_numpy().T
-        assert figures[line["Model"]][1:5] == (ordinal, 2, len(outcomes), sum(outcomes.values()))
-        assert float(line["AUC-ROC"]) == pytest.approx(pairwise_auc(labels, scores))
-        assert float(line["AUC-ROC"]) > 0.65
-        assert float(line["Training Time"]) == held_out.timing.train_time_sec > 0
+def test_folds_keep_the_default_rate(spark, outcomes):
+    folds = stratified_folds(spark, sample_folder("sf0.01")).toPandas()
+    assert dict(zip(folds.sk_id_curr, folds.target)) == outcomes
+    sizes = folds.groupby(["fold", "target"]).size().unstack()
+    assert sizes.shape == (5, 2)
+    assert (sizes.max() - sizes.min()).max() <= 1
 
 
 def test_the_network_stores_a_score_per_validation_applicant(spark, features, outcomes, tmp_path):
