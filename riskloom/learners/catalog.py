@@ -49,7 +49,11 @@ LOADERS = {kind.__name__: kind.load for kind in (MllibClassifier, Network, Const
 
 @dataclass(frozen=True)
 class Learner:
-    """A kind of model. ``in_trials`` holds settings that make the fits of a search cheaper."""
+    """A kind of model.
+
+    ``in_trials`` holds settings that make the fits of a search cheaper. A learner that
+    ``stops_early`` needs held-out rows even for a final fit.
+    """
 
     name: str
     fit_with: Callable[..., Classifier]
@@ -57,6 +61,7 @@ class Learner:
     space: Mapping[str, Distribution]
     n_trials: int
     in_trials: Settings = field(default_factory=dict)
+    stops_early: bool = False
 
     def fit(self, split: Split, settings: Settings | None = None) -> Classifier:
         """Fit with the given settings, taking the defaults for the rest."""
@@ -74,18 +79,22 @@ class Learner:
 
 
 def integers(low: int, high: int) -> Distribution:
+    """Whole numbers, both bounds included."""
     return lambda generator: generator.randint(low, high)
 
 
 def uniform(low: float, high: float) -> Distribution:
+    """Any number between the bounds."""
     return lambda generator: generator.uniform(low, high)
 
 
 def log_uniform(low: float, high: float) -> Distribution:
+    """Every order of magnitude between the bounds equally often."""
     return lambda generator: math.exp(generator.uniform(math.log(low), math.log(high)))
 
 
 def one_of(options: Sequence) -> Distribution:
+    """Each option equally often."""
     return lambda generator: generator.choice(options)
 
 
@@ -160,6 +169,7 @@ MLP = Learner(
     },
     n_trials=6,
     in_trials={"max_epochs": 10},
+    stops_early=True,
 )
 
 # By name, in the order in which they are compared.

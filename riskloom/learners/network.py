@@ -111,6 +111,8 @@ def fit_network(split: Split, settings: NetworkSettings) -> Network:
 
     Every epoch reads the rows again, so they should be cached, and be in no meaningful order.
     """
+    if split.counts.n_rows == 0:
+        raise ValueError("There are no rows to fit")
     train = split.train.select(vector_to_array(FEATURES, "float32").alias(FEATURES), LABEL)
     shared = settings.batch_size // train.rdd.getNumPartitions()
     trainer = _Trainer(

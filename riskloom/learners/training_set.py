@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.folds import FOLD, N_FOLDS, assign_folds
 from riskloom.operators.ranking import count_labels
@@ -64,23 +64,26 @@ class TrainingSet:
         return Split(train, held_out, self.n_features, others, self.counts)
 
     def whole(self) -> Split:
-        """Fit on all rows. A learner that watches a validation loss then sees its training loss."""
+        """Fit on all rows, holding none out."""
         return Split(self.rows, self.rows, self.n_features, self.counts, self.counts)
 
 
+def training_partitions(spark: SparkSession, n_values: int) -> int:
+    """How many partitions suit a matrix with this many values."""
+    useful = min(spark.sparkContext.defaultParallelism, math.ceil(n_values / MIN_VALUES_PER_TASK))
+    return max(2, useful, math.ceil(n_values / MAX_VALUES_PER_TASK))
+
+
 @contextmanager
 def training_set(
     vectors: DataFrame, key: str, n_rows: int, n_features: int
 ) -> Iterator[TrainingSet]:
     """Deal labelled vectors into stratified folds, and keep them cached while models are fitted.
 
-    The shape of the matrix sizes the partitions. Rows are placed and ordered by key, so seeded
-    sampling draws the same rows in every run, and after an executor is lost.
+    Rows are placed and ordered by key, so seeded sampling draws the same rows in every run, and
+    after an executor is lost.
     """
-    n_values = n_rows * n_features
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    useful = min(cores, math.ceil(n_values / MIN_VALUES_PER_TASK))
-    n_partitions = max(2, useful, math.ceil(n_values / MAX_VALUES_PER_TASK))
+    n_partitions = training_partitions(vectors.sparkSession, n_rows * n_features)
     folded = vectors.join(assign_folds(vectors, key, LABEL).drop(LABEL), key)
     with cached(folded.repartition(n_partitions, key).sortWithinPartitions(key)) as rows:
         found = {

@@ -11,9 +11,11 @@ WITH best AS (
     FROM best a JOIN best b USING (sk_id_curr, target)
     WHERE a.model < b.model
 ), ranked AS (
-    SELECT *, (rank() OVER everyone + count(*) OVER everyone - rank() OVER alike - count(*) OVER alike)
-              / 2 / nullif(count(*) OVER (PARTITION BY model_a, model_b, side)
-                           - count(*) OVER (PARTITION BY model_a, model_b, side, target), 0) AS below
+    SELECT *, (rank() OVER everyone + count(*) OVER everyone) / 2 AS mid_rank,
+           (rank() OVER alike + count(*) OVER alike) / 2 AS own_mid_rank,
+           count(*) OVER (PARTITION BY model_a, model_b, side)
+               - count(*) OVER (PARTITION BY model_a, model_b, side, target) AS n_others,
+           (mid_rank - own_mid_rank) / nullif(n_others, 0) AS below
     FROM sides
     WINDOW everyone AS (PARTITION BY model_a, model_b, side ORDER BY score),
            alike AS (PARTITION BY model_a, model_b, side, target ORDER BY score)

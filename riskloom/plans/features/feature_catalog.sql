@@ -15,7 +15,8 @@ WITH names AS (
         nullif(regexp_extract(raw_name, '^(bureau|prev|pos|instal|cc)_', 1), ''), 'application')
     WHERE raw_name NOT IN ('is_train', 'sk_id_curr', 'target')
     UNION ALL
-    SELECT if(block = 'application', indicator, block || '_' || indicator || repeat('_mean', 3 - part)),
+    SELECT if(block = 'application', indicator,
+              block || '_' || indicator || repeat('_mean', 3 - part)),
            block, block_order, part, place
     FROM {{text_levels}} JOIN blocks USING (table_name)
 ), cleaned AS (

@@ -8,9 +8,11 @@ WITH cells AS (
 )
 SELECT file_name, column_name, n_values, n_missing,
        CASE WHEN n_numeric < n_values THEN 'string'
-            WHEN n_whole = n_values AND n_values > 0 THEN 'bigint' ELSE 'double' END AS inferred_type,
+            WHEN n_whole = n_values AND n_values > 0 THEN 'bigint'
+            ELSE 'double' END AS inferred_type,
        CASE WHEN sum(n_values - n_numeric) OVER alike > 0 THEN 'string'
-            WHEN sum(n_values - n_whole) OVER alike = 0 AND sum(n_values) OVER alike > 0 THEN 'bigint'
+            WHEN sum(n_values - n_whole) OVER alike = 0 AND sum(n_values) OVER alike > 0
+                THEN 'bigint'
             ELSE 'double' END AS merged_type
 FROM counted
 WINDOW alike AS (PARTITION BY column_name)

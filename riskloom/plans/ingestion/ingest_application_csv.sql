@@ -2,8 +2,8 @@ WITH parsed AS (
     SELECT line_id, bool_and(well_formed) AS well_formed,
            bool_or(cell IS NOT NULL AND CASE
                WHEN column_name IN ('sk_id_curr', 'target', 'days_employed') THEN whole IS NULL
-               WHEN column_name IN ('amt_income_total', 'amt_credit', 'amt_annuity', 'cnt_fam_members')
-                   THEN number IS NULL END) AS unreadable,
+               WHEN column_name IN ('amt_income_total', 'amt_credit', 'amt_annuity',
+                                    'cnt_fam_members') THEN number IS NULL END) AS unreadable,
            max(whole) FILTER (column_name = 'sk_id_curr') AS sk_id_curr,
            max(whole) FILTER (column_name = 'target') AS target,
            max(cell) FILTER (column_name = 'name_contract_type') AS name_contract_type,

@@ -9,7 +9,8 @@ WITH cells AS {{feature_values}}, ranked AS (
 ), counts AS (
     SELECT feature,
            CASE WHEN value IS NOT NULL THEN (
-               SELECT count(*) FROM edges WHERE feature = cells.feature AND edge < value) END AS bin,
+               SELECT count(*) FROM edges WHERE feature = cells.feature AND edge < value
+           ) END AS bin,
            count(*) FILTER (target = 0) AS n_good, count(*) FILTER (target = 1) AS n_bad,
            count(*) FILTER (is_train) AS n_train, count(*) FILTER (NOT is_train) AS n_test
     FROM cells GROUP BY 1, 2

@@ -18,11 +18,13 @@ WITH numbers AS {{application_numbers}}, ranked AS (
 ), shares AS (
     SELECT column_name, bin,
            count(*) FILTER (is_train) / greatest((SELECT count(*) FROM application_train), 1) AS a,
-           count(*) FILTER (NOT is_train) / greatest((SELECT count(*) FROM application_test), 1) AS b
+           count(*) FILTER (NOT is_train)
+               / greatest((SELECT count(*) FROM application_test), 1) AS b
     FROM binned GROUP BY column_name, bin
 )
 SELECT column_name, count(*)::INT AS n_bins, sum(if(bin IS NULL, a, 0)) AS train_missing,
        sum(if(bin IS NULL, b, 0)) AS test_missing,
-       sum((greatest(b, 1e-4) - greatest(a, 1e-4)) * ln(greatest(b, 1e-4) / greatest(a, 1e-4))) AS psi
+       sum((greatest(b, 1e-4) - greatest(a, 1e-4)) * ln(greatest(b, 1e-4) / greatest(a, 1e-4)))
+           AS psi
 FROM shares
 GROUP BY column_name

@@ -181,3 +181,10 @@ def test_early_stopping_restores_the_best_epoch(data):
     assert len(scores) == N_ROWS - 100
     assert best.val_loss == pytest.approx(losses.mean())
     assert best.auc_roc == pytest.approx(pairwise_auc(labels, scores))
+
+
+def test_the_network_learns_from_rows_that_arrive_sorted_by_label(data):
+    split = data.holding_out(0)
+    by_label = split.train.repartitionByRange(2, "label")
+    run = run_network(by_label, split.validation, NetworkSettings(learning_rate=0.01, max_epochs=6))
+    assert run.epochs.where("is_best").first().auc_roc > 0.82
