@@ -3,22 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.encoding import level_of
-from riskloom.sources.schemas import CREDIT, IN_ARREARS
+from riskloom.functions.scalars import text_array
+from riskloom.operators.encoding import NULL_LEVEL, Vocabulary, fit_vocabulary
+from riskloom.sources.schemas import ARREARS_STATUSES, CREDIT
 from riskloom.sources.tables import read_table
 
+_ENDS = ("from_status", "to_status")
+
 
 def status_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Give the share of credits in each monthly status that are in each status a month later.
 
     If a month was reported more than once, its deepest arrears count, or else its last status in
-    code point order. Months are matched by a join on unique keys, so no credit is a hot group.
+    code point order. Each report ends one move and starts the next, so a single aggregation by
+    credit and month pairs them up, and no credit's reports are ever sorted together.
     """
     reports = read_table(spark, folder, "bureau_balance").dropna(subset=[CREDIT, "months_balance"])
-    worst = F.expr(f"coalesce(max(status) FILTER (WHERE {IN_ARREARS}), max(status))")
-    months = reports.groupBy(CREDIT, "months_balance").agg(level_of(worst).alias("status"))
-    earlier = months.selectExpr(CREDIT, "months_balance + 1 AS month", "status AS from_status")
-    later = months.selectExpr(CREDIT, "months_balance AS month", "status AS to_status")
-    moves = earlier.join(later, [CREDIT, "month"]).groupBy("from_status", "to_status")
-    rate = "n_moves / sum(n_moves) OVER (PARTITION BY from_status) AS roll_rate"
-    return moves.agg(F.expr("count(1) AS n_moves")).selectExpr("*", rate)
+    reports = reports.withColumn("months_balance", F.col("months_balance").cast("bigint"))
+    found = fit_vocabulary(reports.select("status"), null_level=False).levels["status"]
+    mildest_first = sorted(found, key=lambda status: status in ARREARS_STATUSES)
+    numbered = Vocabulary({"status": mildest_first}, null_level=False).encode(reports).fillna(0)
+    both_ends = "stack(2, months_balance + 1, status, NULL, months_balance, NULL, status)"
+    moves = (
+        numbered.selectExpr(CREDIT, f"{both_ends} AS (month, from_status, to_status)")
+        .groupBy(CREDIT, "month")
+        .agg(*[F.max(end).alias(end) for end in _ENDS])
+        .dropna()
+    )
+    names = text_array([NULL_LEVEL, *mildest_first])
+    counts = moves.groupBy(*[F.get(names, end).alias(end) for end in _ENDS]).count()
+    rate = "count / sum(count) OVER (PARTITION BY from_status) AS roll_rate"
+    return counts.selectExpr(*_ENDS, "count AS n_moves", rate)

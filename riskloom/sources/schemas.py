@@ -11,8 +11,8 @@ IS_TRAIN = "is_train"
 # Stands for "no date" in the columns that count days.
 NO_DATE = 365243
 
-# A monthly report of an outside credit that is one to five months behind.
-IN_ARREARS = "status IN ('1', '2', '3', '4', '5')"
+# The monthly statuses of an outside credit that is one to five months behind.
+ARREARS_STATUSES = ("1", "2", "3", "4", "5")
 
 _APPLICATION_COLUMNS = """
     name_contract_type string, flag_own_car string, cnt_children bigint, amt_income_total double,

@@ -10,7 +10,7 @@ from riskloom.operators.aggregation import Measure, roll_up
 from riskloom.operators.joins import join_skewed
 from riskloom.plans.features.refresh import InstallmentStore
 from riskloom.sources.delivery_store import DeliveryStore
-from riskloom.sources.schemas import APPLICANT, CREDIT, IN_ARREARS
+from riskloom.sources.schemas import APPLICANT, ARREARS_STATUSES, CREDIT
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import materialize, output_folder
 from riskloom.streaming.runner import read_stream, run_stream
@@ -22,7 +22,7 @@ _OF_REPORTS = (
     Measure("months_min", "min(months_balance)"),
     Measure("months_max", "max(months_balance)"),
     Measure("size", "count(1)"),
-    Measure("arrears", f"count_if({IN_ARREARS})"),
+    Measure("arrears", f"count_if(status IN {ARREARS_STATUSES})"),
 )
 _OF_TOTALS = (
     Measure("months_min", "min(months_min)"),
