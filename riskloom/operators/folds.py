@@ -16,15 +16,15 @@ def assign_folds(
 ) -> DataFrame:
     """The unique ``key`` and the 0/1 ``label`` of each row, with a ``fold`` from 0.
 
-    The rows are dealt out like cards, one class after the other, in the order of a seeded hash
-    of the key. Fold sizes thus differ by at most one, per class and in total, which a plain
-    ``hash % n_folds`` would not ensure, and they do not depend on the order of the input.
+    Each class is dealt out like cards, in the order of a seeded hash of the key, one from the first
+    fold up and the other from the last fold down. Fold sizes thus differ by at most one, per class
+    and in total, which ``hash % n_folds`` would not ensure, whatever the order of the input.
     """
     # Hashed as text, a key draws the same number in whichever integer type it is stored.
     draw = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
     shuffled = rows.select(key, label, draw.alias("draw"))
     # The hash is uniform, so its leading bits cut each class into even, ordered buckets.
     bits = (4 * shuffle_partitions(rows)).bit_length()
-    bucket = F.col(label).cast("bigint") * 2**bits + F.shiftright("draw", 64 - bits)
-    dealt = row_numbers(shuffled, [], [label, "draw", key], "place", bucket)
-    return dealt.select(key, label, ((F.col("place") - 1) % n_folds).cast("int").alias(FOLD))
+    dealt = row_numbers(shuffled, [label], ["draw", key], "place", F.shiftright("draw", 64 - bits))
+    fold = f"CAST(pmod(if({label} = 1, -place, place - 1), {n_folds}) AS int) AS {FOLD}"
+    return dealt.selectExpr(key, label, fold)

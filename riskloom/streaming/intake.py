@@ -16,7 +16,7 @@ from riskloom.plans.modelling.scoring import SCORES, saved_or_new_model
 from riskloom.sources.delivery_store import DeliveryStore
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.workspace import output_folder
-from riskloom.streaming.runner import read_stream, run_stream
+from riskloom.streaming.runner import MAX_BYTES_PER_BATCH, read_stream, run_stream
 
 
 def stream_application_csv(
@@ -33,7 +33,8 @@ def stream_application_csv(
         lines = read_stream(spark, folder, LINES, max_bytes=None)
         run_stream(lines, store, lambda batch, _: sort_out(batch), interval)
     else:
-        text = locate_lines(spark.readStream.text(folder, pathGlobFilter="*.csv"))
+        reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        text = locate_lines(reader.text(folder, pathGlobFilter="*.csv"))
         run_stream(text, store, lambda batch, _: sort_out(number_lines(batch)), interval)
 
     outcomes = line_outcomes(store.read(ACCEPTED), store.read(QUARANTINE))

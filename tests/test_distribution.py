@@ -63,9 +63,10 @@ def applicants(spark):
     return spark.range(-50, 953).selectExpr("id", "CAST(id % 13 = 0 AS int) AS target")
 
 
-def test_folds_are_balanced_per_class_and_in_total(applicants):
-    folds = assign_folds(applicants, "id", "target").collect()
-    assert sorted(row.id for row in folds) == list(range(-50, 953))
+@pytest.mark.parametrize("end", [953, 951, 938, 900])
+def test_folds_are_balanced_per_class_and_in_total(applicants, end):
+    folds = assign_folds(applicants.where(f"id < {end}"), "id", "target").collect()
+    assert sorted(row.id for row in folds) == list(range(-50, end))
     for targets in ({0}, {1}, {0, 1}):
         sizes = Counter(row.fold for row in folds if row.target in targets)
         assert sorted(sizes) == [0, 1, 2, 3, 4]

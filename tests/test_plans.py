@@ -7,6 +7,7 @@ import pytest
 from riskloom.plans.evaluation import calibration, ranking_quality, significance
 from riskloom.plans.features import history_jobs, payments
 from riskloom.plans.features.wide_tables import plan_features
+from riskloom.plans.modelling import application_only
 from riskloom.plans.profiling import keys, populations
 from tests.support import physical_plan
 
@@ -25,6 +26,7 @@ def count_nodes(plan: str, name: str) -> int:
         payments.loan_level_rollup,
         keys.history_coverage,
         populations.category_default_rates,
+        application_only.stratified_folds,
         ranking_quality.evaluate_predictions,
         calibration.weighted_log_loss,
         significance.paired_auc_difference,
