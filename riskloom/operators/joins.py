@@ -55,7 +55,18 @@ def join_lookup(
     It is measured first. A small one is broadcast, which spares the facts the shuffle that
     adaptive execution would already have begun; a larger one goes through ``join_skewed``.
     """
-    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if _measured_bytes(lookup) <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_skewed(facts, lookup, keys, how)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a stored or materialized table, and mark it for broadcast if it is small.
+
+    This is for joins without hot keys, where a larger table can simply be shuffled.
+    """
+    return F.broadcast(lookup) if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
