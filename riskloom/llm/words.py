@@ -38,9 +38,9 @@ def split_at_blanks(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case and compatibility form (NFKC)."""
+    """The runs of letters and digits, in lower case and compatibility form (NFKD)."""
     chunks = split_at_blanks(texts)
-    lowered = pc.utf8_lower(pc.utf8_normalize(chunks.vocabulary, "NFKC"))
+    lowered = pc.utf8_lower(pc.utf8_normalize(chunks.vocabulary, "NFKD"))
     spaced = pc.replace_substring_regex(lowered, _UNSPACED, r" \0 ")
     parts = pc.split_pattern_regex(spaced, _NOT_A_WORD)
     part_codes = to_lists(np.arange(len(parts.values)), parts.offsets.to_numpy())
