@@ -1,8 +1,9 @@
 """Extract the main text of web pages by composite text density (Sun, Song and Liao, SIGIR 2011).
 
-A node's density is its characters per tag, scaled down by how much of it is links. The article is the
-container whose children's densities have the greatest sum. The lowest density on the path from there
-to the body is the threshold for further parts of the article, and for lists of links inside it.
+A node's density is its characters per tag, scaled down by how much of it is links. The article is
+the container whose children's densities have the greatest sum. The lowest density on the path from
+there to the body is the threshold for further parts of the article, and for lists of links inside
+it.
 """
 
 import math
@@ -26,8 +27,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row with the ``main_text`` of its whole HTML in ``text_column``, which is replaced.
 
-    Null or empty HTML, and a page of nothing but clutter, give the empty text. Broken markup and any
-    depth of nesting are taken as they come. Rows are independent, and other columns pass through.
+    Null or empty HTML, and a page of nothing but clutter, give the empty text. Broken markup and
+    any depth of nesting are taken as they come. Rows are independent, and other columns pass
+    through.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -37,9 +39,8 @@ def extract_main_text(
 
 
 def main_text(html: str) -> str:
-    """The blocks of the article in page order, a blank line apart, with single blanks inside them."""
+    """The article's blocks in page order, a blank line apart, with single blanks inside them."""
     page = Page(html)
-    _settle_clutter(page)
     measure_densities(page)
     content = _content(page.elements)
     blocks = (
@@ -63,21 +64,15 @@ def composite_density(node: Element, body: Element) -> float:
 
 def measure_densities(page: Page) -> None:
     """Fill in the counts, the density and the density sum of every element."""
-    body = page.elements[0]
+    _count(page)
+    _settle_clutter(page.elements)
     # Text that lies directly in a block, with its inline markup, counts as one more child of it.
-    blocks, loose = {}, defaultdict(lambda: Element("text"))
+    body, blocks, loose = page.elements[0], {}, defaultdict(lambda: Element("text"))
     for element in page.elements:
         blocks[element] = blocks[element.parent] if element.tag in INLINE else element
     for element, text in page.runs:
-        chars = len(" ".join(text.split())) if text else 0
-        for node in (element,) if element.is_clutter else (element, loose[blocks[element]]):
-            node.chars += chars
-            node.link_chars += chars * element.in_link
-    for element in reversed(page.elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.tags += element.tags + 1
-        element.parent.link_tags += element.link_tags + (element.tag == "a")
+        if text and not element.is_clutter:
+            _add_text(loose[blocks[element]], text, element.in_link)
     for element in page.elements:
         element.density = composite_density(element, body)
         element.density_sum = composite_density(loose[element], body) if element in loose else 0.0
@@ -85,49 +80,86 @@ def measure_densities(page: Page) -> None:
             blocks[element.parent].density_sum += element.density
 
 
-def _settle_clutter(page: Page) -> None:
+def _count(page: Page) -> None:
+    for element, text in page.runs:
+        if text:
+            _add_text(element, text, element.in_link)
+    for element in reversed(page.elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+        element.parent.tags += element.tags + 1
+        element.parent.link_tags += element.link_tags + (element.tag == "a")
+
+
+def _add_text(node: Element, text: str, in_link: bool) -> None:
+    chars = len(" ".join(text.split()))
+    node.chars += chars
+    node.link_chars += chars * in_link
+
+
+def _settle_clutter(elements: list[Element]) -> None:
     """Pass the mark of clutter down, but lift it from wrappers around the page's own content.
 
-    Sites wrap all of a page in a form, or in a class such as "has-sidebar". Such a wrapper holds the
-    ``main`` element or, without one, the first headline that is inside an article.
+    Sites wrap all of a page in a form, or in a class such as "has-sidebar". Such a wrapper holds
+    the ``main`` element, an article with a headline, or a headline and most of the page's text.
     """
-    mains = [element for element in page.elements if element.tag == "main"]
-    titled = [element.article for element in page.elements if element.tag == "h1" and element.article]
-    for wrapper in _path_to_body(next(iter(mains + titled), None)):
-        wrapper.is_clutter &= wrapper.tag in ("aside", "footer", "nav")
-    for element in page.elements[1:]:
+    holds_headline, holds_content = set(), set()
+    for element in reversed(elements):
+        if element.tag == "h1" or element in holds_headline:
+            holds_headline.add(element.parent)
+            if element.tag == "article" or 2 * element.chars > elements[0].chars:
+                holds_content.add(element)
+        if element.tag == "main" or element in holds_content:
+            holds_content.add(element.parent)
+            element.is_clutter &= element.tag in ("aside", "footer", "nav")
+    for element in elements[1:]:
         element.is_clutter |= element.parent.is_clutter
 
 
 def _content(elements: list[Element]) -> set[Element]:
     """The elements whose own text belongs to the article."""
-    body, best_within = elements[0], {}
-    for element in reversed(elements):
-        options = [best_within.get(element)]
-        if element.tag not in INLINE and element.tag not in PROSE and not element.is_clutter:
-            options.append(element)
-        best_within[element] = best = _densest(options)
-        best_within[element.parent] = _densest([best, best_within.get(element.parent)])
-    core = best_within[body]
+    best_within = _densest_containers(elements)
+    core = best_within[elements[0]]
     threshold = min(element.density for element in _path_to_body(core))
-
-    roots, reached = {core.article or core}, {None}
-    for element in () if core.article else elements:
-        if element.parent in reached and element.density >= threshold:
-            reached.add(element)
-            part = best_within[element]
-            if part and part.density_sum >= MIN_PART_SHARE * core.density_sum:
-                roots.add(part)
+    roots = {core.article} if core.article else _parts(elements, best_within, threshold)
 
     content = set()
     for element in elements:
         is_menu = element.link_tags > 2 and element.link_chars > 0.8 * element.chars
-        is_noise = element.is_clutter or is_menu and element.tag != "p" and element.density < threshold
-        if element in roots or element.parent in content and not is_noise:
+        is_menu &= element.tag != "p" and element.density < threshold
+        if element in roots or element.parent in content and not (element.is_clutter or is_menu):
             content.add(element)
     return content
 
 
+def _densest_containers(elements: list[Element]) -> dict[Element, Element | None]:
+    """For each element, the container in its subtree with the greatest density sum."""
+    best = {}
+    for element in reversed(elements):
+        is_container = element.tag not in INLINE and element.tag not in PROSE
+        own = element if is_container and not element.is_clutter else None
+        best[element] = _densest([best.get(element), own])
+        best[element.parent] = _densest([best[element], best.get(element.parent)])
+    return best
+
+
+def _parts(
+    elements: list[Element], best_within: dict[Element, Element | None], threshold: float
+) -> set[Element]:
+    """The subtrees of an article that no element encloses: its dense parts and its headline."""
+    core = best_within[elements[0]]
+    parts, reached, above_core = {core}, {None}, set(_path_to_body(core))
+    for element in elements:
+        if element.parent in reached and element.density >= threshold:
+            reached.add(element)
+            part = best_within[element]
+            if part and part.density_sum >= MIN_PART_SHARE * core.density_sum:
+                parts.add(part)
+    before = elements[: elements.index(core)]
+    headlines = [node for node in before if node.tag == "h1" and node.parent in above_core]
+    return parts.union(node for node in headlines[-1:] if not (node.is_clutter or node.link_tags))
+
+
 def _densest(options: list[Element | None]) -> Element | None:
     return max(filter(None, options), key=lambda element: element.density_sum, default=None)
 

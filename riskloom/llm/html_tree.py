@@ -27,12 +27,13 @@ UNSEEN = set(
 # What marks the furniture around an article: tags, ARIA roles, and words in a class or an id.
 CLUTTER_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 CLUTTER_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 CLUTTER_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
+    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 
 # A start tag closes an open element of the first kinds, unless one of the second lies between.
@@ -132,7 +133,7 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
         style = (attributes.get("style") or "").replace(" ", "").lower()
         element.is_unseen |= "hidden" in attributes or "display:none" in style
         names = f"{attributes.get('class')} {attributes.get('id')}"
-        marks |= CLUTTER_WORDS.intersection(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)))
+        marks |= CLUTTER_WORDS & {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
         marks |= CLUTTER_ROLES & {attributes.get("role")}
     # The header of an article is its headline, not that of the site.
     element.is_clutter = bool(marks - {"header"} if parent.article else marks)

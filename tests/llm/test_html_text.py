@@ -17,7 +17,8 @@ from tests.support import by_key
 
 FIRST = "The river rose through the night and by morning had covered the lower fields entirely."
 SECOND = "Farmers moved their herds uphill, and the ferry stayed tied up for a third day running."
-STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Dry soon.</p><p>{SECOND}</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Dry soon.</p><p>{SECOND}</p>"
+STORY = f"<h1>Flood</h1>{PARAGRAPHS}"
 STORY_TEXT = f"Flood\n\n{FIRST}\n\nDry soon.\n\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 
@@ -38,11 +39,13 @@ def test_the_density_follows_its_formula():
         f"<div>{LINKS}</div><div>Buy now</div><div>{STORY}</div><div>{LINKS}© Us</div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© Us</table>",
         f"<div>{LINKS}</div><div>{STORY}<div>{LINKS}</div></div>",
-        f'<header>Site</header><div class="cookieNotice"><p>{FIRST * 4}</p></div><div>{STORY}</div>',
-        f'<main>{STORY}</main><section id="comments">{f"<article><p>{SECOND}</article>" * 9}</section>',
+        f'<header>Site</header><div class="cookieNotice"><p>{FIRST * 4}</div><div>{STORY}</div>',
+        f'<main>{STORY}</main><section id="comments">' + f"<article><p>{SECOND}</article>" * 9,
+        f'<form id="page"><div>{LINKS}</div><div>{STORY}</div></form>',
+        f"<div>{LINKS}</div><div><h1>Flood</h1><div>{PARAGRAPHS}</div></div>",
         f'<form><div class="has-sidebar"><main>{STORY}</main><aside>{FIRST}</aside></div></form>',
-        f"<article><header><h1>Flood</h1></header><div>{STORY[14:]}</div><footer>Tags</footer></article>",
-        f'<article>{STORY}<div class="ad">Buy</div><form>Sign up<input></form><p hidden>x</article>',
+        f"<article><header><h1>Flood</h1></header><div>{PARAGRAPHS}</div><footer>Tags</article>",
+        f'<article>{STORY}<div class="ad">Buy</div><form>Sign up<input></form><p hidden>x',
         f"<title>T</title><style>p{{}}</style><script>'<p>no</p>'</script><!-- <p>no -->{STORY}",
     ],
 )
