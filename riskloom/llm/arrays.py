@@ -48,7 +48,7 @@ def map_rows(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
+        pieces = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
         waiting, size = [], 0
         for row in function(row for piece in pieces for row in piece.to_pylist()):
             waiting.append(row)

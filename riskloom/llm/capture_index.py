@@ -1,9 +1,10 @@
 """A two-level index from URLs to the places of their captures in web archives.
 
-Each capture is a line: a key that starts with the reversed host, a blank and a JSON entry. Spark sorts
-the lines into shards, and each shard is a file of compressed blocks that ends with a sparse directory of
-them. A lookup searches the list of shards, then a shard's directory, and reads only the blocks that can
-hold its key. A URL with very many captures spans several shards, and so several tasks.
+Each capture is a line: a key that starts with the reversed host, a blank and a JSON entry. Spark
+sorts the lines into shards, and each shard is a file of compressed blocks that ends with a sparse
+directory of them. A lookup searches the list of shards, then a shard's directory, and reads only
+the blocks that can hold its key. A URL with very many captures spans several shards, and so several
+tasks.
 """
 
 import json
@@ -30,6 +31,12 @@ _SHARD_SCHEMA = "first string, last string, file string, offset bigint, length b
 # The characters that would end a key or a header, and how a URL spells them.
 _URL_ESCAPES = {" ": "%20", "\t": "%09", "\n": "%0A", "\r": "%0D"}
 
+# A scheme, a user and "www" to leave out; then the host, the port, the path and the query.
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#]*?)\.?(:\d+)?(?=[/?#]|\z)/?([^?#]*)\??([^#]*)"
+)
+
 
 def target_uri(url: Column) -> Column:
     """A URL as an archive holds it: without white space, and ``about:blank`` if null or empty."""
@@ -45,9 +52,8 @@ def url_key(uri: Column) -> Column:
     Case, scheme, user, a leading ``www``, a usual port, the fragment and the order of the query's
     arguments make no difference.
     """
-    parts = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(:\d+)?(?=[/?#]|\z)"
     host, port, path, query = (
-        F.regexp_extract(F.lower(uri), parts + r"/?([^?#]*)\??([^#]*)", group) for group in (1, 2, 3, 4)
+        F.regexp_extract(F.lower(uri), _URL_PARTS, group) for group in (1, 2, 3, 4)
     )
     arguments = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
@@ -66,7 +72,7 @@ class CaptureIndex:
     folder: str
 
     def write(self, captures: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> None:
-        """Replace the index by one of these stored rows, which have their ``target_uri`` in ``url``."""
+        """Replace the index by one of these stored rows, whose ``url`` is a ``target_uri``."""
         line = F.concat_ws(" ", url_key(captures.url), F.to_json(F.struct("*"))).alias("line")
         ordered = captures.select(line).repartitionByRange("line").sortWithinPartitions("line")
         write_shard = partial(_write_shard, self.folder, lines_per_block)
@@ -79,7 +85,7 @@ class CaptureIndex:
         return self.lookup_prefixes(keys, schema)
 
     def lookup_prefixes(self, prefixes: DataFrame, schema: str) -> DataFrame:
-        """For each distinct ``prefix``, such as ``org,example)``, the entries whose key starts so."""
+        """For each distinct ``prefix``, such as ``org,example)``, the entries whose key has it."""
         spark = prefixes.sparkSession
         # There is one shard for each partition of the sort.
         listed = sorted(map(tuple, read_table(spark, self.folder, _SHARDS).collect()))

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import map_rows
 from riskloom.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 
-_PIECE_SCHEMA = "part bigint, piece int, text string, loss_spans array<struct<start: int, end: int>>"
+_PIECE_SCHEMA = """
+    part bigint, piece int, text string, loss_spans array<struct<start: int, end: int>>
+"""
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
     """A turn is ``start``, the role, ``separator``, the text and ``end``.
 
-    No text or role can spell these or the ``reserved`` strings of other templates: a backslash is put
-    after their first character, and backslashes are doubled so that this can be undone.
+    No text or role can spell these or the ``reserved`` strings of other templates: a backslash is
+    put after their first character, and backslashes are doubled so that this can be undone.
     """
 
     start: str = "<|im_start|>"
@@ -36,7 +38,7 @@ class ChatTemplate:
                 raise ValueError(f"The control string {control!r} cannot be escaped")
         firsts = {marker[0] for marker in self.controls[:3]}
         if any(firsts.intersection(marker[1:]) for marker in self.controls[:3]):
-            raise ValueError("A text could complete a marker that has a marker's first character inside")
+            raise ValueError("A marker's first character must not occur inside any marker")
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -68,12 +70,12 @@ def format_chats(
     turns_per_part: int = 1024,
     piece_chars: int = 2**20,
 ) -> DataFrame:
-    """Format rows of any of the ``layouts`` as ``conv_id``, ``part``, ``piece``, ``text``, ``loss_spans``.
+    """Format rows of any layout as ``conv_id``, ``part``, ``piece``, ``text`` and ``loss_spans``.
 
     A span gives, in code points from 0 and without its end, the escaped text of a learned turn. A
     conversation is usually one row. An endless one is shared out among tasks in parts of
-    ``turns_per_part``, and cut between turns after ``piece_chars``; its rows, in the order of part and
-    piece, make up its whole text.
+    ``turns_per_part``, and cut between turns after ``piece_chars``; its rows, in the order of part
+    and piece, make up its whole text.
 
     Turns are ordered by number with null last, and ties by role and text. All null ids are one
     conversation. See ``canonical_turns`` for other odd rows.

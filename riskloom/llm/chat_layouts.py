@@ -66,7 +66,7 @@ class Spoken:
 
 @dataclass(frozen=True)
 class Layout:
-    """The parts of a row, in the order spoken. If rows are single turns, a field has their number."""
+    """The parts of a row, in the order spoken. If rows are single turns, a field numbers them."""
 
     name: str
     parts: tuple[Said | Spoken, ...]
@@ -109,7 +109,8 @@ def field_paths(kind: DataType, path: str = "") -> Iterator[str]:
     """The lower-case path of every leaf of a schema, such as ``messages[].role``."""
     if isinstance(kind, StructType):
         for field in kind:
-            yield from field_paths(field.dataType, f"{path}.{field.name.lower().replace('.', '..')}")
+            name = field.name.lower().replace(".", "..")
+            yield from field_paths(field.dataType, f"{path}.{name}")
     elif isinstance(kind, ArrayType):
         yield from field_paths(kind.elementType, f"{path}[]")
     else:
@@ -124,12 +125,12 @@ def fingerprint(paths: Iterable[str]) -> str:
 def canonical_turns(
     rows: DataFrame, id_column: str = "conv_id", layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """A row per turn: ``conv_id``, ``turn``, ``role``, ``text``, and the ``layout`` that it came in.
+    """A row per turn: ``conv_id``, ``turn``, ``role``, ``text``, and the ``layout`` it came in.
 
-    A row takes the first layout whose fields it fills, else the first of which it fills any, else the
-    first that the schema has. Null roles and texts become empty; null ids and turn numbers stay null.
-    A null or empty list has no turns, and repeated rows repeat theirs. Fields that no layout names are
-    ignored. No rows give no rows, but a schema without any of the layouts is an error.
+    A row takes the first layout whose fields it fills, else the first of which it fills any, else
+    the first that the schema has. Null roles and texts become empty; null ids and turn numbers stay
+    null. A null or empty list has no turns, and repeated rows repeat theirs. Fields that no layout
+    names are ignored. No rows give no rows, but a schema without any of the layouts is an error.
     """
     paths = set(field_paths(rows.schema))
     known = {fingerprint(layout.required): layout for layout in reversed(layouts)}
@@ -142,7 +143,8 @@ def canonical_turns(
     whole = [F.when(found == key, key) for key, found in filled.items()]
     partial = [F.when(found != fingerprint([]), key) for key, found in filled.items()]
     packed = rows.select(column(rows, id_column).alias("conv_id"), F.struct("*").alias("row"))
-    marked = packed.withColumn("fingerprint", F.coalesce(*whole, *partial, F.lit(next(iter(fitting)))))
+    chosen = F.coalesce(*whole, *partial, F.lit(next(iter(fitting))))
+    marked = packed.withColumn("fingerprint", chosen)
 
     mappings = [F.when(marked.fingerprint == key, _mapped(fitting[key], paths)) for key in fitting]
     turns = marked.select("conv_id", F.inline(F.coalesce(*mappings)))

@@ -1,9 +1,9 @@
 """Find similar sets along chosen paths (Christiani, Pagh and Sivertsen, ICDE 2018).
 
-Each set is reduced to a sketch of minwise tokens. All sets start in the root of a tree. A node picks
-a few sketch positions at random, and has a child for every token that its sets have at one of them,
-so similar sets are likely to stay together on some path. A node that is small enough compares its
-sets exhaustively, and a larger one branches again. Independent trees raise the recall.
+Each set is reduced to a sketch of minwise tokens. All sets start in the root of a tree. A node
+picks a few sketch positions at random, and has a child for every token that its sets have at one of
+them, so similar sets are likely to stay together on some path. A node that is small enough compares
+its sets exhaustively, and a larger one branches again. Independent trees raise the recall.
 """
 
 import math
@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import from_lists, offsets_of, owners_of, positions_of, to_lists, utf8_bytes
+from riskloom.llm.arrays import (
+    from_lists,
+    offsets_of,
+    owners_of,
+    positions_of,
+    to_lists,
+    utf8_bytes,
+)
 from riskloom.llm.components import LINK_SCHEMA, star_links
 from riskloom.llm.groups import salted, with_totals
 from riskloom.llm.words import scramble
@@ -49,7 +56,7 @@ class ChosenPaths:
 
     @property
     def min_agreement(self) -> int:
-        """Sketches that agree in fewer places are rejected. This causes 1% of the allowed misses."""
+        """Sketches that agree in fewer places are rejected, at 1% of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 100))
 
     @property
@@ -66,7 +73,7 @@ class ChosenPaths:
         return next(n for n in count(1) if odds @ (1 - survival) ** n <= 1 - self.recall)
 
     def sketch(self, tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """For each set, 16 bits of its first token under each of some random orders; null if empty."""
+        """For each set, 16 bits of its first token in each of some random orders; null if empty."""
         filled = np.diff(offsets) > 0
         random = np.random.default_rng(self.seed)
         orders = random.integers(2**32, size=(SKETCH_SIZE, 2), dtype=np.uint32) | np.uint32(1)

@@ -1,10 +1,10 @@
 """Find the documents that contain a benchmark item, even in pieces and in another order.
 
 A seed is a run of a few words. Documents and items are joined on their seeds, each pair is tiled by
-``greedy_tiles``, and it is a leak if the tiles cover enough of the item. Two steps keep the join small
-without losing a leak. A bit filter of the benchmark's seeds strips documents of the words that cannot
-be in any tile. And an item does not join on its most widely shared seeds, such as a prompt that all
-items start with, as long as those alone could not cover enough of it.
+``greedy_tiles``, and it is a leak if the tiles cover enough of the item. Two steps keep the join
+small without losing a leak. A bit filter of the benchmark's seeds strips documents of the words
+that cannot be in any tile. And an item does not join on its most widely shared seeds, such as a
+prompt that all items start with, as long as those alone could not cover enough of it.
 """
 
 import math
@@ -49,8 +49,8 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
-    It has the ``document`` (see ``document_key``), the ``item_id``, the ``coverage`` and the ``tiles``,
-    which count in the words of ``plain_words``: case and punctuation are ignored.
+    It has the ``document`` (see ``document_key``), the ``item_id``, the ``coverage`` and the
+    ``tiles``, which count in the words of ``plain_words``: case and punctuation are ignored.
     """
     items = materialize(_items(benchmark, rule))
     seeds = items.select("item", F.posexplode("seeds").alias("place", "seed"))
@@ -86,12 +86,12 @@ def flag_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every row with ``contaminated``, ``n_items``, and its best leak's ``item_id`` and ``coverage``.
+    """Every row with ``contaminated``, ``n_items``, and its best ``item_id`` and ``coverage``.
 
-    Those two are null for a clean row, and the smallest id wins a tie. Texts that are null or shorter
-    than a seed match nothing, on either side. Repeated rows are treated alike and count once, and ids
-    may be null. Without items every row is clean. Other columns pass through, unless they have one of
-    the four names.
+    Those two are null for a clean row, and the smallest id wins a tie. Texts that are null or
+    shorter than a seed match nothing, on either side. Repeated rows are treated alike and count
+    once, and ids may be null. Without items every row is clean. Other columns pass through, unless
+    they have one of the four names.
     """
     leaks = find_leaks(documents, benchmark, rule, id_column, text_column)
     found = leaks.groupBy("document").agg(
@@ -104,7 +104,8 @@ def flag_contaminated(
         "item_id": F.col("best.item_id"),
         "coverage": F.col("best.coverage"),
     }
-    return unpack(keyed.join(broadcast_if_small(materialize(found)), "document", "left"), "row", flags)
+    joined = keyed.join(broadcast_if_small(materialize(found)), "document", "left")
+    return unpack(joined, "row", flags)
 
 
 def drop_contaminated(

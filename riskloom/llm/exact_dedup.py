@@ -99,4 +99,5 @@ def _merge_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         members = pa.record_batch({"text": texts.indices, "id": batch["id"]})
         members = members.sort_by([("text", "ascending"), ("id", "descending")])
         offsets = offsets_of(np.bincount(texts.indices.to_numpy()))
-        yield pa.record_batch({"content": texts.dictionary, "ids": to_lists(members["id"], offsets)})
+        ids = to_lists(members["id"], offsets)
+        yield pa.record_batch({"content": texts.dictionary, "ids": ids})

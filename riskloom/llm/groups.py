@@ -43,7 +43,7 @@ def column(rows: DataFrame, name: str) -> Column:
 
 
 def document_key(documents: DataFrame, id_column: str, text_column: str) -> Column:
-    """What tells documents apart even where ids repeat or are null: the id and a hash of the text."""
+    """The id and a hash of the text, which tell documents apart even if ids repeat or are null."""
     version = F.xxhash64(column(documents, text_column))
     return F.struct(column(documents, id_column).alias("id"), version.alias("version"))
 

@@ -1,4 +1,4 @@
-"""The corpus jobs. Each takes a session and a folder of tables, and runs one operator on all rows."""
+"""The corpus jobs. Each takes a session and a folder of tables, and runs one operator."""
 
 import hashlib
 import os
@@ -28,11 +28,14 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.5
 
 
-def audit_chat_format(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def audit_chat_format(
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Format conversations, read the result back, and give counts and digests of what it holds.
 
-    ``turns_sha256`` covers each role and text, and ``loss_sha256`` the text under the loss mask. A digest
-    is sequential, so one task streams the pieces of a conversation; it never holds more than one.
+    ``turns_sha256`` covers each role and text, and ``loss_sha256`` the text under the loss mask. A
+    digest is sequential, so one task streams the pieces of a conversation; it never holds more than
+    one.
     """
 
     def audit(pieces: Iterator[dict]) -> Iterator[tuple]:
@@ -92,7 +95,7 @@ def remove_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each of ``documents`` by a model of ``labels`` that never saw the ``held_out`` fifth."""
+    """Score each of ``documents`` by a model of ``labels`` that never saw a ``held_out`` fifth."""
     documents = read_table(spark, folder, "documents")
     model = learn_toxicity(documents, read_table(spark, folder, "labels"))
     score = model.probability(documents.text).alias("score")
@@ -101,7 +104,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the documents outside the held-out fifth. Labels of 0 serve only to measure the prior."""
+    """Fit on the documents outside the held-out fifth. Labels of 0 only measure the prior."""
     reviewed = labels.where(~_held_out(5, 0))
     prior = reviewed.select(F.avg("toxic")).first()[0] or 0.0
     confirmed = broadcast_if_small(reviewed.where("toxic = 1").select("doc_id"))
@@ -110,14 +113,14 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict the language of each of ``documents``, having learned from all but a ``held_out`` third."""
+    """Predict the language of each of ``documents``, learning from all but a ``held_out`` third."""
     documents = read_table(spark, folder, "documents")
     model = fit_language_model(documents.where(~_held_out(3, 1)))
     return model.predict(documents).select("doc_id", _held_out(3, 1), "lang_pred", "score")
 
 
 def tokenize_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode each of ``documents``, and give its token count and digests of both results."""
+    """Encode and decode each of ``documents``, and give its token count and digests of both."""
     tokenized = tokenize(read_table(spark, folder, "documents"), tokenizer)
     return tokenized.select(
         "doc_id",
@@ -130,7 +133,8 @@ def tokenize_documents(spark: SparkSession, folder: str, tokenizer: str | None =
 def tokenize(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Each ``doc_id`` with its token ``ids``, their number ``n_tokens``, and the ``decoded`` text.
 
-    ``tokenizer`` is the path of a file; by default, ``TOKENIZER_FILE`` in the folder ``$TOKENIZER_DIR``.
+    ``tokenizer`` is the path of a file; by default, ``TOKENIZER_FILE`` in the folder
+    ``$TOKENIZER_DIR``.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     both = BytePairTokenizer.from_file(documents.sparkSession, path).round_trip(documents.text)
@@ -140,14 +144,14 @@ def tokenize(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Say for each of ``documents`` whether it holds an item of ``benchmark``, and which it covers best."""
+    """Say for each of ``documents`` if it holds items of ``benchmark``, and which most fully."""
     documents = read_table(spark, folder, "documents")
     flagged = flag_contaminated(documents, read_table(spark, folder, "benchmark"))
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage")
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Group ``documents`` that are linked by a Jaccard similarity of 0.8 in their pairs of words."""
+    """Group ``documents`` that are linked by a Jaccard similarity of 0.8 in their word pairs."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=2)
 
 

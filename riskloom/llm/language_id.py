@@ -42,7 +42,8 @@ class CharacterNgrams:
         padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
         offsets = offsets_of(pc.utf8_length(padded).to_numpy())
         joined = utf8_bytes(padded)[0].tobytes().decode() + " " * self.longest
-        return offsets[:-1], self._by_length(np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets)
+        characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        return offsets[:-1], self._by_length(characters, offsets)
 
     def _by_length(self, characters: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         state = np.zeros(offsets[-1], np.uint32)
@@ -67,9 +68,9 @@ class LanguageModel:
     def predict(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Every row with the likeliest language of its whole text, ``lang_pred``, and a ``score``.
 
-        The score is that language's posterior probability; the first language wins a tie. A text that
-        is null or has no letter gets ``und`` and 0, as does every text if the model learned nothing.
-        Other columns pass through, unless they have one of these two names.
+        The score is that language's posterior probability; the first language wins a tie. A text
+        that is null or has no letter gets ``und`` and 0, as does every text if the model learned
+        nothing. Other columns pass through, unless they have one of these two names.
         """
         matrix = documents.sparkSession.sparkContext.broadcast(self.log_probabilities)
         ngrams, log_priors, names = self.ngrams, self.log_priors, [*self.languages, UNDETERMINED]
@@ -83,7 +84,8 @@ class LanguageModel:
                 score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             return to_structs(lang_pred=pa.array(names).take(best), score=score)
 
-        found = map_texts(column(documents, text_column), identify, "lang_pred string, score double")
+        text = column(documents, text_column)
+        found = map_texts(text, identify, "lang_pred string, score double")
         packed = documents.select(F.struct("*").alias("row"), found.alias("found"))
         return unpack(packed, "row", {name: packed.found[name] for name in ("lang_pred", "score")})
 
@@ -97,8 +99,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the n-grams of every whole text, and add ``smoothing`` to each count.
 
-    Rows without a text or a language are left out, and repeated rows all count. No rows give a model
-    without languages.
+    Rows without a text or a language are left out, and repeated rows all count. No rows give a
+    model without languages.
     """
     labelled = documents.select(
         column(documents, language_column).alias("language"),
@@ -143,7 +145,8 @@ def _count_ngrams(
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch(
-            {"language": pa.repeat(language, len(seen)), "bucket": names[seen], "count": counts[seen]}
+            [pa.repeat(language, len(seen)), names[seen], counts[seen]],
+            ["language", "bucket", "count"],
         )
 
 

@@ -1,14 +1,14 @@
 """Drop the lines whose template recurs across documents, with built-in functions alone.
 
 Lines are sorted into the fixed-depth tree of the Drain log parser (He et al., ICWS 2017): first by
-their number of tokens, then by each leading token, where any token with a digit is a wildcard. Drain
-then merges the lines of a leaf one by one. Here a leaf is generalised by counting, which does not
-depend on any order: a token stays if enough documents have it at that place in that leaf, and is
-otherwise a variable field. So "This page was edited by Ann on 3 May" becomes
-"This page was edited by <*> on <*> May".
-
-Only hashes are shuffled for most lines. Tokens are counted just in the leaves that hold enough lines
-to recur, and there once for each distinct line.
+their number of tokens, then by each leading token, where any token with a digit is a wildcard.
+Drain then merges the lines of a leaf one by one. Here a leaf is generalised by counting, which does
+not depend on any order: a token stays if enough documents have it at that place in that leaf, and
+is otherwise a variable field. So "This page was edited by Ann on 3 May" becomes "This page was
+edited by <*> on <*> May".
+
+Only hashes are shuffled for most lines. Tokens are counted just in the leaves that hold enough
+lines to recur, and there once for each distinct line.
 """
 
 from dataclasses import dataclass
@@ -31,8 +31,9 @@ _TEMPLATE = ["leaf", "template_id"]
 class TemplateTree:
     """How lines are generalised, and when a template recurs.
 
-    A line has a general template only if ``similarity`` of its tokens without digits stay; any other
-    line stands for itself. Prose often starts with the same two words, hence three leading tokens.
+    A line has a general template only if ``similarity`` of its tokens without digits stay; any
+    other line stands for itself. Prose often starts with the same two words, hence three leading
+    tokens.
     """
 
     leading_tokens: int = 3

@@ -34,13 +34,13 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Connect the documents whose similarity is at least ``paths.threshold``.
 
-    Returns a row per input row: its integer id, ``n_shingles``, ``component_id`` (the smallest id that
-    it reaches) and ``kept`` (whether that is its own). Other columns are not read.
+    Returns a row per input row: its integer id, ``n_shingles``, ``component_id`` (the smallest id
+    that it reaches) and ``kept`` (whether that is its own). Other columns are not read.
 
-    Words are the runs between ASCII white space, with A to Z in lower case. A text of fewer words than
-    a shingle is one shingle. A null or blank text has none and is linked with nothing, and so is a row
-    without an id, which is kept. Rows that share an id are one document, linked through any of their
-    texts. No rows give no rows.
+    Words are the runs between ASCII white space, with A to Z in lower case. A text of fewer words
+    than a shingle is one shingle. A null or blank text has none and is linked with nothing, and so
+    is a row without an id, which is kept. Rows that share an id are one document, linked through
+    any of their texts. No rows give no rows.
     """
     texts = documents.select(
         column(documents, id_column).cast("bigint").alias("id"),
@@ -118,5 +118,9 @@ def _sketches(texts: DataFrame, width: int, paths: ChosenPaths) -> DataFrame:
 def _full_sets(texts: DataFrame, clusters: DataFrame, width: int) -> DataFrame:
     ends = clusters.selectExpr("explode(array(id, root)) AS id", "root AS cluster").distinct()
     members = texts.join(broadcast_if_small(materialize(ends)), "id").where(r"text RLIKE '\\S'")
-    tokens = map_texts(members.text, lambda some: to_lists(*shingle_sets(some, width)), "array<bigint>")
+
+    def sets(some: pa.Array) -> pa.Array:
+        return to_lists(*shingle_sets(some, width))
+
+    tokens = map_texts(members.text, sets, "array<bigint>")
     return members.select("id", "cluster", tokens.alias("tokens"))

@@ -1,8 +1,9 @@
 """Confirm Jaccard similarity on full sets, in blocks of a bounded size.
 
-A cluster of candidates that fits two blocks is compared in one go. In a larger one, each block first
-meets the next, which connects the bulk of a group of near copies at linear cost. Only the strays
-outside that bulk are then compared with everything, so no link that matters is left untested.
+A cluster of candidates that fits two blocks is compared in one go. In a larger one, each block
+first meets the next, which connects the bulk of a group of near copies at linear cost. Only the
+strays outside that bulk are then compared with everything, so no link that matters is left
+untested.
 """
 
 from fractions import Fraction
@@ -31,7 +32,8 @@ def confirmed_links(
 ) -> DataFrame:
     """Links that connect what all pairs of at least ``threshold`` within a ``cluster`` connect.
 
-    ``members`` is read several times, and has an ``id``, its ``cluster`` and its distinct ``tokens``.
+    ``members`` is read several times, and has an ``id``, its ``cluster`` and its distinct
+    ``tokens``.
     """
     n_blocks = f"ceil(sum({_WEIGHT}) / {block_weight})"
     sized = with_totals(salted(members, "id"), ["cluster"], "true", n_blocks=n_blocks)

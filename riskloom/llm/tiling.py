@@ -29,7 +29,8 @@ def greedy_tiles(
 ) -> list[Tile]:
     """Mark the longest common run again and again, using no token twice, down to ``min_length``.
 
-    Tiles may lie in any order. Of equally long runs, the first in the pattern and then in the text wins.
+    Tiles may lie in any order. Of equally long runs, the first in the pattern and then in the text
+    wins.
     """
     pattern, text, tiles = list(pattern), list(text), []
     search = min_length * _FIRST_SEARCH_FACTOR

@@ -1,9 +1,9 @@
 """Score toxicity with a classifier that learns from confirmed toxic texts and unlabelled ones.
 
 Moderation confirms abuse, but seldom confirms that a text is harmless. So no text is taken as a
-negative: ``pu_learning`` corrects for the toxic share of the unlabelled texts instead. The features are
-words and their first letters. Spark counts them and picks the cues, those that are clearly more common
-in the toxic texts; only the cues of a bounded sample are collected for the fit.
+negative: ``pu_learning`` corrects for the toxic share of the unlabelled texts instead. The features
+are words and their first letters. Spark counts them and picks the cues, those that are clearly more
+common in the toxic texts; only the cues of a bounded sample are collected for the fit.
 """
 
 import math
@@ -42,7 +42,7 @@ SHORT_TEXT_WORDS = 50
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """The most texts of each kind that the fit sees, drawn by a hash of the id, and the most cues."""
+    """The most texts of each kind that a fit sees, drawn by a hash of the id, and the most cues."""
 
     toxic: int = 20_000
     unlabelled: int = 60_000
@@ -78,8 +78,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from confirmed ``toxic`` rows and ``unlabelled`` ones, of which ``prior`` are toxic.
 
-    The two may overlap. Null texts count as empty, and repeated rows all count. If either kind has no
-    rows, or the prior is 0 or 1, there is nothing to tell apart and every score is 0.
+    The two may overlap. Null texts count as empty, and repeated rows all count. If either kind has
+    no rows, or the prior is 0 or 1, there is nothing to tell apart and every score is 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be a share, not {prior}")

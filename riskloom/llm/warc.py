@@ -1,7 +1,8 @@
 """Write web pages to WARC 1.1 archives, and fetch them again by URL through a capture index.
 
-Every record is a gzip member of its own, so it can be read by its byte range. A payload is stored once,
-in a response record; later pages with the same payload become revisit records that refer to it.
+Every record is a gzip member of its own, so it can be read by its byte range. A payload is stored
+once, in a response record; later pages with the same payload become revisit records that refer to
+it.
 """
 
 import base64
@@ -52,7 +53,7 @@ class Record(NamedTuple):
 
     def to_bytes(self) -> bytes:
         fields = {**self.fields, "Content-Length": len(self.block)}
-        lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+        lines = "".join(f"{name}: {text}\r\n" for name, text in fields.items() if text is not None)
         return f"WARC/1.1\r\n{lines}\r\n".encode() + self.block + b"\r\n\r\n"
 
     @property
@@ -66,7 +67,7 @@ class Record(NamedTuple):
 
 @dataclass(frozen=True)
 class WebArchive:
-    """WARC files and their index, in a folder that all executors share: an absolute path or a URI."""
+    """WARC files and their index, in a folder that all executors share: an absolute path or URI."""
 
     folder: str
 
@@ -87,10 +88,10 @@ class WebArchive:
     ) -> None:
         """Write a record per row, with its HTML in UTF-8 as the payload, and replace the index.
 
-        Of equal payloads of at least ``min_revisit_bytes``, that with the smallest integer id is the
-        response. Null HTML is an empty payload, and a null URL is ``about:blank``. A row without an id
-        is always a response, and so is a repeat of a response's row. Other columns are not read. No rows
-        give an empty archive.
+        Of equal payloads of at least ``min_revisit_bytes``, that with the smallest integer id is
+        the response. Null HTML is an empty payload, and a null URL is ``about:blank``. A row
+        without an id is always a response, and so is a repeat of a response's row. Other columns
+        are not read. No rows give an empty archive.
         """
         rows = pages.select(
             column(pages, id_column).cast("bigint").alias("page_id"),
@@ -120,8 +121,8 @@ class WebArchive:
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Every capture whose ``url_key`` is that of any ``url`` given; unknown URLs have none.
 
-        A row has ``page_id``, ``url``, ``record_type``, the id that a revisit ``refers_to``, the full
-        ``payload`` and its base-32 SHA-1, ``payload_digest``. A damaged record is an error.
+        A row has ``page_id``, ``url``, ``record_type``, the id that a revisit ``refers_to``, the
+        full ``payload`` and its base-32 SHA-1, ``payload_digest``. A damaged record is an error.
         """
         return _read(self.folder, self.index.lookup_urls(urls, _ENTRY_SCHEMA))
 

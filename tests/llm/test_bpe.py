@@ -23,7 +23,8 @@ from tests.support import by_key
 PIECES = [
     *("the", "THE", "it's", "'LL", "aaaa", "1234", "?!", " ", " ", "  ", "\n", "\r\n", "\t", "\0"),
     *("\xa0", "\x85", "\x1c", "\u2003", "\u200b", "e\u0301", "\u0301", "İ", "ΟΔΟΣ", "ẞ", "ǅ", "Ⅷ"),
-    *("漢字", "한글", "\u1112\u1161", "😀", "\U0001e4d0", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "</w>"),
+    *("漢字", "한글", "하", "😀", "\U0001e4d0", ".", ",", "..."),
+    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|", "</w>"),
 ]
 
 
@@ -56,7 +57,8 @@ def test_odd_texts_agree_with_the_tokenizers_package(spark, name):
     generator = random.Random(6)
     texts = ["".join(generator.choices(PIECES, k=generator.randint(1, 25))) for _ in range(1500)]
     texts += [None, "", " ", "twice", "twice", "ab" * 3000, "many words, " * 50_000]
-    ours, theirs = BytePairTokenizer.from_file(spark, path_of(name)), Tokenizer.from_file(path_of(name))
+    ours = BytePairTokenizer.from_file(spark, path_of(name))
+    theirs = Tokenizer.from_file(path_of(name))
     encoded = documents_of(spark, enumerate(texts), "ids").withColumn("ids", ours.encode("text"))
     found = by_key(encoded.select("doc_id", "ids", ours.decode("ids")), "doc_id")
     for key, text in enumerate(texts):

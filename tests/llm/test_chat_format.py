@@ -18,9 +18,9 @@ TEMPLATE = ChatTemplate()
 TURNS = "conv_id bigint, turn int, role string, text string"
 
 MIXED_LAYOUTS = """
-{"conv_id": 1, "messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]}
+{"conv_id": 1, "messages": [{"role":"user", "content":"q"}, {"role":"assistant", "content":"a"}]}
 {"conv_id": 2, "conversations": [{"from": "Human", "value": "q"}, {"from": "gpt", "value": "a"}]}
-{"conv_id": 3, "request": {"messages": [{"role": "user", "content": "q"}]}, "response": {"content": "a"}}
+{"conv_id": 3, "request":{"messages":[{"role":"user", "content":"q"}]}, "response":{"content":"a"}}
 {"conv_id": 4, "instruction": "q", "input": "", "output": "a", "text": "unrelated", "row": 1}
 {"conv_id": 5, "prompt": "q", "completion": "a", "fingerprint": "x"}
 {"conv_id": 6, "system": "s", "instruction": "q", "input": "i", "output": "a"}
@@ -32,7 +32,7 @@ MIXED_LAYOUTS = """
 
 def test_a_fingerprint_depends_on_nested_paths_but_not_on_their_order_or_types():
     first = StructType.fromDDL("id int, Log array<struct<role: string, meta: struct<at: date>>>")
-    second = StructType.fromDDL("log array<struct<meta: struct<at: string>, role: string>>, id bigint")
+    second = StructType.fromDDL("log array<struct<meta: struct<at: int>, role: string>>, id bigint")
     assert list(field_paths(first)) == ["id", "log[].role", "log[].meta.at"]
     assert fingerprint(field_paths(first)) == fingerprint(field_paths(second))
     assert fingerprint(["log.role"]) != fingerprint(["log[].role"])
@@ -46,7 +46,7 @@ def test_each_row_of_a_mixed_table_takes_its_own_layout(spark, tmp_path):
     plain = ["messages", "speakers", "logged_call", "instruction_output", "prompt_completion"]
     assert found == {
         **dict.fromkeys(enumerate(plain, 1), [(0, "user", "q"), (1, "assistant", "a")]),
-        (6, "instruction_output"): [(0, "system", "s"), (1, "user", "q\n\ni"), (2, "assistant", "a")],
+        (6, plain[3]): [(0, "system", "s"), (1, "user", "q\n\ni"), (2, "assistant", "a")],
         (7, "prompt_completion"): [(0, "user", "q"), (1, "assistant", "")],
     }
 
@@ -57,7 +57,8 @@ def test_an_unknown_layout_must_be_declared(spark):
         canonical_turns(rows, "key")
     layout = Layout("pair", (Said("user", ("pair.ask",)), Said("assistant", ("pair.reply",))))
     (row,) = format_chats(rows, id_column="key", layouts=[layout]).collect()
-    assert row.text == "<|im_start|>user<|im_sep|>q<|im_end|><|im_start|>assistant<|im_sep|>😀<|im_end|>"
+    asked = "<|im_start|>user<|im_sep|>q<|im_end|>"
+    assert row.text == asked + "<|im_start|>assistant<|im_sep|>😀<|im_end|>"
     assert [row.text[start:end] for start, end in row.loss_spans] == ["😀"]
 
 

@@ -26,7 +26,7 @@ def tiles_by_scanning(pattern: list, text: list, min_length: int) -> list[tuple[
         p, t, length = best
         if length < min_length:
             return tiles
-        pattern[p : p + length], text[t : t + length] = ["used item"] * length, ["used text"] * length
+        pattern[p : p + length], text[t : t + length] = ["used"] * length, ["spent"] * length
         tiles.append(best)
 
 
@@ -56,7 +56,9 @@ def test_the_join_loses_no_leak_although_all_items_share_a_prompt(spark, spread_
         for (key, text), (number, item) in product(enumerate(texts), enumerate(items))
     }
     expected = {
-        pair: tiles for pair, tiles in tiled.items() if 2 * sum(t[2] for t in tiles) >= len(items[pair[1]])
+        (key, number): tiles
+        for (key, number), tiles in tiled.items()
+        if 2 * sum(length for _, _, length in tiles) >= len(items[number])
     }
     documents = documents_of(spark, enumerate(map(" ".join, texts)))
     leaks = find_leaks(documents, benchmark_of(spark, enumerate(map(" ".join, items)))).collect()

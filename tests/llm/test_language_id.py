@@ -50,7 +50,8 @@ def test_posteriors_match_naive_bayes_worked_out_text_by_text(spark, examples, m
         for language in LETTERS:
             own = [buckets_of(example) for example, name in examples if name == language]
             counts = sum(own, Counter())
-            odds = [(counts[b] + 0.1) / (counts.total() + 102.4) for b in buckets_of(text).elements()]
+            total = counts.total() + 0.1 * 2**NGRAMS.bits
+            odds = [(counts[bucket] + 0.1) / total for bucket in buckets_of(text).elements()]
             joint[language] = len(own) * np.prod(odds)
         assert row.lang_pred == max(joint, key=joint.get)
         assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)

@@ -18,7 +18,8 @@ def pages() -> list[tuple[int, str]]:
     return [
         (
             key,
-            f"Page {key} of 9\n{name} tells a story\n\nThis page was edited by {name} on {key} May\n"
+            f"Page {key} of 9\n{name} tells a story\n\n"
+            f"This page was edited by {name} on {key} May\n"
             f"It was a {name}-like {name}ish day{name}\n{key} {key}.5",
         )
         for key, name in enumerate(NAMES)
@@ -38,7 +39,8 @@ def brute_force(texts: dict[int, str], tree: TemplateTree) -> dict[int, str]:
             for place, token in enumerate(tokens)
         ]
         is_general = any(stays) and sum(stays) >= tree.similarity * sum(map(is_literal, tokens))
-        return leaf(tokens), *(t if kept or not is_general else "" for t, kept in zip(tokens, stays))
+        general = (token if kept else "" for token, kept in zip(tokens, stays))
+        return leaf(tokens), *(general if is_general else tokens)
 
     lines = {(key, tuple(line.split())) for key, text in texts.items() for line in text.split("\n")}
     support = Counter((leaf(tokens), *cell) for _, tokens in lines for cell in enumerate(tokens))

@@ -73,7 +73,7 @@ def test_components_of_long_paths_and_hubs_need_no_task_to_see_all_links(spark):
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (7, 7), (700, 701)]
     found = connected_components(small_frame(spark, links * 2, LINK_SCHEMA), links_per_task=200)
     expected = smallest_reachable({end for link in links for end in link}, links)
-    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(found.collect()) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 def test_odd_rows(spark):

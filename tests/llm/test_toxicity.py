@@ -21,7 +21,9 @@ INSULTS = ["zqurg", "wyxxer", "vrutz"]
 def documents(spark):
     """Every fifth document is toxic."""
     generator = random.Random(4)
-    texts = [prose(generator, 40) + generator.sample(INSULTS, 2) * (k % 5 == 0) for k in range(1500)]
+    texts = [prose(generator, 40) for _ in range(1500)]
+    for words in texts[::5]:
+        words += generator.sample(INSULTS, 2)
     return documents_of(spark, enumerate(map(" ".join, texts)), "toxic", "draw", "cues")
 
 

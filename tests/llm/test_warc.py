@@ -5,8 +5,6 @@ import re
 from collections import Counter
 from pathlib import Path
 
-import pytest
-
 from riskloom.llm.capture_index import target_uri, url_key
 from riskloom.llm.jobs import archive_pages
 from riskloom.llm.warc import WebArchive
@@ -36,7 +34,8 @@ def records_in(folder: Path) -> list[dict[str, str]]:
 
 
 def test_the_job_matches_its_definition(spark, sample):
-    assert_same_table(archive_pages(spark, sample), run_sql(sql_definition("archived_pages"), sample))
+    expected = run_sql(sql_definition("archived_pages"), sample)
+    assert_same_table(archive_pages(spark, sample), expected)
 
 
 def test_keys_start_with_the_reversed_host(spark):
