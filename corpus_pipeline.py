@@ -1,7 +1,8 @@
-"""Prepare a corpus for training: filter it, remove its repeats and benchmark leaks, and tokenize it.
+"""Prepare a corpus for training: filter it, remove repeats and benchmark leaks, and tokenize it.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the tables.
-Its result is written as Parquet, so a lost executor never costs more than part of one stage.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the
+tables. Its result is written as Parquet, so a lost executor never costs more than part of one
+stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by a similarity of 0.8 in five-word shingles."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 in five-word shingles."""
     return drop_near_duplicates(docs)
 
 
