@@ -2,7 +2,7 @@
 
 The merging is done in ``merge_tree``. Only the file's normaliser and word splitter are run by the
 ``tokenizers`` package, since their results depend on its own Unicode tables. Texts are first cut
-before blanks, where neither step looks across, so a task handles each distinct chunk once.
+at the ends of words, where neither step looks across, so a task handles each distinct chunk once.
 """
 
 import json
@@ -115,7 +115,7 @@ class _Encoder:
                 yield self._encode(texts[rows])
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, first_chunks = _cut_before_blanks(texts)
+        chunks, first_chunks = _cut_into_chunks(texts)
         encoded = chunks.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.cache_bytes > CACHE_BYTES:
@@ -150,11 +150,16 @@ class _Encoder:
         self.cache_bytes += len(chunks) * _CACHE_BYTES_PER_CHUNK + len(data) + len(characters)
 
 
-def _cut_before_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each blank beside a visible ASCII character; also give each text's first chunk."""
+def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks, and the number of each text's first.
+
+    A chunk starts at a blank beside a visible ASCII character, or at a stop or comma after a to z.
+    """
     data, offsets = utf8_bytes(texts)
     visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-    is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
+    after_letter = np.pad((data >= ord("a")) & (data <= ord("z")), 1)[:-2]
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]) | is_stop & after_letter, True)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -186,10 +191,12 @@ def _check_supported(file: dict) -> None:
         problems.append("a model other than BPE")
     if last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"]:
         problems.append("words that are not plain bytes")
+    elif last_step is splitter and not splitter.get("use_regex", True):
+        problems.append("texts that are not split into words")
     if file["decoder"] and file["decoder"]["type"] != "ByteLevel":
         problems.append("this decoder")
     for token in file["added_tokens"]:
-        if any(map(token.get, _UNSUPPORTED_IN_TOKEN)) or not re.fullmatch("[!-~]+", token["content"]):
+        if any(map(token.get, _UNSUPPORTED_IN_TOKEN)) or re.search("[ .,]", token["content"]):
             problems.append(f"the added token {token['content']!r}")
     if problems:
         raise ValueError(f"No support for {', '.join(problems)}")

@@ -19,9 +19,12 @@ _GONE = -1
 
 _NO_MERGE = np.iinfo(np.int64).max
 
+# The trees of this many symbols stay in the processor's cache.
+_SYMBOLS_IN_STEP = 2**15
+
 
 class Merges(NamedTuple):
-    """The mergeable pairs of ids, packed and sorted, each with its rank and the id that it makes."""
+    """The mergeable pairs of ids, packed and sorted, with their ranks; and each rank's result."""
 
     pairs: np.ndarray
     ranks: np.ndarray
@@ -54,50 +57,51 @@ def merge_words(
         inside = (places > 0) & (places <= lengths[heights == height, None])
         words, chosen = np.full(inside.shape, _GONE), heights[owners] == height
         words[inside] = symbols[chosen]
-        _merge_rows(words, merges)
+        step = max(1, _SYMBOLS_IN_STEP >> height)
+        for first in range(0, len(words), step):
+            _merge_rows(words[first : first + step], merges)
         symbols[chosen] = words[inside]
     stays = symbols != _GONE
     return symbols[stays].astype(np.int32), offsets_of(stays)[offsets]
 
 
 def _merge_rows(words: np.ndarray, merges: Merges) -> None:
-    n_words, width = words.shape
-    places = np.arange(width)
-    before, after = np.tile(places - 1, (n_words, 1)), np.tile(places + 1, (n_words, 1))
-    trees = _Trees(merges.leaves(words, np.roll(words, -1, axis=1), places))
-
-    rows = np.arange(n_words)
-    while len(rows := rows[trees.roots(rows) != _NO_MERGE]):
-        rank, left = np.divmod(trees.roots(rows), 2**32)
-        right = after[rows, left]
-        previous, following = before[rows, left], after[rows, right]
-        words[rows, left], words[rows, right] = (merged := merges.results[rank]), _GONE
-        after[rows, left], before[rows, following] = following, left
-        leaves = [
-            merges.leaves(words[rows, previous], merged, previous),
-            merges.leaves(merged, words[rows, following], left),
-            np.full(len(rows), _NO_MERGE),
+    """Merge in place. Positions count through all the rows, and neighbours are linked."""
+    symbols, positions = words.reshape(-1), np.arange(words.size)
+    before, after = positions - 1, positions + 1
+    pairs = np.flatnonzero((symbols[:-1] != _GONE) & (symbols[1:] != _GONE))
+    leaves = np.full(words.size, _NO_MERGE)
+    leaves[pairs] = merges.leaves(symbols[pairs], symbols[pairs + 1], pairs)
+    trees = _Trees(leaves, len(words))
+
+    while len(roots := trees.roots[trees.roots != _NO_MERGE]):
+        merged, left = merges.results[roots >> 32], roots & (2**32 - 1)
+        right = after[left]
+        previous, following = before[left], after[right]
+        symbols[left], symbols[right] = merged, _GONE
+        after[left], before[following] = following, left
+        changed = [
+            merges.leaves(symbols[previous], merged, previous),
+            merges.leaves(merged, symbols[following], left),
+            np.full(len(roots), _NO_MERGE),
         ]
-        trees.update(rows, np.stack([previous, left, right]), np.stack(leaves))
+        trees.update(np.concatenate([previous, left, right]), np.concatenate(changed))
 
 
 class _Trees:
-    """Segment trees of minima. Node 1 is a tree's root, and node k has children 2k and 2k + 1."""
+    """Segment trees of minima. Of n trees, nodes n to 2n - 1 are the roots; k has 2k and 2k + 1."""
 
-    def __init__(self, leaves: np.ndarray):
-        self.width = leaves.shape[1]
+    def __init__(self, leaves: np.ndarray, n_trees: int):
         levels = [leaves]
-        while levels[0].shape[1] > 1:
-            levels.insert(0, np.minimum(levels[0][:, ::2], levels[0][:, 1::2]))
-        self.nodes = np.hstack([levels[0], *levels]).ravel()
-
-    def roots(self, rows: np.ndarray) -> np.ndarray:
-        return self.nodes[rows * 2 * self.width + 1]
-
-    def update(self, rows: np.ndarray, places: np.ndarray, leaves: np.ndarray) -> None:
-        starts, nodes = rows * 2 * self.width, self.width + places
-        self.nodes[starts + nodes] = leaves
-        for _ in range(self.width.bit_length() - 1):
-            nodes >>= 1
-            left = starts + 2 * nodes
-            self.nodes[starts + nodes] = np.minimum(self.nodes[left], self.nodes[left + 1])
+        while len(levels[0]) > n_trees:
+            levels.insert(0, np.minimum(levels[0][::2], levels[0][1::2]))
+        self.nodes, self.height = np.concatenate([levels[0], *levels]), len(levels) - 1
+        self.roots = self.nodes[n_trees : 2 * n_trees]
+
+    def update(self, positions: np.ndarray, leaves: np.ndarray) -> None:
+        changed = len(self.nodes) // 2 + positions
+        self.nodes[changed] = leaves
+        for _ in range(self.height):
+            least = np.minimum(self.nodes[changed], self.nodes[changed ^ 1])
+            changed >>= 1
+            self.nodes[changed] = least
