@@ -12,9 +12,14 @@ FIELD_TYPES = ("bigint", "double", "string")
 # The quantifiers are possessive, so a field of any length is matched without backtracking.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+# A line that ends inside a quoted field, and one that can end a field which began above it.
+LEAVES_QUOTE_OPEN = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+CLOSES_QUOTE = rf'\A{_INSIDE_QUOTES}"(?:,|\z)'
+
 
 def split_fields(line: str) -> str:
     """The fields of a line without their quoting; null if the line misuses quotes.

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StringType
+from pyspark.sql.types import FractionalType, IntegralType, StringType, StructType
 
+from riskloom.functions.names import quote
 from riskloom.operators.columns import ColumnStack, columns_of_type, union_all
 from riskloom.session import run_concurrently
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import read_csv_text, with_types
 from riskloom.sources.schemas import SOURCE_SCHEMAS
 from riskloom.sources.tables import find_tables, write_tables
 from riskloom.sources.workspace import output_folder
@@ -30,15 +31,28 @@ def load_sources(
 ) -> DataFrame:
     """Load the sources' CSV files under their schemas, store them, and give control totals.
 
-    A missing application file or a missing column fails before anything is written. History
-    that was not delivered is skipped.
+    Further columns are kept after the known ones, in inferred types. A missing application file or
+    a missing column fails before anything is written. History that was not delivered is skipped.
     """
+    output = output_folder(spark, output, "sources")
+    return control_totals(store_sources(spark, folder, output, schemas, multiline))
+
+
+def store_sources(
+    spark: SparkSession, folder: str, output: str, schemas: Mapping[str, str], multiline: bool
+) -> dict[str, DataFrame]:
+    """The loading step of ``load_sources``; returns the stored tables."""
     paths = find_tables(spark, folder, schemas, formats=("csv",))
-    opened = run_concurrently(
-        spark, lambda name: read_csv(spark, paths[name], schemas[name], multiline), paths
-    )
-    stored = write_tables(dict(zip(paths, opened)), output_folder(spark, output, "sources"))
-    return control_totals(stored)
+
+    def read(name: str) -> DataFrame:
+        text = read_csv_text(spark, paths[name], multiline)
+        fields = StructType.fromDDL(schemas[name])
+        types = {field.name.lower(): field.dataType.simpleString() for field in fields}
+        if absent := [column for column in types if column not in text.columns]:
+            raise ValueError(f"{paths[name]} lacks the required columns {absent}")
+        return with_types(text, types).select(*map(quote, dict.fromkeys([*types, *text.columns])))
+
+    return write_tables(dict(zip(paths, run_concurrently(spark, read, paths))), output)
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,13 +1,19 @@
-"""CSV files with a header line."""
+"""CSV files with a header line. They are parsed once, and kept as Parquet in the shared folder."""
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from riskloom.functions.csv_fields import null_if_missing, type_of_rank, type_rank
+from riskloom.functions.csv_fields import (
+    CLOSES_QUOTE,
+    LEAVES_QUOTE_OPEN,
+    null_if_missing,
+    type_of_rank,
+    type_rank,
+)
 from riskloom.functions.names import quote
+from riskloom.sources.workspace import staged
 
 # Quotes inside a field are doubled, backslashes are ordinary, and blanks belong to the field.
 CSV_DIALECT = {
@@ -18,38 +24,39 @@ CSV_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
-    """Read the schema's columns by header name, ignoring case.
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Every column as text under its lower-case name, with null for missing values.
 
-    A missing column fails at once, and an unreadable line or number when it is reached. Set
-    ``multiline`` only if fields hold line breaks: Spark cannot split such a file among tasks.
+    A quote that is never closed fails at once, and any other unreadable line when it is reached, so
+    no row is lost unnoticed. Set ``multiline`` only if fields hold line breaks: Spark cannot split
+    such a file among tasks.
     """
-    text = _read_text_columns(spark, path, multiline)
-    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    absent = [name for name in types if name.lower() not in text.columns]
-    if absent:
-        raise ValueError(f"{path} lacks the required columns {absent}")
-    return _cast(text, types)
+    _check_quotes(spark, path, multiline)
+    text = spark.read.options(**CSV_DIALECT).csv(
+        path,
+        multiLine=multiline,
+        mode="FAILFAST",
+        enforceSchema=False,
+        unescapedQuoteHandling="RAISE_ERROR",
+    )
+    columns = map(quote, text.columns)
+    return text.selectExpr(*(f"{null_if_missing(name)} AS {name.lower()}" for name in columns))
 
 
-def read_untyped_csv(spark: SparkSession, path: str, keep_text: Collection[str] = ()) -> DataFrame:
-    """Read all columns, in types inferred from every line. That takes two extra passes.
+def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast text columns to the given types, and the others to types inferred from every row.
 
     Spark's own inference takes a numeric column for text as soon as it holds an ``NA``.
-    ``keep_text`` names columns of codes, which stay text even if they are all digits.
     """
-    # A line that leaves a quote open means that some field holds a line break.
-    open_quote = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
-    multiline = not spark.read.text(path).where(open_quote).isEmpty()
-    text = _read_text_columns(spark, path, multiline)
-    fields = text.selectExpr("posexplode(array(*)) AS (position, field)")
-    widest = F.expr(type_of_rank(f"max({type_rank('field')})"))
-    inferred = dict(fields.groupBy("position").agg(widest).collect())
-    types = {
-        name: "string" if name in keep_text else inferred.get(position, "double")
-        for position, name in enumerate(text.columns)
-    }
-    return _cast(text, types)
+    unknown = [name for name in text.columns if name not in types]
+    if unknown:
+        text = staged(text, "csv")
+        cells = f"posexplode(array({', '.join(map(quote, unknown))})) AS (position, field)"
+        widest = F.expr(type_of_rank(f"max({type_rank('field')})"))
+        inferred = dict(text.selectExpr(cells).groupBy("position").agg(widest).collect())
+        types = {**types, **{name: inferred.get(i, "double") for i, name in enumerate(unknown)}}
+    casts = (f"CAST({quote(name)} AS {types[name]}) AS {quote(name)}" for name in text.columns)
+    return text.selectExpr(*casts)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -57,14 +64,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
 
 
-def _read_text_columns(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """Every column as text under its lower-case name, with null for missing values."""
-    reader = spark.read.options(**CSV_DIALECT)
-    text = reader.csv(path, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    columns = map(quote, text.columns)
-    return text.selectExpr(*(f"{null_if_missing(name)} AS {name.lower()}" for name in columns))
-
-
-def _cast(text: DataFrame, types: dict[str, str]) -> DataFrame:
-    casts = [f"CAST({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in types.items()]
-    return text.selectExpr(*casts)
+def _check_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
+    """Spark closes an open quote at the end of the line or, worse, at the end of the file."""
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value")
+    quoted = lines.where(lines.value.contains('"'))
+    opens = lines.value.rlike(LEAVES_QUOTE_OPEN)
+    if multiline:
+        # The lines with an odd number of quotes must take turns in opening and closing a field.
+        turns = quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).groupBy("file")
+        n_closing = F.count_if(lines.value.rlike(CLOSES_QUOTE))
+        is_broken = (F.count("*") % 2 == 1) | (2 * n_closing < F.count("*"))
+        example = F.coalesce(F.min(F.when(opens, lines.value)), F.min("value")).alias("value")
+        broken = turns.agg(example, is_broken.alias("is_broken")).where("is_broken")
+    else:
+        broken = quoted.where(opens)
+    if found := broken.select(F.min(F.struct("file", "value"))).first()[0]:
+        advice = "" if multiline else " If its fields hold line breaks, set multiline."
+        raise ValueError(f"{found.file} has an unclosed quote: {found.value[:200]!r}.{advice}")

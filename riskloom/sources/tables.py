@@ -1,13 +1,13 @@
 """Named tables in a folder. Each is ``<name>.parquet`` or ``<name>.csv``, a file or a folder."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from riskloom.session import run_concurrently
-from riskloom.sources.csv_files import read_untyped_csv
+from riskloom.sources.csv_files import read_csv_text, with_types
 from riskloom.sources.files import list_folder
 from riskloom.sources.schemas import HISTORY_SOURCES, SOURCE_SCHEMAS, SOURCES
 
@@ -19,10 +19,11 @@ def find_tables(
     folder: str,
     names: Iterable[str],
     formats: tuple[str, ...] = ("parquet", "csv"),
+    optional: Collection[str] = HISTORY_SOURCES,
 ) -> dict[str, str]:
     """The path of each table, matching file names without regard to case.
 
-    History that was not delivered is left out. Any other missing table is an error.
+    An ``optional`` table that was not delivered is left out. Any other missing table is an error.
     """
     entries = {entry.lower(): entry for entry in list_folder(spark, folder)}
     paths = {}
@@ -30,7 +31,7 @@ def find_tables(
         found = [entries[file] for kind in formats if (file := f"{name}.{kind}") in entries]
         if found:
             paths[name] = f"{folder}/{found[0]}"
-        elif name in HISTORY_SOURCES:
+        elif name in optional:
             logger.warning("%s has no table %s", folder, name)
         else:
             raise FileNotFoundError(f"{folder} has no table {name}")
@@ -38,11 +39,17 @@ def find_tables(
 
 
 def read_tables(
-    spark: SparkSession, folder: str, names: Iterable[str] = SOURCES
+    spark: SparkSession, folder: str, names: Iterable[str] = SOURCES, multiline: bool = False
 ) -> dict[str, DataFrame]:
-    """Open the tables that ``find_tables`` finds, with column names in lower case."""
-    paths = find_tables(spark, folder, names)
-    tables = run_concurrently(spark, lambda name: _open(spark, name, paths[name]), paths)
+    """Open the tables that ``find_tables`` finds."""
+    return open_tables(spark, find_tables(spark, folder, names), multiline)
+
+
+def open_tables(
+    spark: SparkSession, paths: Mapping[str, str], multiline: bool = False
+) -> dict[str, DataFrame]:
+    """Open tables with column names in lower case. Set ``multiline`` for CSV with line breaks."""
+    tables = run_concurrently(spark, lambda name: _open(spark, name, paths[name], multiline), paths)
     return dict(zip(paths, tables))
 
 
@@ -73,11 +80,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def _open(spark: SparkSession, name: str, path: str) -> DataFrame:
+def _open(spark: SparkSession, name: str, path: str, multiline: bool = False) -> DataFrame:
     if path.lower().endswith(".csv"):
         known = StructType.fromDDL(SOURCE_SCHEMAS[name]) if name in SOURCE_SCHEMAS else []
-        codes = [field.name for field in known if field.dataType == StringType()]
-        return read_untyped_csv(spark, path, keep_text=codes)
+        # Known columns of codes stay text, even if they are all digits.
+        codes = {field.name: "string" for field in known if field.dataType == StringType()}
+        return with_types(read_csv_text(spark, path, multiline), codes)
     table = spark.read.parquet(path)
     lowered = [column.lower() for column in table.columns]
     return table if lowered == table.columns else table.toDF(*lowered)

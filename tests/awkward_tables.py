@@ -121,6 +121,11 @@ def table_of(name: str, rows: Sequence[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
+def rows_of(name: str, columns: str, *rows: Sequence) -> pa.Table:
+    """Like ``table_of``, from rows that have just the named columns."""
+    return table_of(name, [dict(zip(columns.split(), row, strict=True)) for row in rows])
+
+
 def write(folder: Path, tables: Mapping[str, pa.Table]) -> str:
     folder.mkdir(exist_ok=True)
     for name, table in tables.items():

@@ -2,6 +2,7 @@
 
 import io
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from operator import itemgetter
@@ -11,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyarrow import parquet
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -78,6 +80,18 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that lie in their largest partition."""
+    sizes = Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def vectors(spark: SparkSession, inputs: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """A matrix as rows of ``id``, ``label`` and ``features``."""
+    table = pa.table({"id": range(len(labels)), "label": labels, "features": list(inputs)})
+    return spark.createDataFrame(table).withColumn("features", array_to_vector("features"))
+
+
 def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
     """The ROC AUC by its definition: compare every positive with every negative."""
     margins = np.subtract.outer(scores[labels == 1], scores[labels == 0])

@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.joins import join_lookup, join_skewed
 from riskloom.operators.running_totals import running_totals
-from tests.support import assert_same_table, physical_plan
+from tests.support import assert_same_table, largest_share, physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 
-def largest_share(rows) -> float:
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.fixture
 def facts(spark):
     key = "CASE WHEN id % 10 < 8 THEN 7 WHEN id % 100 <> 9 THEN id % 700 END AS key"

@@ -5,7 +5,7 @@ import pytest
 from riskloom.operators.csv_lines import locate_lines, number_lines
 from riskloom.plans.ingestion.application_csv import ingest_application_csv
 from riskloom.plans.ingestion.source_files import load_sources
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, read_tables
 from tests.support import by_key, spark_settings
 
 SCHEMAS = {
@@ -57,17 +57,19 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert all(row.line_no == int(row.raw_line) for row in lines)
 
 
-def test_sources_load_by_header_name_with_text_unchanged(spark, tmp_path):
+def test_sources_load_by_header_name_with_every_column(spark, tmp_path):
     header, output = "REMARK,EXTRA,AMT_CREDIT,SK_ID_CURR", str(tmp_path / "out")
-    lines = [header, '" a, ""b"" ",x,NaN,1', "None,x,2.5,2", "é\\,x,NA,2"]
+    lines = [header, '" a, ""b"" ",5,NaN,1', "None,-1,2.5,2", "é\\,NA,NA,2"]
     (tmp_path / "application_train.csv").write_text("\n".join(lines), encoding="utf-8")
     totals = by_key(load_sources(spark, str(tmp_path), output, SCHEMAS), "column_name")
     stored = read_table(spark, output, "application_train")
-    assert stored.collect() == [(1, None, ' a, "b" '), (2, 2.5, None), (2, None, "é\\")]
+    expected = [(1, None, ' a, "b" ', 5), (2, 2.5, None, -1), (2, None, "é\\", None)]
+    assert stored.collect() == expected
     assert {column: row[2:] for column, row in totals.items()} == {
         "sk_id_curr": (3, 0, 2, 5.0),
         "amt_credit": (3, 2, 1, 2.5),
         "remark": (3, 1, 2, 10.0),
+        "extra": (3, 1, 2, 4.0),
     }
 
 
@@ -87,3 +89,32 @@ def test_inferred_types_ignore_missing_values_and_keep_codes_as_text(spark, tmp_
     table = read_table(spark, str(tmp_path), "bureau_balance")
     assert [kind for _, kind in table.dtypes] == ["bigint", "string", "double", "double", "string"]
     assert table.collect() == [(1, "0", 2.0, None, "3"), (None, "1", 2.5, None, "x")]
+
+
+def write_statuses(folder, special: dict[int, str]) -> str:
+    lines = [f"{number},{special.get(number, 'C')}" for number in range(1000)]
+    (folder / "bureau_balance.csv").write_text("\n".join(["SK_ID_BUREAU,STATUS", *lines]))
+    return str(folder)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("damaged", [[10], [999], [10, 500]])
+def test_an_unclosed_quote_is_an_error_and_swallows_no_rows(spark, tmp_path, damaged, multiline):
+    folder = write_statuses(tmp_path, dict.fromkeys(damaged, '"C'))
+    with pytest.raises(ValueError, match="unclosed quote"):
+        read_tables(spark, folder, ["bureau_balance"], multiline)
+
+
+def test_line_breaks_in_fields_are_read_only_when_announced(spark, tmp_path):
+    folder = write_statuses(tmp_path, {10: '"a,""b""\n\nc"', 11: '"d\n"'})
+    with pytest.raises(ValueError, match="set multiline"):
+        read_table(spark, folder, "bureau_balance")
+    (table,) = read_tables(spark, folder, ["bureau_balance"], multiline=True).values()
+    statuses = dict(table.collect())
+    assert (len(statuses), statuses[10], statuses[11]) == (1000, 'a,"b"\n\nc', "d\n")
+
+
+def test_a_csv_table_is_parsed_once_however_often_it_is_used(spark, tmp_path):
+    table = read_table(spark, write_statuses(tmp_path, {7: '5" disk'}), "bureau_balance")
+    assert all(file.endswith(".parquet") for file in table.inputFiles())
+    assert dict(table.collect())[7] == '5" disk'
