@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.learners.training_set import FEATURES, LABEL, Split
 from riskloom.operators.folds import SEED
+from riskloom.operators.merging import SOURCE, merge_in_levels
 from riskloom.operators.packed import to_matrix
 from riskloom.operators.ranking import LOG_LOSS
 from riskloom.sources.workspace import small_frame
@@ -64,6 +65,11 @@ class Network:
         saved = spark.read.parquet(path).first()
         return cls(saved.sizes, np.array(saved.parameters, np.float32), saved.losses)
 
+    @property
+    def best_epoch(self) -> int:
+        """The first epoch with the lowest validation loss, counted from 1."""
+        return 1 + self.losses.index(min(self.losses))
+
     def save(self, spark: SparkSession, path: str) -> None:
         schema = "sizes array<int>, parameters array<float>, losses array<double>"
         saved = small_frame(spark, [(self.sizes, self.parameters, self.losses)], schema)
@@ -114,22 +120,32 @@ def fit_network(split: Split, settings: NetworkSettings) -> Network:
     if split.counts.n_rows == 0:
         raise ValueError("There are no rows to fit")
     train = split.train.select(vector_to_array(FEATURES, "float32").alias(FEATURES), LABEL)
-    shared = settings.batch_size // train.rdd.getNumPartitions()
+    n_partitions = train.rdd.getNumPartitions()
+    shared = settings.batch_size // n_partitions
     trainer = _Trainer(
         [split.n_features, *settings.hidden_sizes, 1],
         settings,
         positive_weight=split.counts.loss_ratio,
         rows_per_step=min(settings.batch_size, max(shared, MIN_ROWS_PER_STEP)),
+        n_partitions=n_partitions,
     )
     return trainer.fit(train, split.validation)
 
 
+def average_states(states: DataFrame, n_partitions: int) -> DataFrame:
+    """Average each ``piece`` of the partitions' ``state``, weighted by their ``n_rows``."""
+    mean = vector_to_array(Summarizer.mean(array_to_vector("state"), F.col("n_rows")), "float32")
+    merges = [mean.alias("state"), F.sum("n_rows").alias("n_rows")]
+    return merge_in_levels(states, ["piece"], merges, n_partitions)
+
+
 @dataclass(frozen=True)
 class _Trainer:
     sizes: Sequence[int]
     settings: NetworkSettings
     positive_weight: float
     rows_per_step: int
+    n_partitions: int
 
     def fit(self, train: DataFrame, validation: DataFrame) -> Network:
         best = Network.untrained(self.sizes, self.settings.seed)
@@ -157,8 +173,8 @@ class _Trainer:
 
         def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, n_rows = state.copy(), 0
-            seeds = [self.settings.seed, epoch, TaskContext.get().partitionId()]
-            random = np.random.default_rng(seeds)
+            partition = TaskContext.get().partitionId()
+            random = np.random.default_rng([self.settings.seed, epoch, partition])
             for batch in batches:
                 inputs, labels = to_matrix(batch[FEATURES]), batch[LABEL].to_numpy()
                 n_steps = math.ceil(len(labels) / self.rows_per_step)
@@ -166,14 +182,12 @@ class _Trainer:
                     self._step(own, inputs[chosen], labels[chosen], random)
                 n_rows += len(labels)
             if n_rows:
-                pieces = np.array_split(own, N_PIECES)
-                yield pa.record_batch(
-                    {"piece": range(N_PIECES), "n_rows": [n_rows] * N_PIECES, "state": pieces}
-                )
-
-        states = rows.mapInArrow(train_partition, "piece bigint, n_rows bigint, state array<float>")
-        mean = Summarizer.mean(array_to_vector("state"), F.expr("CAST(n_rows AS double)"))
-        pieces = states.groupBy("piece").agg(vector_to_array(mean, "float32").alias("state"))
+                pieces = {"piece": range(N_PIECES), "state": np.array_split(own, N_PIECES)}
+                origin = {"n_rows": [float(n_rows)] * N_PIECES, SOURCE: [partition] * N_PIECES}
+                yield pa.record_batch(pieces | origin)
+
+        schema = f"piece bigint, state array<float>, n_rows double, {SOURCE} bigint"
+        pieces = average_states(rows.mapInArrow(train_partition, schema), self.n_partitions)
         return np.concatenate(pieces.toArrow().sort_by("piece")["state"].to_numpy())
 
     def _step(

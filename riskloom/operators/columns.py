@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, S
 
 from riskloom.functions.names import quote, safe_names
 from riskloom.functions.scalars import text_array
-from riskloom.session import shuffle_partitions
+from riskloom.operators import merging
 
 ColumnPicker = Callable[[DataFrame], Sequence[str]]
 
@@ -64,31 +64,34 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def aggregate_columns(
-    tables: Mapping[str, DataFrame], pick: ColumnPicker, **templates: str
+def sketch_columns(
+    tables: Mapping[str, DataFrame], pick: ColumnPicker, sketch: str, merge: str
 ) -> DataFrame:
-    """Aggregate each picked column on its own, in one scan of each table.
+    """Each picked column's ``n_values`` and ``sketch``, by ``table_name`` and ``column_name``.
 
-    Gives ``table_name``, ``column_name`` and a column for each SQL template, in which ``{0}``
-    stands for the aggregated column. The columns of an empty table get their rows too.
+    ``sketch`` and ``merge`` are SQL aggregates, in which ``{0}`` stands for a column and for
+    sketches. Each table is scanned once by all its tasks, whose sketches are merged by column and
+    in levels.
     """
 
-    def figures(column: str) -> str:
-        fields = (f"{sql.format(quote(column))} AS {name}" for name, sql in templates.items())
-        return f"struct({', '.join(fields)})"
-
-    def aggregate(name: str, table: DataFrame) -> DataFrame:
-        columns = pick(table)
-        # One task merges a sketch from every scanning task, so their number is kept down.
-        scan = table.coalesce(shuffle_partitions(table))
-        totals = scan.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures")
-        return totals.select(F.posexplode("figures").alias("position", "figures")).select(
-            F.lit(name).alias("table_name"),
-            F.get(text_array(columns), "position").alias("column_name"),
-            "figures.*",
+    def of_table(name: str, table: DataFrame) -> DataFrame:
+        columns, n_tasks = pick(table), table.rdd.getNumPartitions() + 1
+        figures = ", ".join(
+            f"struct(count({column}) AS n_values, {sketch.format(column)} AS sketch)"
+            for column in map(quote, columns)
         )
-
-    return union_all(aggregate(name, table) for name, table in tables.items() if pick(table))
+        # A row of nulls counts for nothing, but gives the columns of an empty table their rows too.
+        padded = union_all([table, table.sparkSession.range(1, numPartitions=1).select()])
+        source = F.expr(f"spark_partition_id() DIV {merging.FAN_IN}")
+        groups = padded.withColumn(merging.SOURCE, source).groupBy(merging.SOURCE)
+        sketches = groups.agg(F.expr(f"array({figures}) AS figures"))
+        each = sketches.select(merging.SOURCE, F.posexplode("figures")).select("*", "col.*")
+        merges = [F.sum("n_values").alias("n_values"), F.expr(f"{merge.format('sketch')} sketch")]
+        merged = merging.merge_in_levels(each, ["pos"], merges, merging.level_sizes(n_tasks)[0])
+        column_name = F.get(text_array(columns), "pos").alias("column_name")
+        return merged.select(F.lit(name).alias("table_name"), column_name, "n_values", "sketch")
+
+    return union_all(of_table(name, table) for name, table in tables.items() if pick(table))
 
 
 class ColumnStack:

@@ -8,6 +8,7 @@ MLlib's ``IsotonicRegression`` fits a single group and fetches the pools of all
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ def _pool_violators(pools: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbours until the rates rise. Rates are compared exactly, as integer products."""
     pools = pools.sort_values("score")
     stack: list[tuple[int, int, int]] = []
-    counts = zip(pools["positives"].tolist(), pools["negatives"].tolist())
-    for start, (positives, negatives) in enumerate(counts):
+    runs = _falling_runs(pools[["positives", "negatives"]].to_numpy())
+    for start, (positives, negatives) in runs:
         while stack and stack[-1][1] * negatives >= positives * stack[-1][2]:
             start, earlier_positives, earlier_negatives = stack.pop()
             positives += earlier_positives
@@ -76,3 +77,14 @@ def _pool_violators(pools: pd.DataFrame) -> pd.DataFrame:
     return pools.iloc[starts].assign(
         positives=positives, negatives=negatives, last_bucket=pools["last_bucket"].to_numpy()[ends]
     )
+
+
+def _falling_runs(counts: np.ndarray) -> zip:
+    """Pool at once all runs whose rates clearly do not rise, while that shrinks the work much."""
+    starts, n_before = np.arange(len(counts)), np.inf
+    while len(starts) < 0.9 * n_before:
+        n_before, rates = len(starts), counts[:, 0] / counts.sum(axis=1)
+        is_pooled = (rates[1:] < rates[:-1]) | (counts[1:, 0] == 0) | (counts[:-1, 1] == 0)
+        firsts = np.flatnonzero(np.append(True, ~is_pooled))
+        starts, counts = starts[firsts], np.add.reduceat(counts, firsts)
+    return zip(starts.tolist(), counts.tolist())

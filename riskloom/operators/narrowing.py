@@ -19,7 +19,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from riskloom.operators.columns import ColumnStack
+from riskloom.functions.names import quote
+from riskloom.operators.columns import union_all, without_nan
 
 BYTES_PER_VALUE = {
     ByteType(): 1,
@@ -61,20 +62,37 @@ def narrowest_type(data_type: DataType, minimum: float | None, maximum: float |
 
 def fit_narrowing(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, Narrowing]]:
     """Choose the type of every numeric column, by table and column, in one job."""
-    stack = ColumnStack(tables, _narrowable_columns, "double")
-    value = F.expr("nanvl(value, NULL)")
-    ranges = stack.rows().groupBy("column_id").agg(F.min(value), F.max(value), F.count("*"))
-    found = {column_id: extent for column_id, *extent in ranges.collect()}
+
+    def extremes(name: str, table: DataFrame) -> DataFrame:
+        columns = list(map(quote, _narrowable_columns(table)))
+        ends = (", ".join(f"double({end}({c}))" for c in columns) for end in ("min", "max"))
+        arrays = [F.expr(f"CAST(array({values}) AS array<double>)") for values in ends]
+        found = without_nan(table).select(F.lit(name), F.count("*"), *arrays)
+        return found.toDF("name", "n_rows", "minima", "maxima")
 
     chosen: dict[str, dict[str, Narrowing]] = {name: {} for name in tables}
-    for column_id, (table, column) in enumerate(stack.columns):
-        minimum, maximum, n_rows = found.get(column_id, (None, None, 0))
-        old_type = tables[table].schema[column].dataType
-        new_type = narrowest_type(old_type, minimum, maximum)
-        chosen[table][column] = Narrowing(old_type, new_type, minimum, maximum, n_rows)
+    for name, n_rows, *ends in union_all(map(extremes, tables, tables.values())).collect():
+        for column, minimum, maximum in zip(_narrowable_columns(tables[name]), *ends):
+            old_type = tables[name].schema[column].dataType
+            new_type = narrowest_type(old_type, minimum, maximum)
+            chosen[name][column] = Narrowing(old_type, new_type, minimum, maximum, n_rows)
     return chosen
 
 
+def widen_to_fit(schema: StructType, rows: DataFrame) -> StructType:
+    """The schema of a narrowed table, with just those types widened that new rows do not fit."""
+    needed = fit_narrowing({"rows": rows})["rows"]
+
+    def fitting(field: StructField) -> DataType:
+        if field.name not in needed or needed[field.name].minimum is None:
+            return field.dataType
+        types = field.dataType, needed[field.name].new_type
+        is_mixed = isinstance(types[0], IntegralType) != isinstance(types[1], IntegralType)
+        return DoubleType() if is_mixed else max(types, key=BYTES_PER_VALUE.get)
+
+    return StructType([StructField(f.name, fitting(f), metadata=f.metadata) for f in schema])
+
+
 def narrow(table: DataFrame, chosen: Mapping[str, Narrowing]) -> DataFrame:
     """Cast to the chosen types. A value that no longer fits is an error, so fit new data anew."""
     types = {column: narrowing.new_type for column, narrowing in chosen.items()}

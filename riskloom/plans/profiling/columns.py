@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import quote
-from riskloom.operators.columns import aggregate_columns, map_columns, numeric_columns, without_nan
+from riskloom.operators.columns import map_columns, numeric_columns, sketch_columns, without_nan
 from riskloom.operators.encoding import NULL_LEVEL, stack_text
 from riskloom.operators.packed import Packed, pack
 from riskloom.operators.quantiles import summarize
@@ -21,8 +21,8 @@ CATEGORICAL_BELOW = 50
 # Sketches of 2 ** 14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# The estimated median is off by at most one in this many ranks.
-MEDIAN_ACCURACY = 5000
+# Quantile sketches of this size have a standard error of about 0.01% in rank, in any row order.
+QUANTILE_SKETCH_SIZE = 12_000
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,14 +50,16 @@ def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the median of every numeric source column in one pass, to 0.02% of its ranks."""
+    """Estimate the median of every numeric source column in one pass, well within 0.1% in rank."""
     sources = read_tables(spark, folder)
-    return aggregate_columns(
+    sketches = sketch_columns(
         {name: _without_markers(without_nan(table)) for name, table in sources.items()},
         _measures,
-        n_values="count({0})",
-        median=f"percentile_approx(CAST({{0}} AS double), 0.5, {MEDIAN_ACCURACY})",
+        f"kll_sketch_agg_double(CAST({{0}} AS double), {QUANTILE_SKETCH_SIZE})",
+        f"kll_merge_agg_double({{0}}, {QUANTILE_SKETCH_SIZE})",
     )
+    median = "if(n_values > 0, kll_sketch_get_quantile_double(sketch, 0.5D), NULL)"
+    return sketches.withColumn("median", F.expr(median)).drop("sketch")
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,12 +67,9 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     sources = {name: without_nan(table) for name, table in read_tables(spark, folder).items()}
     # The sketch takes neither doubles nor the empty text, so it is given hashes.
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_BITS})"
-    return aggregate_columns(
-        sources,
-        lambda table: table.columns,
-        n_values="count({0})",
-        n_distinct=f"least(hll_sketch_estimate({sketch}), count({{0}}))",
-    )
+    sketches = sketch_columns(sources, lambda table: table.columns, sketch, "hll_union_agg({0})")
+    n_distinct = F.least(F.hll_sketch_estimate("sketch"), "n_values")
+    return sketches.withColumn("n_distinct", n_distinct).drop("sketch")
 
 
 def categorical_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """The shapes of the plans that decide how the jobs scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from riskloom.learners.network import average_states
+from riskloom.operators.narrowing import fit_narrowing
 from riskloom.plans.evaluation import calibration, ranking_quality, significance
 from riskloom.plans.features import history_jobs, payments
 from riskloom.plans.features.wide_tables import plan_features
 from riskloom.plans.modelling import application_only
-from riskloom.plans.profiling import keys, populations
+from riskloom.plans.profiling import columns, keys, populations
+from riskloom.sources.tables import read_tables
 from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -50,3 +54,25 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample):
     assert "GreaterThanOrEqual(days_instalment,-1095.0)" in re.search("PushedFilters.*", plan)[0]
     assert "num_instalment" not in re.search("ReadSchema.*", plan)[0]
     assert count_nodes(plan, "Exchange") == 1
+
+
+def test_ranges_are_found_without_making_a_row_of_each_value(spark, sample):
+    tables = read_tables(spark, sample)
+    with patch.object(type(tables["bureau"]), "collect", autospec=True) as collect:
+        fit_narrowing(tables)
+    plan = physical_plan(*collect.call_args.args)
+    assert count_nodes(plan, "Scan parquet") == 8 and count_nodes(plan, "Generate") == 0
+
+
+@pytest.mark.parametrize("job", [columns.approx_medians, columns.approx_distinct_counts])
+def test_sketches_are_made_by_all_tasks_and_merged_by_column(spark, sample, job):
+    assert not re.search("Coalesce|SinglePartition", physical_plan(job(spark, sample)))
+
+
+def test_the_states_of_many_partitions_are_averaged_in_levels(spark):
+    states = spark.range(5000).selectExpr(
+        "0 AS piece", "array(float(id % 2)) AS state", "1D + id % 2 * 2 AS n_rows", "id AS _source"
+    )
+    averaged = average_states(states, 5000)
+    assert count_nodes(physical_plan(averaged), "Exchange") == 3
+    assert averaged.collect() == [(0, [0.75], 10_000)]

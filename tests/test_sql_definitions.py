@@ -112,6 +112,7 @@ def test_feature_catalog_keeps_colliding_names_apart(spark, awkward):
     ("job", "n_rows"),
     [
         (columns.numeric_profile, 79),
+        (columns.approx_medians, 79),
         (columns.categorical_profile, 18),
         (keys.source_key_audit, 9),
         (populations.train_test_drift, 22),
