@@ -22,14 +22,14 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     number that would take the name of another column.
     """
     taken = {name.lower() for name in names}
-    seen = set()
+    numbers = {}
     result = []
     for name in names:
-        if name.lower() in seen:
-            numbered = (f"{name}_{number}" for number in count(2))
+        if name.lower() in numbers:
+            numbered = (f"{name}_{number}" for number in numbers[name.lower()])
             name = next(option for option in numbered if option.lower() not in taken)
             taken.add(name.lower())
-        seen.add(name.lower())
+        numbers[name.lower()] = count(2)
         result.append(name)
     return result
 

@@ -1,24 +1,22 @@
 """Text columns as numbers: fit the levels once, then encode any table with them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import distinct_names, quote
 from riskloom.functions.scalars import text_array
 from riskloom.operators.columns import ColumnStack, text_columns
+from riskloom.operators.joins import join_lookup
 from riskloom.operators.running_totals import row_numbers
 from riskloom.sources.tables import table_path, write_table
-from riskloom.sources.workspace import small_frame
+from riskloom.sources.workspace import materialize, small_frame
 
 # The level that stands for null. The text "nan" falls into it too.
 NULL_LEVEL = "nan"
 
-# Every level becomes a column, and Spark cannot plan tables much wider than this.
-MAX_LEVELS = 20_000
-
 VOCABULARY_TABLE = "vocabulary"
 _STORED_SCHEMA = (
     "table_name string, column_name string, column_order int, level string, ordinal int"
@@ -41,13 +39,17 @@ class Vocabulary:
         return [f"{column}_{level}" for column, levels in self.levels.items() for level in levels]
 
     def encode(self, table: DataFrame) -> DataFrame:
-        """Replace each text by the number of its level, from 1; 0 or null if it has none."""
+        """Replace each text by its code."""
+        return table.withColumns(self.codes())
+
+    def codes(self) -> dict[str, Column]:
+        """By column, the number of a text's level from 1; 0 if unknown, null if a gap has none."""
         codes = {}
         for column, levels in self.levels.items():
             text = F.col(quote(column)).cast("string")
             level = level_of(text) if self.null_level else text
             codes[column] = F.array_position(text_array(levels), level)
-        return table.withColumns(codes)
+        return codes
 
     def conditions(self) -> list[str]:
         """For every indicator, the SQL condition on an encoded table under which it is 1."""
@@ -69,16 +71,17 @@ def stack_text(tables: Mapping[str, DataFrame]) -> ColumnStack:
 
 
 def fit_vocabularies(
-    tables: Mapping[str, DataFrame], null_level: bool = True, max_levels: int = MAX_LEVELS
+    tables: Mapping[str, DataFrame], null_level: bool = True
 ) -> dict[str, Vocabulary]:
     """Find the levels of all the tables' text columns in one job, in code point order.
 
-    No level is ever dropped: more than ``max_levels`` in all is an error.
+    Every level is to become a column, so all are collected. ``count_levels`` keeps them
+    distributed.
     """
     stack = stack_text(tables)
     found: list[set[str]] = [set() for _ in stack.columns]
     if stack.columns:
-        for column_id, level in _fetch_levels(stack.rows().dropna().distinct(), max_levels):
+        for column_id, level in stack.rows().dropna().distinct().collect():
             found[column_id].add(level)
 
     vocabularies = {name: Vocabulary({}, null_level) for name in tables}
@@ -104,21 +107,43 @@ def one_hot(table: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.toDF(*distinct_names(others + vocabulary.indicators))
 
 
-def count_levels(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_levels(tables: Mapping[str, DataFrame], null_level: bool = True) -> DataFrame:
     """The vocabularies as a table, with each level's ``n_rows``, however many levels there are.
 
     The levels stay distributed. Once stored, the table can be read by ``load_vocabularies``.
     """
     stack = stack_text(tables)
-    levels = stack.value_counts().groupBy("column_id", level_of("value").alias("level"))
+    level = level_of("value") if null_level else F.col("value")
+    levels = stack.value_counts().groupBy("column_id", level.alias("level"))
     counts = levels.agg(F.sum("n_rows").alias("n_rows"))
-    null_last = [F.col("level") == NULL_LEVEL, "level"]
+    null_last = [F.col("level").eqNullSafe(NULL_LEVEL if null_level else None), "level"]
     numbered = row_numbers(counts, ["column_id"], null_last, "ordinal").withColumns(
         {"column_order": F.col("column_id"), "ordinal": F.col("ordinal").cast("int")}
     )
     return stack.named(numbered)
 
 
+def active_indicators(table: DataFrame, levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per row and text column, the ``indicator`` that is 1 and its ``ordinal`` among all of them.
+
+    ``levels`` is one table's stored ``count_levels``; it is joined, so it may be of any size. Both
+    columns are null if the text has no level, and ``unseen`` tells whether it was a text all the
+    same.
+    """
+    columns = levels.groupBy("column_name").agg(F.every(F.isnotnull("level"))).collect()
+    order = ["column_order", "ordinal"]
+    numbered = row_numbers(levels.where("level IS NOT NULL"), ["table_name"], order, "number")
+    indicators = numbered.selectExpr(
+        "column_name", "level", "column_name || '_' || level AS indicator", "int(number) AS ordinal"
+    )
+    stack = ColumnStack({"table": table}, lambda _: [name for name, _ in columns], "string")
+    level = level_of("value") if all(has_null for _, has_null in columns) else F.col("value")
+    cells = stack.named(stack.rows(keys)).select(*keys, "column_name", level.alias("level"))
+    found = join_lookup(cells, materialize(indicators), ["column_name", "level"], "left")
+    unseen = F.expr("level IS NOT NULL AND ordinal IS NULL AS unseen")
+    return found.select(*keys, "column_name", "indicator", "ordinal", unseen)
+
+
 def save_vocabularies(
     spark: SparkSession, vocabularies: Mapping[str, Vocabulary], folder: str
 ) -> None:
@@ -135,7 +160,7 @@ def save_vocabularies(
 def load_vocabularies(spark: SparkSession, folder: str) -> dict[str, Vocabulary]:
     """Read stored vocabularies by table. A table without text columns has none."""
     stored = spark.read.schema(_STORED_SCHEMA).parquet(table_path(folder, VOCABULARY_TABLE))
-    rows = _fetch_levels(stored, MAX_LEVELS)
+    rows = stored.collect()
     without_null = {row.table_name for row in rows if row.level is None}
     tables = {row.table_name for row in rows}
     vocabularies = {table: Vocabulary({}, table not in without_null) for table in tables}
@@ -144,13 +169,3 @@ def load_vocabularies(spark: SparkSession, folder: str) -> dict[str, Vocabulary]
         if row.level is not None:
             levels.append(row.level)
     return vocabularies
-
-
-def _fetch_levels(levels: DataFrame, max_levels: int) -> list[Row]:
-    rows = levels.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(
-            f"The text columns have more than {max_levels} levels, too many for a column each. "
-            "Drop free-text columns first; categorical_profile shows which they are."
-        )
-    return rows

@@ -62,12 +62,15 @@ def application_block(applications: DataFrame, vocabulary: Vocabulary) -> Block:
     return Block(sanitize_names(one_hot(ordered, vocabulary)), numbers, vocabulary.indicators)
 
 
-def application_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def application_features(
+    spark: SparkSession, folder: str, output: str | None = None, null_level: bool = True
+) -> DataFrame:
     """Stack all applications, clear the no-date marker and add four affordability ratios.
 
-    Stores the block with its indicators, and returns it without them.
+    Stores the block with its indicators, and returns it without them. Without ``null_level``, null
+    has no indicator.
     """
     applications = read_applications(spark, folder)
-    block = application_block(applications, fit_vocabulary(applications))
+    block = application_block(applications, fit_vocabulary(applications, null_level))
     stored = block.store(output_folder(spark, output, "blocks"), APPLICATION)
     return stored.rows.selectExpr(IS_TRAIN, APPLICANT, *map(quote, block.fixed), TARGET)

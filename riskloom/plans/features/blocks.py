@@ -31,6 +31,11 @@ class Block:
     def keys(self) -> list[str]:
         return self.rows.columns[: len(self.rows.columns) - len(self.features)]
 
+    @property
+    def quoted_features(self) -> list[str]:
+        """The columns of the features, as SQL."""
+        return list(map(quote, self.rows.columns[len(self.keys) :]))
+
     @property
     def level_columns(self) -> dict[str, str]:
         """The column of each ``by_level`` feature."""
@@ -58,7 +63,7 @@ class Block:
 
     def as_struct(self, name: str) -> DataFrame:
         """The keys, and all features in one struct column."""
-        features = ", ".join(map(quote, self.rows.columns[len(self.keys) :]))
+        features = ", ".join(self.quoted_features)
         return self.rows.selectExpr(*self.keys, f"struct({features}) AS {name}")
 
     def store(self, folder: str, name: str) -> "Block":

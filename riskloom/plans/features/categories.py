@@ -1,20 +1,14 @@
 """Fit, store and apply the vocabularies of the text columns."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.functions.names import quote
-from riskloom.functions.scalars import text_array
 from riskloom.operators.encoding import (
     VOCABULARY_TABLE,
     Vocabulary,
+    active_indicators,
     count_levels,
-    fit_vocabulary,
     load_vocabularies,
     one_hot,
-    save_vocabularies,
 )
 from riskloom.plans.features.applications import APPLICATION, read_applications, stack_applications
 from riskloom.sources.schemas import APPLICANT, APPLICATION_SOURCES, IS_TRAIN, TEXT_SOURCES
@@ -30,16 +24,20 @@ def category_vocabulary(spark: SparkSession, folder: str, output: str | None = N
     return stored.selectExpr("table_name", "column_name", "level", "ordinal", indicator, "n_rows")
 
 
-def one_hot_applications(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def one_hot_applications(
+    spark: SparkSession, folder: str, output: str | None = None, wide: bool = True
+) -> DataFrame:
     """Encode the applications' text columns as 0/1 indicators, with one vocabulary for both sets.
 
-    Stores the wide form as ``encoded_applications``, and returns the indicators that are 1.
+    Returns the indicators that are 1. Unless ``wide`` is off, it also stores a column for each as
+    ``encoded_applications``, which Spark is slow to plan beyond some thousands of levels.
     """
-    applications = read_applications(spark, folder)
-    vocabulary = fit_vocabulary(applications)
-    wide = one_hot(applications, vocabulary)
-    write_table(wide, output_folder(spark, output, "encoded"), "encoded_applications")
-    return active_indicators(applications, vocabulary, [IS_TRAIN, APPLICANT]).drop("unseen")
+    applications, output = read_applications(spark, folder), output_folder(spark, output, "encoded")
+    levels = write_table(count_levels({APPLICATION: applications}), output, VOCABULARY_TABLE)
+    if wide:
+        vocabulary = load_vocabularies(spark, output).get(APPLICATION, Vocabulary({}))
+        write_table(one_hot(applications, vocabulary), output, "encoded_applications")
+    return active_indicators(applications, levels, [IS_TRAIN, APPLICANT]).drop("unseen")
 
 
 def encode_with_saved_vocabulary(
@@ -51,23 +49,5 @@ def encode_with_saved_vocabulary(
     """
     train, test = read_tables(spark, folder, APPLICATION_SOURCES).values()
     output = output_folder(spark, output, "vocabulary")
-    save_vocabularies(spark, {APPLICATION: fit_vocabulary(train, null_level=False)}, output)
-    return active_indicators(test, load_vocabularies(spark, output)[APPLICATION], [APPLICANT])
-
-
-def active_indicators(table: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataFrame:
-    """Per row and text column, the ``indicator`` that is 1 and its ``ordinal`` among all of them.
-
-    Both are null if the text has no level; ``unseen`` tells whether it was a text all the same.
-    """
-    codes = f"posexplode(array({', '.join(map(quote, vocabulary.levels))})) AS (position, code)"
-    offsets = ", ".join(map(str, accumulate(map(len, vocabulary.levels.values()), initial=0)))
-    ordinal = f"CAST(array({offsets})[position] + nullif(code, 0) AS int) AS ordinal"
-    numbered = vocabulary.encode(table).selectExpr(*keys, codes).selectExpr("*", ordinal)
-    return numbered.select(
-        *keys,
-        F.get(text_array(list(vocabulary.levels)), "position").alias("column_name"),
-        F.try_element_at(text_array(vocabulary.indicators), "ordinal").alias("indicator"),
-        "ordinal",
-        F.expr("code <=> 0 AS unseen"),
-    )
+    levels = count_levels({APPLICATION: train}, null_level=False)
+    return active_indicators(test, write_table(levels, output, VOCABULARY_TABLE), [APPLICANT])

@@ -2,6 +2,7 @@
 
 A block job stores the whole block, with a share column for every level in the data, and returns
 the columns that do not depend on those levels. It returns None if a source was not delivered.
+Without ``null_level``, null has no share of its own, but its rows still count in the denominators.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,68 +10,68 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import quote
 from riskloom.functions.scalars import text_array
-from riskloom.operators.encoding import Vocabulary, fit_vocabulary, level_of, stack_text
+from riskloom.operators.encoding import NULL_LEVEL, fit_vocabulary, level_of, stack_text
+from riskloom.operators.joins import join_skewed
 from riskloom.plans.features.history import (
     HISTORY_KINDS,
     PREVIOUS_DATES,
     balance_block,
-    bureau_block,
     with_previous_measures,
 )
 from riskloom.sources.schemas import APPLICANT, CATEGORY_SOURCES, CREDIT, LOAN
 from riskloom.sources.tables import read_table, read_tables
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.workspace import materialize, output_folder
 
 # The documented monthly statuses: on time, 1 to 5 months behind, closed, unknown, not reported.
 KNOWN_STATUSES = ("0", "1", "2", "3", "4", "5", "C", "X", "nan")
 
 
 def bureau_balance_features(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, null_level: bool = True
 ) -> DataFrame:
     """Summarise each outside credit's monthly reports, with the shares of the known statuses."""
     balance = read_table(spark, folder, "bureau_balance")
-    block = balance_block(balance, fit_vocabulary(balance))
+    block = balance_block(balance, fit_vocabulary(balance, null_level))
     block = block.store(output_folder(spark, output, "blocks"), "bureau_balance")
     found = {name: quote(column) for name, column in block.level_columns.items()}
-    known = [f"status_{status}_mean" for status in KNOWN_STATUSES]
+    known = [f"status_{status}_mean" for status in KNOWN_STATUSES if null_level or status != "nan"]
     shares = [f"{found.get(name, '0D')} AS {name.lower()}" for name in known]
     return block.rows.selectExpr(CREDIT, *block.fixed, *shares)
 
 
 def bureau_features(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, null_level: bool = True
 ) -> DataFrame | None:
     """Summarise each applicant's credits at other lenders and their monthly reports."""
-    return _store_block(spark, folder, output, "bureau")
+    return _store_block(spark, folder, output, "bureau", null_level)
 
 
 def previous_application_features(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, null_level: bool = True
 ) -> DataFrame | None:
     """Summarise each applicant's earlier applications: amounts, terms and dates."""
-    return _store_block(spark, folder, output, "prev")
+    return _store_block(spark, folder, output, "prev", null_level)
 
 
 def pos_cash_features(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, null_level: bool = True
 ) -> DataFrame | None:
     """Summarise the monthly states of each applicant's shop and cash loans."""
-    return _store_block(spark, folder, output, "pos")
+    return _store_block(spark, folder, output, "pos", null_level)
 
 
 def installment_features(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, null_level: bool = True
 ) -> DataFrame | None:
     """Measure how late, how early and how short each applicant has paid instalments."""
-    return _store_block(spark, folder, output, "instal")
+    return _store_block(spark, folder, output, "instal", null_level)
 
 
 def credit_card_features(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, null_level: bool = True
 ) -> DataFrame | None:
     """Give five statistics per applicant of whichever numeric columns the card source has."""
-    return _store_block(spark, folder, output, "cc")
+    return _store_block(spark, folder, output, "cc", null_level)
 
 
 def clean_previous_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,13 +85,23 @@ def bureau_status_shares(spark: SparkSession, folder: str) -> DataFrame:
 
     The share is null for an applicant none of whose credits has reports.
     """
-    bureau = read_table(spark, folder, "bureau")
+    credits = read_table(spark, folder, "bureau").select(APPLICANT, CREDIT).dropna(subset=APPLICANT)
     balance = read_table(spark, folder, "bureau_balance")
-    statuses = fit_vocabulary(balance.select("status"))
-    block = bureau_block(bureau, balance, Vocabulary({}), statuses)
-    shares = F.posexplode(F.array(*block.level_columns.values())).alias("position", "share")
-    level = F.get(text_array(statuses.levels["status"]), "position")
-    return block.rows.select(APPLICANT, shares).select(APPLICANT, level.alias("level"), "share")
+    counts = materialize(balance.groupBy(CREDIT, level_of("status").alias("level")).count())
+    per_credit = counts.groupBy(CREDIT).agg(
+        F.expr("sum(count) AS n_reports"), F.expr("collect_list(struct(level, count)) AS counts")
+    )
+    shares = "transform(counts, c -> (c.level AS level, c.count / n_reports AS share)) AS shares"
+    owned = join_skewed(credits, per_credit.selectExpr(CREDIT, shares), [CREDIT], "left")
+    owned = materialize(owned.drop(CREDIT))
+    sums = owned.select(APPLICANT, F.inline("shares")).groupBy(APPLICANT, "level").sum("share")
+
+    levels = {NULL_LEVEL, *(level for (level,) in counts.select("level").distinct().collect())}
+    applicants = owned.groupBy(APPLICANT).agg(F.count("shares").alias("n_reported"))
+    every_level = applicants.withColumn("level", F.explode(text_array(sorted(levels))))
+    share = "try_divide(coalesce(`sum(share)`, 0), n_reported) AS share"
+    filled = every_level.join(sums, [APPLICANT, "level"], "left")
+    return filled.selectExpr(APPLICANT, "level", share)
 
 
 def history_category_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,11 +120,11 @@ def history_category_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store_block(
-    spark: SparkSession, folder: str, output: str | None, name: str
+    spark: SparkSession, folder: str, output: str | None, name: str, null_level: bool
 ) -> DataFrame | None:
     kind = HISTORY_KINDS[name]
     tables = read_tables(spark, folder, kind.sources)
     if not kind.is_delivered(tables):
         return None
-    block = kind.build(tables, kind.fit(tables))
+    block = kind.build(tables, kind.fit(tables, null_level))
     return block.store(output_folder(spark, output, "blocks"), name).stable_columns()

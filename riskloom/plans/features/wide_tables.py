@@ -11,7 +11,12 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from riskloom.functions.names import clean_name, quote, safe_names
 from riskloom.operators.columns import sanitize_names
-from riskloom.operators.encoding import Vocabulary, fit_vocabulary, save_vocabularies
+from riskloom.operators.encoding import (
+    Vocabulary,
+    fit_vocabularies,
+    fit_vocabulary,
+    save_vocabularies,
+)
 from riskloom.operators.narrowing import fit_narrowing, narrow
 from riskloom.plans.features.applications import (
     APPLICATION,
@@ -22,10 +27,11 @@ from riskloom.plans.features.applications import (
 from riskloom.plans.features.blocks import Block
 from riskloom.plans.features.history import HISTORY_KINDS, JOINED
 from riskloom.session import run_concurrently
-from riskloom.sources.files import is_complete
-from riskloom.sources.schemas import APPLICANT, IS_TRAIN, TARGET
-from riskloom.sources.tables import read_tables, table_path, write_tables
-from riskloom.sources.workspace import materialize, output_folder, small_frame
+from riskloom.sources.files import is_complete, list_folder
+from riskloom.sources.schemas import APPLICANT, IS_TRAIN, SOURCES, TARGET
+from riskloom.sources.stamps import add_stamp, has_stamp, version_of
+from riskloom.sources.tables import find_tables, read_tables, table_path, write_tables
+from riskloom.sources.workspace import output_folder, small_frame, staged
 
 logger = logging.getLogger(__name__)
 
@@ -58,6 +64,11 @@ class FeatureTables:
         paths = (table_path(folder, name) for name in (TRAIN_FEATURES, TEST_FEATURES))
         return all(is_complete(spark, path) for path in paths)
 
+    @staticmethod
+    def version(spark: SparkSession, folder: str) -> str:
+        """A name that changes whenever the labelled table is written anew."""
+        return version_of(spark, [table_path(folder, TRAIN_FEATURES)])
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureTables":
         """Read the tables, which another tool may have written, and log their shapes.
@@ -125,9 +136,7 @@ class FeaturePlan:
 
     @property
     def features(self) -> list[Feature]:
-        named = [(raw, name) for name, block in self.blocks.items() for raw in block.features]
-        columns = safe_names([*NON_FEATURES, *(raw for raw, _ in named)])[len(NON_FEATURES) :]
-        return [Feature(raw, block, column) for (raw, block), column in zip(named, columns)]
+        return name_features({name: block.features for name, block in self.blocks.items()})
 
     def wide_table(self) -> DataFrame:
         """Every application with every feature. Without history, its features are null."""
@@ -138,7 +147,7 @@ class FeaturePlan:
 
         The tables share the smallest types that hold both; ``target`` comes last in train.
         """
-        wide = materialize(self.wide_table())
+        wide = staged(self.wide_table(), "wide", partition_by=[IS_TRAIN])
         narrowed = narrow(self._annotate(wide), fit_narrowing({"wide": wide})["wide"])
         features = f"* EXCEPT ({IS_TRAIN}, {TARGET})"
         sets = {
@@ -157,6 +166,13 @@ class FeaturePlan:
         return wide.to(StructType(fields))
 
 
+def name_features(raw_names: Mapping[str, list[str]]) -> list[Feature]:
+    """Give the features of each block, in order, safe and distinct column names."""
+    named = [(raw, block) for block, of_block in raw_names.items() for raw in of_block]
+    columns = safe_names([*NON_FEATURES, *(raw for raw, _ in named)])[len(NON_FEATURES) :]
+    return [Feature(raw, block, column) for (raw, block), column in zip(named, columns)]
+
+
 def join_blocks(blocks: Mapping[str, Block], features: list[Feature]) -> DataFrame:
     """Left-join history blocks onto the application block; ``n_blocks`` counts those that match.
 
@@ -179,15 +195,43 @@ def plan_features(spark: SparkSession, folder: str, null_level: bool = True) ->
     return FeaturePlan.fit(read_tables(spark, folder), null_level)
 
 
+def version_of_sources(spark: SparkSession, folder: str) -> str:
+    """A name that changes whenever a file of the sources in a folder does."""
+    return version_of(spark, find_tables(spark, folder, SOURCES).values())
+
+
+def stored_features(spark: SparkSession, folder: str, output: str) -> str:
+    """The folder itself if it has the feature tables; else ``output``, with those of its sources.
+
+    They are built unless ``output`` has them from the same files, or the sources are gone.
+    """
+    if FeatureTables.are_stored(spark, folder):
+        return folder
+    if FeatureTables.are_stored(spark, output) and not list_folder(spark, folder):
+        logger.warning("%s is empty, so the features in %s are taken as they are", folder, output)
+        return output
+    version = version_of_sources(spark, folder)
+    train = table_path(output, TRAIN_FEATURES)
+    if not (FeatureTables.are_stored(spark, output) and has_stamp(spark, train, version)):
+        plan_features(spark, folder).store(output)
+        add_stamp(spark, train, version)
+    return output
+
+
 def build_feature_tables(
-    spark: SparkSession, folder: str, output: str | None = None, null_level: bool = True
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    null_level: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Build and store ``train_features`` and ``test_features`` from whichever history exists.
 
-    Returns both stored tables stacked, without the indicators and shares and widened to bigint
-    and double, so that the schema does not depend on the values.
+    Returns both stored tables stacked, without the indicators and shares and widened to bigint and
+    double, so that the schema does not depend on the values. Set ``multiline`` for sources in CSV
+    whose fields hold line breaks.
     """
-    plan = plan_features(spark, folder, null_level)
+    plan = FeaturePlan.fit(read_tables(spark, folder, multiline=multiline), null_level)
     stored = plan.store(output_folder(spark, output, "features")).stacked()
     fixed = [column for raw, block, column in plan.features if raw in plan.blocks[block].fixed]
     widened = [_widened(stored.schema[column]) for column in (APPLICANT, *fixed)]
@@ -227,8 +271,22 @@ def build_and_report_blocks(
 
 
 def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """List every feature of the wide tables in order, with its block and its safe names."""
-    features = plan_features(spark, folder).features
+    """List every feature of the wide tables in order, with its block and its safe names.
+
+    No column is planned for a level, so there may be more levels than a wide table could bear.
+    """
+    tables = stack_applications(read_tables(spark, folder))
+    indicators = {name: found.indicators for name, found in fit_vocabularies(tables).items()}
+    own = application_block(tables[APPLICATION], Vocabulary({}))
+    raw_names = {APPLICATION: own.fixed + indicators[APPLICATION]}
+    for name, kind in HISTORY_KINDS.items():
+        if kind.state(tables) == JOINED:
+            raw_names[name] = kind.build(tables, {}).fixed
+            # The shares of a second source come first, and are averaged twice.
+            for n_means, source in reversed(list(enumerate(kind.sources, 1))):
+                suffix = "_mean" * n_means
+                raw_names[name] += [f"{name}_{level}{suffix}" for level in indicators[source]]
+    features = name_features(raw_names)
     lines = [
         (raw_name, ordinal, block, clean_name(raw_name), column)
         for ordinal, (raw_name, block, column) in enumerate(features, 1)

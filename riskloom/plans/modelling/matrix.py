@@ -12,7 +12,13 @@ from riskloom.learners.training_set import FEATURES, LABEL, TrainingSet, trainin
 from riskloom.operators.columns import single_precision
 from riskloom.operators.packed import VALUES, Packed, pack
 from riskloom.operators.scaling import SCALING_SCHEMA, Scaling, fit_scaling, standardized
-from riskloom.plans.features.wide_tables import Feature, FeatureTables, plan_features
+from riskloom.plans.features.wide_tables import (
+    Feature,
+    FeatureTables,
+    plan_features,
+    stored_features,
+    version_of_sources,
+)
 from riskloom.sources.schemas import APPLICANT, IS_TRAIN, TARGET
 from riskloom.sources.tables import table_path, write_table
 from riskloom.sources.workspace import materialize, output_folder, small_frame
@@ -111,13 +117,11 @@ def model_matrix(spark: SparkSession, folder: str) -> ModelMatrix:
     return ModelMatrix.fit(*wide_features(spark, folder))
 
 
-def stored_features(spark: SparkSession, folder: str, output: str) -> str:
-    """The folder that has the feature tables. If neither has, they are built into ``output``."""
-    for candidate in (folder, output):
-        if FeatureTables.are_stored(spark, candidate):
-            return candidate
-    plan_features(spark, folder).store(output)
-    return output
+def version_of_features(spark: SparkSession, folder: str) -> str:
+    """A name that changes whenever the labelled rows of a folder's ``wide_features`` may have."""
+    if FeatureTables.are_stored(spark, folder):
+        return FeatureTables.version(spark, folder)
+    return version_of_sources(spark, folder)
 
 
 def prepare_model_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

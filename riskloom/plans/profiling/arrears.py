@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.scalars import text_array
-from riskloom.operators.encoding import NULL_LEVEL, Vocabulary, fit_vocabulary
+from riskloom.operators.encoding import level_of
+from riskloom.operators.joins import join_lookup
+from riskloom.operators.running_totals import range_buckets
 from riskloom.sources.schemas import ARREARS_STATUSES, CREDIT
 from riskloom.sources.tables import read_table
+from riskloom.sources.workspace import materialize
 
 _ENDS = ("from_status", "to_status")
 
@@ -20,17 +22,27 @@ def status_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     """
     reports = read_table(spark, folder, "bureau_balance").dropna(subset=[CREDIT, "months_balance"])
     reports = reports.withColumn("months_balance", F.col("months_balance").cast("bigint"))
-    found = fit_vocabulary(reports.select("status"), null_level=False).levels["status"]
-    mildest_first = sorted(found, key=lambda status: status in ARREARS_STATUSES)
-    numbered = Vocabulary({"status": mildest_first}, null_level=False).encode(reports).fillna(0)
-    both_ends = "stack(2, months_balance + 1, status, NULL, months_balance, NULL, status)"
+    codes = _mildest_first(reports)
+    numbered = join_lookup(reports, codes, ["status"], "left").fillna({"code": -1})
+    both_ends = "stack(2, months_balance + 1, code, NULL, months_balance, NULL, code)"
     moves = (
         numbered.selectExpr(CREDIT, f"{both_ends} AS (month, from_status, to_status)")
         .groupBy(CREDIT, "month")
         .agg(*[F.max(end).alias(end) for end in _ENDS])
         .dropna()
     )
-    names = text_array([NULL_LEVEL, *mildest_first])
-    counts = moves.groupBy(*[F.get(names, end).alias(end) for end in _ENDS]).count()
+    counts = materialize(moves.groupBy(*_ENDS).count())
+    for end in _ENDS:
+        named = join_lookup(counts.withColumnRenamed(end, "code"), codes, ["code"], "left")
+        counts = named.withColumn(end, level_of("status")).drop("code", "status")
+    counts = counts.groupBy(*_ENDS).agg(F.sum("count").alias("count"))
     rate = "count / sum(count) OVER (PARTITION BY from_status) AS roll_rate"
     return counts.selectExpr(*_ENDS, "count AS n_moves", rate)
+
+
+def _mildest_first(reports: DataFrame) -> DataFrame:
+    """Each ``status`` with a rising ``code``: Spark would sort to find the maximum of a text."""
+    order = [F.col("status").isin(*ARREARS_STATUSES), "status"]
+    statuses = range_buckets(reports.select("status").dropna().distinct(), order)
+    code = F.monotonically_increasing_id().alias("code")
+    return materialize(statuses.sortWithinPartitions(*order).select("status", code))

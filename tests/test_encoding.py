@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import count, repeat
+
 import pytest
 
 from riskloom.operators.encoding import (
@@ -9,11 +12,21 @@ from riskloom.operators.encoding import (
     save_vocabularies,
 )
 from riskloom.plans.features.applications import stack_applications
-from riskloom.plans.features.categories import category_vocabulary, one_hot_applications
+from riskloom.plans.features.categories import (
+    category_vocabulary,
+    encode_with_saved_vocabulary,
+    one_hot_applications,
+)
+from riskloom.plans.features.history_jobs import bureau_status_shares
+from riskloom.plans.features.wide_tables import feature_catalog
+from riskloom.plans.profiling.arrears import status_roll_rates
 from riskloom.sources.schemas import TEXT_SOURCES
 from riskloom.sources.tables import read_tables
+from tests.awkward_tables import rows_of, write
 from tests.support import by_key
 
+N_LEVELS = 25_000
+
 
 @pytest.fixture
 def letters(spark):
@@ -32,9 +45,40 @@ def test_without_a_null_level_gaps_and_unknown_texts_are_all_zeros(letters):
     assert sorted(encoded.collect()) == [(1, 0, 1), (2, 0, 0), (3, 1, 0), (4, 0, 0)]
 
 
-def test_too_many_levels_are_an_error_and_not_dropped(letters):
-    with pytest.raises(ValueError, match="more than 2 levels"):
-        fit_vocabularies({"letters": letters}, max_levels=2)
+@pytest.fixture(scope="module")
+def many_levels(tmp_path_factory):
+    """Made-up tables in which every labelled applicant and every report has a level of its own."""
+    levels = [f"L{number:05}" for number in range(N_LEVELS)]
+    tables = {
+        "application_train": ("sk_id_curr occupation_type", *enumerate(levels)),
+        "application_test": ("sk_id_curr occupation_type", (-1, levels[-1]), (-2, "new")),
+        "bureau": ("sk_id_curr sk_id_bureau", (1, 1)),
+        "bureau_balance": ("months_balance status sk_id_bureau", *zip(count(), levels, repeat(1))),
+    }
+    folder = tmp_path_factory.mktemp("many_levels")
+    return write(folder, {name: rows_of(name, *table) for name, table in tables.items()})
+
+
+def test_long_encodings_take_any_number_of_levels(spark, many_levels):
+    jobs = "column_name = 'occupation_type' AND sk_id_curr < 0"
+    saved = encode_with_saved_vocabulary(spark, many_levels).where(jobs).orderBy("sk_id_curr")
+    assert saved.select("ordinal", "unseen").collect() == [(None, True), (N_LEVELS, False)]
+    shared = one_hot_applications(spark, many_levels, wide=False).where(jobs).orderBy("sk_id_curr")
+    assert [row.ordinal for row in shared.collect()] == [N_LEVELS + 6, N_LEVELS + 5]
+
+
+def test_long_reports_take_any_number_of_levels(spark, many_levels):
+    shares = Counter(row.share for row in bureau_status_shares(spark, many_levels).collect())
+    assert shares == {1 / N_LEVELS: N_LEVELS, 0: 1}
+    assert status_roll_rates(spark, many_levels).where("roll_rate = 1").count() == N_LEVELS - 1
+    assert feature_catalog(spark, many_levels).where("raw_name LIKE '%L%'").count() == 2 * N_LEVELS
+
+
+def test_a_vocabulary_of_any_size_saves_and_loads(spark, many_levels, tmp_path):
+    fitted = fit_vocabularies(read_tables(spark, many_levels))
+    save_vocabularies(spark, fitted, str(tmp_path))
+    assert load_vocabularies(spark, str(tmp_path)) == fitted
+    assert len(fitted["bureau_balance"].conditions()) == N_LEVELS + 1
 
 
 def test_vocabularies_survive_saving(spark, tmp_path):

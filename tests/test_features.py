@@ -139,6 +139,12 @@ def test_a_stored_block_has_a_share_for_every_level(spark, hand_made, tmp_path):
     assert stored.columns == returned.columns + statuses + texts
 
 
+def test_a_single_block_can_leave_the_null_level_out(spark, hand_made, tmp_path):
+    returned = bureau_features(spark, hand_made, str(tmp_path), null_level=False)
+    stored = spark.read.parquet(str(tmp_path / "bureau_block.parquet")).where("sk_id_curr = 1")
+    assert stored.drop(*returned.columns).collect() == [(0.625, 0.25, 0)]
+
+
 def test_a_new_numeric_card_column_adds_five_statistics(spark, sample):
     cards = read_table(spark, sample, "credit_card_balance")
     vocabulary = fit_vocabulary(cards)
