@@ -9,16 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.learners.classifiers import (
-    Classifier,
-    MllibClassifier,
-    fit_boosted_trees,
-    fit_forest,
-    fit_leaf_limited_boosting,
-    fit_logistic,
-)
+from riskloom.learners.boosting import BoostedTrees, Boosting, fit_bins, fit_boosting
+from riskloom.learners.classifiers import Classifier, MllibClassifier, fit_forest, fit_logistic
 from riskloom.learners.network import Network, NetworkSettings, fit_network
-from riskloom.learners.training_set import Split
+from riskloom.learners.training_set import Split, TrainingSet
 from riskloom.sources.workspace import small_frame
 
 Settings = Mapping[str, Any]
@@ -44,7 +38,10 @@ class ConstantClassifier:
 
 
 # How to load a saved classifier, by the name of its class.
-LOADERS = {kind.__name__: kind.load for kind in (MllibClassifier, Network, ConstantClassifier)}
+LOADERS = {
+    kind.__name__: kind.load
+    for kind in (MllibClassifier, BoostedTrees, Network, ConstantClassifier)
+}
 
 
 @dataclass(frozen=True)
@@ -52,7 +49,7 @@ class Learner:
     """A kind of model.
 
     ``in_trials`` holds settings that make the fits of a search cheaper. A learner that
-    ``stops_early`` needs held-out rows even for a final fit.
+    ``stops_early`` finds its number of epochs on held-out rows.
     """
 
     name: str
@@ -69,6 +66,12 @@ class Learner:
             return ConstantClassifier(float(split.counts.positives > 0))
         return self.fit_with(split, **{**self.defaults, **(settings or {})})
 
+    def fit_final(self, data: TrainingSet, settings: Settings | None = None) -> Classifier:
+        """Fit on all rows. Any number of epochs is the best with the first fold held out."""
+        if self.stops_early and (split := data.holding_out(0)).counts.has_both:
+            settings = {**(settings or {}), "max_epochs": self.fit(split, settings).best_epoch}
+        return self.fit(data.whole(), settings)
+
     def draw_trials(self, seed: int) -> list[Settings]:
         """Independent draws from the space (Bergstra and Bengio, JMLR 2012)."""
         generator = random.Random(seed)
@@ -78,6 +81,25 @@ class Learner:
         ]
 
 
+@dataclass(frozen=True)
+class Booster:
+    """Fits boosted trees: one model when called, or many in the same passes ``together``."""
+
+    class_weights: Callable[[Split], tuple[float, float]]
+
+    def __call__(self, split: Split, **settings: Any) -> BoostedTrees:
+        model = Boosting(self.class_weights(split), **settings)
+        return fit_boosting(split.train, fit_bins(split.train, split.n_features), [model])[0]
+
+    def together(self, data: TrainingSet, fits: list[tuple[int, Settings]]) -> list[BoostedTrees]:
+        """A model for each fold to hold out and its settings. The bins are those of all folds."""
+        models = [
+            Boosting(self.class_weights(data.holding_out(fold)), held_out=fold, **settings)
+            for fold, settings in fits
+        ]
+        return fit_boosting(data.rows, fit_bins(data.rows, data.n_features), models)
+
+
 def integers(low: int, high: int) -> Distribution:
     """Whole numbers, both bounds included."""
     return lambda generator: generator.randint(low, high)
@@ -120,7 +142,7 @@ RANDOM_FOREST = Learner(
 
 BOOSTED_TREES = Learner(
     "boosted_trees",
-    fit_boosted_trees,
+    Booster(lambda split: split.overall.raised_positives),
     defaults={
         "n_trees": 50,
         "max_depth": 3,
@@ -140,7 +162,7 @@ BOOSTED_TREES = Learner(
 
 LEAF_LIMITED_BOOSTING = Learner(
     "leaf_limited_boosting",
-    fit_leaf_limited_boosting,
+    Booster(lambda split: split.counts.balanced),
     defaults={
         "n_trees": 50,
         "max_depth": 3,

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.learners.training_set import FEATURES, LABEL, Split
@@ -14,6 +14,7 @@ from riskloom.operators.folds import SEED
 
 WEIGHT = "weight"
 MAX_ITERATIONS = 1000
+TOLERANCE = 1e-8
 
 
 class Classifier(Protocol):
@@ -44,7 +45,7 @@ class MllibClassifier:
         PipelineModel([self.model]).write().session(spark).overwrite().save(path)
 
 
-def fit_logistic(split: Split, c: float, tolerance: float = 1e-4) -> MllibClassifier:
+def fit_logistic(split: Split, c: float, tolerance: float = TOLERANCE) -> MllibClassifier:
     """Minimise ``c`` times the class-balanced log loss plus half the squared coefficients.
 
     MLlib averages the loss over the total weight, which balanced weights make the row count.
@@ -67,50 +68,6 @@ def fit_forest(split: Split, n_trees: int, max_depth: int) -> MllibClassifier:
     return _fit(estimator, _balanced(split))
 
 
-def fit_boosted_trees(
-    split: Split,
-    n_trees: int,
-    max_depth: int,
-    learning_rate: float,
-    row_share: float,
-    column_share: float,
-) -> MllibClassifier:
-    """Depth-limited boosting. Positives are weighted by the class ratio of all labelled rows."""
-    estimator = _booster(n_trees, max_depth, learning_rate, row_share, column_share)
-    return _fit(estimator, _weighted(split, split.overall.positive_weight(LABEL)))
-
-
-def fit_leaf_limited_boosting(
-    split: Split,
-    n_trees: int,
-    max_depth: int,
-    max_leaves: int,
-    learning_rate: float,
-    column_share: float,
-) -> MllibClassifier:
-    """Class-balanced boosting on all rows, with at most ``max_leaves`` leaves per tree.
-
-    MLlib grows trees level by level, so the budget becomes the deepest level that stays in it.
-    """
-    depth = min(max_depth, max_leaves.bit_length() - 1)
-    estimator = _booster(n_trees, depth, learning_rate, 1.0, column_share)
-    return _fit(estimator, _balanced(split))
-
-
-def _booster(
-    n_trees: int, max_depth: int, learning_rate: float, row_share: float, column_share: float
-) -> GBTClassifier:
-    return GBTClassifier(
-        maxIter=n_trees,
-        maxDepth=max_depth,
-        stepSize=learning_rate,
-        subsamplingRate=row_share,
-        # With a decimal point this is a share; "1" would mean a single feature.
-        featureSubsetStrategy=repr(float(column_share)),
-        seed=SEED,
-    )
-
-
 def _ballast(split: Split) -> DataFrame:
     """Two rows that add 1 to the variance of every feature, and nothing measurable to the loss.
 
@@ -127,11 +84,7 @@ def _ballast(split: Split) -> DataFrame:
 
 
 def _balanced(split: Split) -> DataFrame:
-    return _weighted(split, split.counts.balanced_weight(LABEL))
-
-
-def _weighted(split: Split, weight: Column) -> DataFrame:
-    return split.train.select(FEATURES, LABEL, weight.alias(WEIGHT))
+    return split.train.select(FEATURES, LABEL, split.counts.balanced_weight(LABEL).alias(WEIGHT))
 
 
 def _fit(estimator: Estimator, weighted: DataFrame) -> MllibClassifier:

@@ -1,25 +1,26 @@
 """Tune a model's settings, and score every row out of fold.
 
 MLlib's ``CrossValidator`` averages metrics over folds and returns no scores, and its
-``TrainValidationSplit`` cannot be pinned to a fold. Here every fit is a distributed job of its
-own, and the fits of one search or one cross-validation run side by side.
+``TrainValidationSplit`` cannot be pinned to a fold. Here every fit is distributed, and the fits
+of one search or one cross-validation run side by side or, for boosting, share their passes.
 """
 
 import logging
+import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskloom.learners.catalog import Learner, Settings
+from riskloom.learners.catalog import Booster, Learner, Settings
 from riskloom.learners.classifiers import Classifier
 from riskloom.learners.training_set import FEATURES, Split, TrainingSet
 from riskloom.operators.columns import union_all
 from riskloom.operators.folds import SEED
 from riskloom.operators.ranking import evaluate
-from riskloom.session import run_concurrently
+from riskloom.session import MAX_CONCURRENT_JOBS, run_concurrently
 from riskloom.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,9 @@ logger = logging.getLogger(__name__)
 # Every trial of a search is judged on this fold alone.
 TUNING_FOLD = 0
 
+# Bounds the fits under way, however many searches and validations run at once.
+_FITTING = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
+
 
 class Timing(NamedTuple):
     """Seconds that a model spent on training and on scoring."""
@@ -59,23 +63,31 @@ class Search:
         return self.trials[self.best_trial]
 
 
-def fit_and_score(split: Split, fit: Callable[[Split], Classifier]) -> tuple[Classifier, HeldOut]:
-    """Fit a model and score the validation rows. The scores are computed within their timing."""
+def fit_and_score(
+    splits: Sequence[Split], fit_all: Callable[[], list[Classifier]]
+) -> tuple[list[Classifier], list[DataFrame], Timing]:
+    """Fit a model for each split, then compute the scores of each split's validation rows.
+
+    One clock runs for all the fits and another for all the scoring. So the seconds cover every
+    split, and a second in which one fit waits for another is not counted twice.
+    """
+
+    def score(pair: tuple[Classifier, Split]) -> DataFrame:
+        return materialize(pair[0].score(pair[1].validation).drop(FEATURES))
+
     started = time.perf_counter()
-    classifier = fit(split)
+    classifiers = fit_all()
     fitted = time.perf_counter()
-    scores = materialize(classifier.score(split.validation).drop(FEATURES))
-    return classifier, HeldOut(scores, Timing(fitted - started, time.perf_counter() - fitted))
+    scores = run_concurrently(splits[0].train.sparkSession, score, zip(classifiers, splits))
+    return classifiers, scores, Timing(fitted - started, time.perf_counter() - fitted)
 
 
 def tune(data: TrainingSet, learner: Learner, seed: int = SEED) -> Search:
     """Search the learner's space at random, fitting each trial on all folds but one."""
     trials = learner.draw_trials(seed)
     fits = [(TUNING_FOLD, {**settings, **learner.in_trials}) for settings in trials]
-    scores = union_all(
-        result.scores.selectExpr("*", f"{trial} AS trial")
-        for trial, result in enumerate(_run_fits(data, learner, fits))
-    )
+    by_trial, _ = _run_fits(data, learner, fits)
+    scores = union_all(own.selectExpr("*", f"{k} AS trial") for k, own in enumerate(by_trial))
     aucs = dict(evaluate(scores, ["trial"], ["auc_roc"]).collect())
     search = Search(trials, [aucs.get(trial) for trial in range(len(trials))])
     best_auc = search.aucs[search.best_trial]
@@ -86,18 +98,26 @@ def tune(data: TrainingSet, learner: Learner, seed: int = SEED) -> Search:
 def cross_validate(
     data: TrainingSet, learner: Learner, settings: Settings | None = None
 ) -> HeldOut:
-    """Score each row once, by the model that held its fold out. Seconds are summed over folds."""
-    results = _run_fits(data, learner, [(k, settings) for k in range(len(data.fold_counts))])
-    timing = Timing(*map(sum, zip(*(result.timing for result in results))))
+    """Score each row once, by the model that held its fold out. The seconds cover all folds."""
+    fits = [(fold, settings or {}) for fold in range(len(data.fold_counts))]
+    by_fold, timing = _run_fits(data, learner, fits)
     logger.info("%s took %.1f s to train and %.1f s to score", learner.name, *timing)
-    return HeldOut(union_all(result.scores for result in results), timing)
+    return HeldOut(union_all(by_fold), timing)
 
 
 def _run_fits(
-    data: TrainingSet, learner: Learner, fits: list[tuple[int, Settings | None]]
-) -> list[HeldOut]:
-    def run(fit: tuple[int, Settings | None]) -> HeldOut:
-        fold, settings = fit
-        return fit_and_score(data.holding_out(fold), lambda split: learner.fit(split, settings))[1]
+    data: TrainingSet, learner: Learner, fits: list[tuple[int, Settings]]
+) -> tuple[list[DataFrame], Timing]:
+    splits = [data.holding_out(fold) for fold, _ in fits]
+
+    def fit_one(number: int) -> Classifier:
+        with _FITTING:
+            return learner.fit(splits[number], fits[number][1])
+
+    def fit_all() -> list[Classifier]:
+        if isinstance(learner.fit_with, Booster) and all(split.counts.has_both for split in splits):
+            whole = [(fold, {**learner.defaults, **settings}) for fold, settings in fits]
+            return learner.fit_with.together(data, whole)
+        return run_concurrently(data.rows.sparkSession, fit_one, range(len(fits)))
 
-    return run_concurrently(data.rows.sparkSession, run, fits)
+    return fit_and_score(splits, fit_all)[1:]

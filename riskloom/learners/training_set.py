@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskloom.operators.folds import FOLD, N_FOLDS, assign_folds
 from riskloom.operators.ranking import count_labels
@@ -17,9 +17,12 @@ LABEL = "label"
 
 # Training passes over its rows hundreds of times. Below the first size, starting a task costs
 # more than running it; above the second, a partition takes over 128 MB.
-MIN_VALUES_PER_TASK = 4_000_000
+MIN_VALUES_PER_TASK = 2_000_000
 MAX_VALUES_PER_TASK = 16_000_000
 
+# Partitions keep the smaller size until there are this many.
+MAX_SMALL_PARTITIONS = 64
+
 
 @dataclass(frozen=True)
 class Split:
@@ -68,10 +71,13 @@ class TrainingSet:
         return Split(self.rows, self.rows, self.n_features, self.counts, self.counts)
 
 
-def training_partitions(spark: SparkSession, n_values: int) -> int:
-    """How many partitions suit a matrix with this many values."""
-    useful = min(spark.sparkContext.defaultParallelism, math.ceil(n_values / MIN_VALUES_PER_TASK))
-    return max(2, useful, math.ceil(n_values / MAX_VALUES_PER_TASK))
+def training_partitions(n_values: int) -> int:
+    """How many partitions suit a matrix with this many values.
+
+    Samples are drawn and networks averaged by partition, so this must not depend on the cluster.
+    """
+    small = min(MAX_SMALL_PARTITIONS, math.ceil(n_values / MIN_VALUES_PER_TASK))
+    return max(2, small, math.ceil(n_values / MAX_VALUES_PER_TASK))
 
 
 @contextmanager
@@ -83,7 +89,7 @@ def training_set(
     Rows are placed and ordered by key, so seeded sampling draws the same rows in every run, and
     after an executor is lost.
     """
-    n_partitions = training_partitions(vectors.sparkSession, n_rows * n_features)
+    n_partitions = training_partitions(n_rows * n_features)
     folded = vectors.join(assign_folds(vectors, key, LABEL).drop(LABEL), key)
     with cached(folded.repartition(n_partitions, key).sortWithinPartitions(key)) as rows:
         found = {

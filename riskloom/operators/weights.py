@@ -35,14 +35,24 @@ class ClassCounts:
         """The weight of a positive row in the log loss; finite even without positives."""
         return self.negatives / (self.positives + EPSILON)
 
-    def balanced_weight(self, label: str) -> Column:
+    @property
+    def balanced(self) -> tuple[float, float]:
         """Each class gets half of a total weight that equals the number of rows."""
         half = self.n_rows / 2
-        return _by_class(label, half / max(self.negatives, 1), half / max(self.positives, 1))
+        return half / max(self.negatives, 1), half / max(self.positives, 1)
 
-    def positive_weight(self, label: str) -> Column:
+    @property
+    def raised_positives(self) -> tuple[float, float]:
         """Negatives weigh 1, and the positives together as much as the negatives."""
-        return _by_class(label, 1.0, self.negatives / max(self.positives, 1))
+        return 1.0, self.negatives / max(self.positives, 1)
+
+    def balanced_weight(self, label: str) -> Column:
+        """Each row's ``balanced`` weight."""
+        return _by_class(label, *self.balanced)
+
+    def positive_weight(self, label: str) -> Column:
+        """Each row's weight under ``raised_positives``."""
+        return _by_class(label, *self.raised_positives)
 
     def loss_weight(self, label: str) -> Column:
         """Negatives weigh 1, and positives ``loss_ratio``."""

@@ -1,11 +1,12 @@
 """The classifiers on a small made-up matrix with a planted signal."""
 
+import threading
+import time
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark.ml.functions import array_to_vector
 
 from riskloom.learners.catalog import (
     BASELINES,
@@ -23,7 +24,7 @@ from riskloom.learners.network import Network, NetworkSettings
 from riskloom.learners.selection import Search, cross_validate, tune
 from riskloom.learners.training_set import Split, training_set
 from riskloom.plans.modelling.neural import run_network
-from tests.support import logistic_optimum, pairwise_auc
+from tests.support import logistic_optimum, pairwise_auc, spark_settings, vectors
 
 N_ROWS, N_FEATURES = 1500, 6
 
@@ -38,11 +39,6 @@ def matrix():
     return inputs, (risk > 0).astype(np.int32)
 
 
-def vectors(spark, inputs: np.ndarray, labels: np.ndarray):
-    table = pa.table({"id": range(len(labels)), "label": labels, "features": list(inputs)})
-    return spark.createDataFrame(table).withColumn("features", array_to_vector("features"))
-
-
 @pytest.fixture(scope="module")
 def data(spark, matrix):
     with training_set(vectors(spark, *matrix), "id", N_ROWS, N_FEATURES) as prepared:
@@ -76,8 +72,44 @@ def test_logistic_regression_reaches_its_optimum_beside_nearly_constant_features
 
 def test_boosted_trees_stay_within_their_leaf_budget(data):
     settings = {"n_trees": 2, "max_depth": 8, "max_leaves": 31}
-    trees = LEAF_LIMITED_BOOSTING.fit(data.whole(), settings).model.trees
-    assert all(8 < (tree.numNodes + 1) // 2 <= 31 for tree in trees)
+    trees = LEAF_LIMITED_BOOSTING.fit(data.whole(), settings).trees
+    assert all(16 < (tree["gain"] > 0).sum() + 1 <= 31 for tree in trees)
+
+
+@pytest.mark.parametrize("learner", [RANDOM_FOREST, MLP], ids=lambda learner: learner.name)
+def test_scores_do_not_depend_on_the_number_of_cores(spark, matrix, learner):
+    def scores_with(n_cores: int) -> list:
+        cores = patch.object(type(spark.sparkContext), "defaultParallelism", n_cores)
+        small_tasks = patch("riskloom.learners.training_set.MIN_VALUES_PER_TASK", 2500)
+        with cores, small_tasks, spark_settings(spark, {"spark.sql.shuffle.partitions": n_cores}):
+            with training_set(vectors(spark, *matrix), "id", N_ROWS, N_FEATURES) as data:
+                assert data.rows.rdd.getNumPartitions() == 4
+                classifier = learner.fit(data.whole(), {"max_epochs": 2} if learner is MLP else {})
+                return sorted(classifier.score(data.rows).select("id", "score").collect())
+
+    np.testing.assert_allclose(scores_with(2), scores_with(16), atol=1e-6)
+
+
+def test_a_final_network_is_refitted_on_all_rows_for_its_best_number_of_epochs(data):
+    def note_fit(split: Split, max_epochs: int) -> Network:
+        fits.append((split.train.count(), max_epochs))
+        return Network([], np.empty(0), losses=[0.9, 0.8, 0.7, 0.7, 0.8])
+
+    fits = []
+    replace(MLP, fit_with=note_fit, defaults={"max_epochs": 30}).fit_final(data)
+    assert fits == [(N_ROWS * 4 // 5, 30), (N_ROWS, 3)]
+
+
+def test_training_seconds_cover_every_fold_but_no_waiting(data):
+    def take_a_turn(split: Split) -> ConstantClassifier:
+        with only_executor:
+            time.sleep(0.4)
+        return ConstantClassifier(0.5)
+
+    only_executor = threading.Lock()
+    timing = cross_validate(data, Learner("slow", take_a_turn, {}, {}, 0)).timing
+    # With the waiting, the five fits would come to 6 seconds.
+    assert 2 <= timing.train_time_sec < 4
 
 
 def test_rows_of_one_class_give_a_constant_score(data):
