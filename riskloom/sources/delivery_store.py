@@ -4,9 +4,10 @@ A delivery writes its rows to ``<table>/version=<n>`` and then leaves a marker i
 Readers follow the markers. So a delivery that stopped halfway stays invisible until its retry
 overwrites it, and one that is already marked is skipped. Only one job may write at a time.
 
-A table with keys is upserted: a delivery writes only the rows it changes, and a key's newest
-row counts. Every ``snapshot_every`` deliveries it writes the whole table, so that readers can
-ignore the versions before; nothing here deletes those. A table without keys is appended to.
+A table with keys is upserted: a delivery writes only the rows it changes, and a key's newest row
+counts. Every ``snapshot_every`` deliveries it writes the whole table, so that readers can ignore
+the versions before; nothing here deletes those. Each version is bucketed by the first key, so that
+a small delivery reads few files. A table without keys is appended to.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import run_concurrently
+from riskloom.sources.buckets import BUCKET, in_buckets_of, write_bucketed
 from riskloom.sources.files import create_marker, list_folder
 
 VERSION = "version"
@@ -58,17 +60,22 @@ class DeliveryStore:
         paths = [self._path(table, version) for version in range(first, n_applied)]
         rows = self.spark.read.option("basePath", f"{self.folder}/{table}").parquet(*paths)
         if matching is not None:
+            if keys and keys[0] in matching.columns:
+                rows = rows.where(in_buckets_of(matching, keys[0]))
             rows = _join_keys(rows, matching, "left_semi")
         if keys and len(paths) > 1:
             age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(VERSION)))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.drop(VERSION)
+        return rows.drop(VERSION, BUCKET)
 
     def _write(self, table: str, rows: DataFrame, version: int) -> None:
         keys = self.keys.get(table)
         if keys and version > 0 and version % self.snapshot_every == 0:
             rows = _join_keys(self.read(table), rows.select(*keys), "left_anti").unionByName(rows)
-        rows.write.parquet(self._path(table, version), mode="overwrite")
+        if keys:
+            write_bucketed(rows, self._path(table, version), keys[0])
+        else:
+            rows.write.parquet(self._path(table, version), mode="overwrite")
 
     def _path(self, table: str, version: int) -> str:
         return f"{self.folder}/{table}/{VERSION}={version}"

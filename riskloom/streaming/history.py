@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.aggregation import Measure, roll_up
 from riskloom.operators.joins import join_skewed
 from riskloom.plans.features.refresh import InstallmentStore
+from riskloom.sources.buckets import BUCKET, in_buckets_of, write_bucketed
 from riskloom.sources.delivery_store import DeliveryStore
+from riskloom.sources.files import is_complete
 from riskloom.sources.schemas import APPLICANT, ARREARS_STATUSES, CREDIT
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import materialize, output_folder
@@ -75,9 +77,19 @@ def _bureau_changes(
         earlier = store.read(CREDIT_TOTALS, reported)
         changed = materialize(roll_up(earlier.union(changed), CREDIT, _OF_TOTALS))
         # A summary also covers its applicant's other credits, which this batch left alone.
-        touched = join_skewed(owners, reported, [CREDIT]).select(APPLICANT).distinct()
-        owners = materialize(join_skewed(owners, touched, [APPLICANT]))
+        touched = _look_up(owners, reported, store).select(APPLICANT).distinct()
+        owners = _look_up(owners, touched, store)
         others = owners.select(CREDIT).distinct().join(reported, CREDIT, "left_anti")
         credits = store.read(CREDIT_TOTALS, others).union(changed)
     summaries = roll_up(join_skewed(owners, credits, [CREDIT]), APPLICANT, _OF_CREDITS)
     return {CREDIT_TOTALS: changed, BUREAU_SUMMARY: summaries}
+
+
+def _look_up(owners: DataFrame, keys: DataFrame, store: DeliveryStore) -> DataFrame:
+    """The owners' rows with these keys, from a copy bucketed by that key when first needed."""
+    (key,) = keys.columns
+    path = f"{store.folder}/owners_by_{key}"
+    if not is_complete(store.spark, path):
+        write_bucketed(owners, path, key)
+    near = store.spark.read.parquet(path).where(in_buckets_of(keys, key)).drop(BUCKET)
+    return materialize(join_skewed(near, keys, [key]))

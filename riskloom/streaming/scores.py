@@ -53,12 +53,11 @@ def stream_latest_scores(
     The latest call wins by its own time, not by its arrival, so a late one changes nothing.
     """
     folder_of_store = output_folder(spark, output, "predictions")
-    store = DeliveryStore(spark, folder_of_store, {PREDICTIONS: _PREDICTION_KEYS})
+    store = DeliveryStore(spark, folder_of_store, {PREDICTIONS: [APPLICANT, "model"]})
 
     def changes(calls: DataFrame, _: str) -> dict[str, DataFrame]:
-        latest = _latest(calls.where(HAS_SCORE))
+        latest = materialize(_latest(calls.where(HAS_SCORE)))
         if store.applied():
-            latest = materialize(latest)
             stored = store.read(PREDICTIONS, latest.select(*_PREDICTION_KEYS))
             latest = _latest(stored.union(latest))
         return {PREDICTIONS: latest, FAILED_CALLS: calls.where(f"({HAS_SCORE}) IS NOT TRUE")}

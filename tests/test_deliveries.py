@@ -1,10 +1,13 @@
 """Tables that are updated delivery by delivery."""
 
+from unittest.mock import patch
+
 import pytest
+from pyarrow import parquet
 
-from riskloom.plans.features.refresh import merge_payment_delivery
+from riskloom.plans.features.refresh import InstallmentStore, merge_payment_delivery
 from riskloom.sources.delivery_store import DeliveryStore
-from tests.awkward_tables import table_of, write
+from tests.awkward_tables import rows_of, table_of, write
 from tests.support import by_key
 
 
@@ -55,3 +58,25 @@ def test_a_payment_delivery_rewrites_only_its_applicants(spark, tmp_path):
     assert merge("february", *february) == expected
     written = spark.read.parquet(str(tmp_path / "store/installment_features/version=1"))
     assert by_key(written, "sk_id_curr").keys() == {2, 3}
+
+
+def test_a_delivery_for_one_applicant_reads_only_that_applicant_s_files(spark, tmp_path):
+    def payments(*applicants: int):
+        rows = [(applicant, 10.0) for applicant in applicants]
+        table = rows_of("installments_payments", "sk_id_curr amt_payment", *rows)
+        return spark.createDataFrame(table)
+
+    store = InstallmentStore(spark, str(tmp_path))
+    with patch("riskloom.sources.buckets.ROWS_PER_BUCKET", 20):
+        store.merge(payments(*range(300)), "all")
+    for table in ("installment_totals", "installment_features"):
+        # Corrupt the other files on purpose, but for the first, from which Spark takes the schema.
+        files = sorted(map(str, (tmp_path / table).rglob("*.parquet")))
+        others = [file for file in files[1:] if 7 not in parquet.read_table(file)[0].to_pylist()]
+        assert len(files) == 16 and len(others) >= 14
+        for file in others:
+            (tmp_path / file).write_bytes(b"unreadable")
+
+    store.merge(payments(7), "one")
+    (row,) = store.tables.read("installment_features", payments(7).select("sk_id_curr")).collect()
+    assert (row.change, row.instal_amt_payment_sum) == ("updated", 20)
