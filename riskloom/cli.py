@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from riskloom.plans.evaluation import calibration, ranking_quality, report, significance
 from riskloom.plans.features import (
     applications,
     categories,
+    delivered_blocks,
+    extract_merge,
     history_jobs,
     payments,
     refresh,
@@ -24,7 +26,7 @@ from riskloom.plans.modelling import (
     scoring,
     screening,
 )
-from riskloom.plans.profiling import arrears, columns, keys, populations, storage
+from riskloom.plans.profiling import arrears, changes, columns, keys, populations, storage
 from riskloom.session import start_session
 from riskloom.streaming import history, intake, scores
 
@@ -40,11 +42,15 @@ JOBS = (
     columns.approx_distinct_counts,
     populations.category_default_rates,
     populations.train_test_drift,
+    changes.extract_changes,
     arrears.status_roll_rates,
     storage.narrow_column_types,
     wide_tables.build_feature_tables,
     wide_tables.build_and_report_blocks,
     wide_tables.feature_catalog,
+    extract_merge.merge_extract,
+    extract_merge.refresh_feature_tables,
+    delivered_blocks.store_delivered_blocks,
     applications.application_features,
     categories.category_vocabulary,
     categories.one_hot_applications,
@@ -71,6 +77,7 @@ JOBS = (
     matrix.fit_preprocessing,
     matrix.prepare_model_matrix,
     baselines.compare_baseline_models,
+    baselines.tuned_oof_scores,
     baselines.tune_logistic_regression,
     baselines.tune_random_forest,
     baselines.tune_boosted_trees,
@@ -88,6 +95,7 @@ JOBS = (
     screening.feature_importance,
     screening.feature_block_ablation,
     scoring.score_test_applicants,
+    scoring.score_extract,
     scoring.score_with_saved_model,
     reasons.score_reasons,
     ranking_quality.evaluate_predictions,
@@ -112,9 +120,9 @@ JOBS = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job, then store its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
@@ -128,11 +136,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser whose commands and help texts come from the jobs themselves."""
     parser = argparse.ArgumentParser("riskloom", description="Loan-default analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,

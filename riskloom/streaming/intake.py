@@ -13,9 +13,11 @@ from riskloom.plans.ingestion.application_csv import (
     sort_out,
 )
 from riskloom.plans.modelling.scoring import SCORES, saved_or_new_model
+from riskloom.sources.buckets import in_buckets_of
 from riskloom.sources.delivery_store import DeliveryStore
 from riskloom.sources.schemas import APPLICANT
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.tables import read_table
+from riskloom.sources.workspace import materialize, output_folder
 from riskloom.streaming.runner import MAX_BYTES_PER_BATCH, read_stream, run_stream
 
 
@@ -25,13 +27,12 @@ def stream_application_csv(
     """Load CSV deliveries as they arrive, and tally the accepted and rejected lines per file.
 
     The folder holds a table of lines or the ``.csv`` files themselves. Each file must arrive
-    whole, since its header is looked up within the micro-batch.
+    whole, but the lines in a table may be worked off in several micro-batches.
     """
     store = DeliveryStore(spark, output_folder(spark, output, "deliveries"))
     if has_line_table(spark, folder):
-        # A limit on the size of a batch could part lines from their header.
-        lines = read_stream(spark, folder, LINES, max_bytes=None)
-        run_stream(lines, store, lambda batch, _: sort_out(batch), interval)
+        lines = read_stream(spark, folder, LINES)
+        run_stream(lines, store, lambda batch, _: sort_out(_with_headers(batch, folder)), interval)
     else:
         reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         text = locate_lines(reader.text(folder, pathGlobFilter="*.csv"))
@@ -55,13 +56,23 @@ def stream_application_scoring(
     """
     output = output_folder(spark, output, "scoring")
     model = saved_or_new_model(spark, folder, output)
-    history = model.stored_history(spark, output)
 
     def score(applications: DataFrame, _: str) -> dict[str, DataFrame]:
-        # A left join would shuffle the whole history for every batch, however small.
+        history = model.stored_history(spark, output, in_buckets_of(applications, APPLICANT))
+        # A left join would shuffle all the history of those buckets, however small the batch.
         own_history = {name: block.matching(applications) for name, block in history.items()}
         return {SCORES: model.score(applications, own_history)}
 
     store = DeliveryStore(spark, f"{output}/stream")
     run_stream(read_stream(spark, folder, "application_test"), store, score, interval)
     return store.read(SCORES)
+
+
+def _with_headers(lines: DataFrame, folder: str) -> DataFrame:
+    """A micro-batch, and from the whole table the headers of the files that lack theirs in it."""
+    files = lines.groupBy("file_name").agg(F.expr("bool_or(line_no = 1) AS has_header"))
+    headless = materialize(files.where("NOT has_header"))
+    if headless.isEmpty():
+        return lines
+    headers = read_table(lines.sparkSession, folder, LINES).where("line_no = 1")
+    return lines.unionByName(headers.join(headless, "file_name", "left_semi"))

@@ -19,14 +19,11 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 BatchChanges = Callable[[DataFrame, str], Mapping[str, DataFrame]]
 
 
-def read_stream(
-    spark: SparkSession, folder: str, name: str, max_bytes: int | None = MAX_BYTES_PER_BATCH
-) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The files of a Parquet table, as they arrive, under the schema of those already there."""
     path = table_path(folder, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A stream takes a folder or a pattern, so a single file is named by a pattern.
     stream = reader.parquet(path if is_folder(spark, path) else f"{folder}/{{{name}}}.parquet")
     return stream.toDF(*(column.lower() for column in stream.columns))

@@ -1,24 +1,27 @@
 """The modelling jobs from end to end."""
 
 from dataclasses import replace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
 from pyarrow import compute, parquet
 
-from riskloom.plans.features.wide_tables import plan_features
+from riskloom.learners.classifiers import fit_logistic
+from riskloom.plans.features.extract_merge import refresh_feature_tables
+from riskloom.plans.features.wide_tables import FeatureTables, plan_features, stored_features
 from riskloom.plans.modelling import baselines, screening
 from riskloom.plans.modelling.application_only import (
     PENALTY_PATH,
     logistic_coefficients,
     stratified_folds,
 )
-from riskloom.plans.modelling.matrix import stored_features
+from riskloom.plans.modelling.matrix import model_matrix
 from riskloom.plans.modelling.neural import train_and_evaluate_mlp
 from riskloom.plans.modelling.reasons import score_reasons
 from riskloom.plans.modelling.scoring import (
     ScoringModel,
+    score_extract,
     score_test_applicants,
     score_with_saved_model,
 )
@@ -47,6 +50,30 @@ def test_a_restart_takes_the_stored_features(spark, features, tmp_path):
     assert stored_features(spark, str(tmp_path / "no sources here"), features) == features
 
 
+def test_stored_features_are_rebuilt_when_their_sources_change(spark, tmp_path):
+    def n_stored(n_delivered: int | None) -> int:
+        if n_delivered:
+            delivered = {name: tables[name][:n_delivered] for name in names}
+            awkward_tables.write(tmp_path / "in", delivered)
+        folder = stored_features(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return FeatureTables.load(spark, folder).train.count()
+
+    tables, names = awkward_tables.build(), ["application_train", "application_test"]
+    assert n_stored(9) == 9
+    with patch("riskloom.plans.features.wide_tables.plan_features", side_effect=AssertionError):
+        assert n_stored(None) == 9
+    assert n_stored(4) == 4
+
+
+def test_a_weakly_penalised_logistic_fit_reaches_its_optimum_by_default(spark, features):
+    with model_matrix(spark, features).training_set() as data:
+        scored = fit_logistic(data.whole(), c=1.0).score(data.rows).collect()
+    inputs, labels = np.array([row.features for row in scored]), np.array([r.label for r in scored])
+    *weights, intercept = logistic_optimum(inputs, labels, 1.0)
+    expected = 1 / (1 + np.exp(-(inputs @ weights + intercept)))
+    np.testing.assert_allclose([row.score for row in scored], expected, atol=1e-3)
+
+
 def test_out_of_fold_scores_rank_held_out_defaults(spark, features, outcomes):
     scores = baselines.logistic_regression_oof(spark, features).toPandas()
     assert len(scores) == len(outcomes)
@@ -69,6 +96,7 @@ def test_the_network_stores_a_score_per_validation_applicant(spark, features, ou
     assert scores.sk_id_curr.nunique() == len(scores) == len(outcomes) / 5
     assert best.auc_roc == pytest.approx(pairwise_auc(scores.label.values, scores.score.values))
     assert best.auc_roc > 0.7
+    assert min(read_table(spark, str(tmp_path), "seconds").first()) > 0
 
 
 def test_importances_are_shares_led_by_the_agency_ratings(spark, features):
@@ -172,7 +200,28 @@ def test_a_later_extract_is_scored_without_refitting(spark, saved, tmp_path):
     applications = awkward_tables.table_of("application_test", rows)
     tables["application_test"] = applications.select(applications.column_names[::-1])
     del tables["application_train"]
-    later = score_with_saved_model(spark, awkward_tables.write(tmp_path, tables), folder)
-    later = dict(later.drop("n_blocks").collect())
+    later = score_extract(spark, awkward_tables.write(tmp_path, tables), folder)
+    assert dict(later.where("n_unseen > 0").drop("n_blocks", "score").collect()) == {900: 1, 901: 1}
+    later = dict(later.select("sk_id_curr", "score").collect())
     assert 0 < later.pop(900) == later.pop(901) < 1
     assert later == pytest.approx(scores)
+
+    tables["credit_card_balance"] = tables["credit_card_balance"].drop_columns("amt_balance")
+    with pytest.raises(ValueError, match="cc_amt_balance_min"):
+        score_extract(spark, awkward_tables.write(tmp_path, tables), folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_later_scores_are_those_of_the_optimum_on_the_refreshed_features(spark, sample):
+    cells = run_sql(sql_definition("prepare_model_matrix"), sample).to_pandas()
+    inputs = cells[cells.is_train].pivot(index="sk_id_curr", columns="feature", values="value")
+    labels = run_sql("SELECT target FROM application_train ORDER BY sk_id_curr", sample)["target"]
+    *weights, intercept = logistic_optimum(inputs.to_numpy(), labels.to_numpy(), 0.01)
+
+    fitted = run_sql(sql_definition("fit_preprocessing"), sample).to_pandas().set_index("feature")
+    later = refresh_feature_tables(spark, sample).where("change <> 'kept'").toPandas()
+    later = later.pivot(index="sk_id_curr", columns="feature", values="value")
+    prepared = (later.fillna(fitted["median"]) - fitted["mean"]) / fitted["scale"]
+    expected = 1 / (1 + np.exp(-(prepared[inputs.columns] @ weights + intercept)))
+    scores = score_with_saved_model(spark, sample).select("sk_id_curr", "score").collect()
+    assert dict(scores) == pytest.approx(dict(expected), abs=1e-4)

@@ -92,3 +92,14 @@ def test_csv_files_are_taken_once_as_they_arrive(spark, tmp_path):
         "a.csv": (2, 0, 0, 1, 0, 1, 20.0),
         "b.csv": (1, 0, 0, 0, 1, 1, 5.0),
     }
+
+
+def test_a_bounded_batch_may_part_lines_from_their_header(spark, awkward, tmp_path):
+    lines = parquet.read_table(f"{awkward}/application_lines.parquet")
+    for is_header in (False, True):
+        part = lines.filter((compute.field("line_no") == 1) == is_header)
+        arrive(tmp_path / "in", "application_lines", part)
+    with patch("riskloom.streaming.runner.MAX_BYTES_PER_BATCH", 1):
+        tally = stream_application_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_table(tally, run_sql(sql_definition("stream_application_csv"), awkward))
+    assert len(list((tmp_path / "out" / "applications").glob("version=*"))) == 2
