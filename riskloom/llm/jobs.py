@@ -28,6 +28,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.5
 
 
+def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Format ``conversations``, in any known layout, as training texts with their loss spans."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
 def audit_chat_format(
     conversations: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:

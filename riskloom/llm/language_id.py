@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import map_texts, offsets_of, text_slices, to_structs, utf8_bytes
 from riskloom.llm.groups import column, unpack
-from riskloom.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -105,18 +104,16 @@ def fit_language_model(
     labelled = documents.select(
         column(documents, language_column).alias("language"),
         column(documents, text_column).alias("text"),
-    ).dropna()
-    partial = labelled.mapInArrow(
+    ).dropna(subset="language")
+    if labelled.select("language").distinct().count() * 2**ngrams.bits > MAX_MODEL_SIZE:
+        raise ValueError(f"So many languages need fewer than {ngrams.bits} bits per n-gram")
+    partial = labelled.dropna().mapInArrow(
         lambda batches: _count_ngrams(batches, ngrams), "language string, bucket int, count bigint"
     )
     totals = partial.groupBy("language", "bucket").agg(F.sum("count").alias("count"))
-    per_language = materialize(
-        totals.groupBy("language").agg(F.collect_list(F.struct("bucket", "count")).alias("counts"))
-    )
-    if per_language.count() * 2**ngrams.bits > MAX_MODEL_SIZE:
-        raise ValueError(f"So many languages need fewer than {ngrams.bits} bits per n-gram")
+    listed = F.collect_list(F.struct("bucket", "count")).alias("counts")
+    found = totals.groupBy("language").agg(listed).toArrow().sort_by("language")
 
-    found = per_language.toArrow().sort_by("language")
     # The last column first takes the documents, and then stands for n-grams that do not count.
     matrix = np.zeros((found.num_rows, 2**ngrams.bits + 1), np.float32)
     for row, counts in zip(matrix, found["counts"]):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from riskloom.llm.arrays import text_slices, to_lists
 from riskloom.llm.groups import salted, with_totals
 from riskloom.llm.words import Words, plain_words, split_at_blanks
-from tests.test_distribution import largest_share
+from tests.support import largest_share
 
 
 def spelled_out(words: Words) -> list[list[str]]:
