@@ -8,6 +8,7 @@ stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.cli import main
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.groups import unpack
 from riskloom.llm.jobs import TOXIC_FROM, learn_toxicity, tokenize
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output, name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
