@@ -40,7 +40,7 @@ def test_running_hashes_find_the_same_tiles_as_scanning(pattern, text, min_lengt
     assert greedy_tiles(pattern, text, min_length) == tiles_by_scanning(pattern, text, min_length)
 
 
-def test_the_join_loses_no_leak_although_all_items_share_a_prompt(spark, spread_out):
+def test_no_leak_is_lost_although_all_items_share_a_prompt(spark, too_large_to_broadcast):
     generator = random.Random(9)
     prompt = prose(generator, 9)
     items = [prompt + prose(generator, generator.randint(4, 25)) for _ in range(12)]
@@ -81,8 +81,8 @@ def test_odd_rows(spark):
     documents = documents_of(spark, rows, "item_id", "document", "row", "best")
     found = flag_contaminated(documents, benchmark_of(spark, items)).collect()
     assert {(row.document, row.row, row.best) for row in found} == {("document", "row", "best")}
-    verdicts = Counter((r.doc_id, r.contaminated, r.n_items, r.item_id, r.coverage) for r in found)
-    assert verdicts == Counter(
+    flags = Counter((r.doc_id, r.contaminated, r.n_items, r.item_id, r.coverage) for r in found)
+    assert flags == Counter(
         [(key, True, 2, 7, 1.0) for key in (1, 3, None, None)]
         + [(2, True, 2, 7, 12 / 18)]
         + [(key, False, 0, None, None) for key in (3, 4, 5, 6)]

@@ -18,7 +18,7 @@ def test_the_job_matches_its_definition(spark, sample):
     assert_same_table(find_exact_duplicates(spark, sample), expected)
 
 
-@pytest.mark.usefixtures("spread_out")
+@pytest.mark.usefixtures("too_large_to_broadcast")
 @pytest.mark.parametrize("digest", [sha256, F.length], ids=["sha256", "colliding"])
 def test_a_hot_text_is_combined_across_batches_and_salts_by_its_content(spark, digest):
     texts = {key: "hot" if key % 3 == 0 else f"{key % 700:03}" for key in range(3000)}

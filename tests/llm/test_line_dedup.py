@@ -71,7 +71,7 @@ def test_the_first_document_can_keep_a_template(spark):
     assert cleaned[1][1:] == ("Bo tells a story\n\nIt was a Bo-like Boish dayBo\n1 1.5", 2)
 
 
-def test_random_lines_match_brute_force_without_any_python_task(spark, spread_out):
+def test_random_lines_match_brute_force_without_any_python_task(spark, too_large_to_broadcast):
     generator = random.Random(3)
 
     def line() -> str:

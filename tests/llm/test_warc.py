@@ -73,7 +73,7 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
         assert revisit["WARC-Refers-To"] in responses and int(revisit["Content-Length"]) < 100
 
 
-def test_lookups_span_blocks_and_shards_and_read_no_others(spark, spread_out, tmp_path):
+def test_lookups_span_blocks_and_shards_and_read_no_others(spark, too_large_to_broadcast, tmp_path):
     urls = {key: f"http://s{key % 5}.example/{key}" for key in range(400)}
     urls |= dict.fromkeys(range(400, 700), "http://hot.example/")
     pages = small_frame(spark, [(key, url, "ab"[: key % 3]) for key, url in urls.items()], SCHEMA)
