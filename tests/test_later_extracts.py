@@ -9,6 +9,7 @@ from pyarrow import csv
 from riskloom.plans.features.delivered_blocks import store_delivered_blocks
 from riskloom.plans.features.extract_merge import merge_extract, refresh_feature_tables
 from riskloom.plans.features.wide_tables import FeatureTables
+from riskloom.plans.modelling.scoring import score_with_saved_model
 from riskloom.plans.profiling.changes import extract_changes
 from riskloom.sources.tables import read_table, write_table
 from tests.awkward_tables import rows_of, write
@@ -126,6 +127,13 @@ def test_merging_keeps_the_columns_and_survives_repeats_and_a_stop(spark, folder
     assert FeatureTables.version(spark, output) == version
 
 
+def test_a_model_of_one_outcome_gives_no_scores_but_counts_all_history(spark, tmp_path):
+    earlier = {name: EARLIER[name][:1] for name in ("application_train", "application_test")}
+    later = {f"later_{name}": table for name, table in LATER.items()}
+    scores = score_with_saved_model(spark, write(tmp_path, earlier | later))
+    assert sorted(scores.collect()) == [(4, 0, 0, None), (6, 1, 1, None), (70_000, 1, 1, None)]
+
+
 def test_further_delivered_columns_reach_the_blocks_without_null_levels(spark, tmp_path):
     cards = rows_of("credit_card_balance", "sk_id_curr", (6,), (6,), (None,))
     payments = rows_of("installments_payments", "sk_id_curr", (6,), (6,), (8,))
