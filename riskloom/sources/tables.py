@@ -19,11 +19,12 @@ def find_tables(
     folder: str,
     names: Iterable[str],
     formats: tuple[str, ...] = ("parquet", "csv"),
-    optional: Collection[str] = HISTORY_SOURCES,
+    optional: Collection[str] = (),
 ) -> dict[str, str]:
     """The path of each table, matching file names without regard to case.
 
-    An ``optional`` table that was not delivered is left out. Any other missing table is an error.
+    Missing history is left out with a warning, and an ``optional`` table without one. Any other
+    missing table is an error.
     """
     entries = {entry.lower(): entry for entry in list_folder(spark, folder)}
     paths = {}
@@ -31,9 +32,9 @@ def find_tables(
         found = [entries[file] for kind in formats if (file := f"{name}.{kind}") in entries]
         if found:
             paths[name] = f"{folder}/{found[0]}"
-        elif name in optional:
+        elif name in HISTORY_SOURCES:
             logger.warning("%s has no table %s", folder, name)
-        else:
+        elif name not in optional:
             raise FileNotFoundError(f"{folder} has no table {name}")
     return paths
 
