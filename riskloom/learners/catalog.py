@@ -9,10 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.learners.boosting import BoostedTrees, Boosting, fit_bins, fit_boosting
+from riskloom.learners.boosting import BoostedTrees, Boosting, fit_boosting
 from riskloom.learners.classifiers import Classifier, MllibClassifier, fit_forest, fit_logistic
 from riskloom.learners.network import Network, NetworkSettings, fit_network
-from riskloom.learners.training_set import Split, TrainingSet
+from riskloom.learners.training_set import Split, TrainingSet, fit_bins
 from riskloom.sources.workspace import small_frame
 
 Settings = Mapping[str, Any]
@@ -92,12 +92,12 @@ class Booster:
         return fit_boosting(split.train, fit_bins(split.train, split.n_features), [model])[0]
 
     def together(self, data: TrainingSet, fits: list[tuple[int, Settings]]) -> list[BoostedTrees]:
-        """A model for each fold to hold out and its settings. The bins are those of all folds."""
+        """A model for each fold to hold out and its settings."""
         models = [
             Boosting(self.class_weights(data.holding_out(fold)), held_out=fold, **settings)
             for fold, settings in fits
         ]
-        return fit_boosting(data.rows, fit_bins(data.rows, data.n_features), models)
+        return fit_boosting(data.rows, data.bins, models)
 
 
 def integers(low: int, high: int) -> Distribution:

@@ -4,10 +4,15 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from riskloom.learners.trees import Bins
 from riskloom.operators.folds import FOLD, N_FOLDS, assign_folds
+from riskloom.operators.packed import VALUES, Packed
+from riskloom.operators.quantiles import quantile_edges
 from riskloom.operators.ranking import count_labels
 from riskloom.operators.weights import ClassCounts
 from riskloom.sources.workspace import cached
@@ -15,6 +20,9 @@ from riskloom.sources.workspace import cached
 FEATURES = "features"
 LABEL = "label"
 
+# Boosted trees cut a feature only between this many equal parts of its values.
+N_QUANTILES = 32
+
 # Training passes over its rows hundreds of times. Below the first size, starting a task costs
 # more than running it; above the second, a partition takes over 128 MB.
 MIN_VALUES_PER_TASK = 2_000_000
@@ -60,6 +68,11 @@ class TrainingSet:
     def counts(self) -> ClassCounts:
         return sum(self.fold_counts, ClassCounts(0, 0))
 
+    @cached_property
+    def bins(self) -> Bins:
+        """Like the scaling, the bins are fitted once on all folds and shared by all models."""
+        return fit_bins(self.rows, self.n_features)
+
     def holding_out(self, fold: int) -> Split:
         """Fit on the other folds, and validate on this one."""
         others = sum(self.fold_counts[:fold] + self.fold_counts[fold + 1 :], ClassCounts(0, 0))
@@ -71,6 +84,12 @@ class TrainingSet:
         return Split(self.rows, self.rows, self.n_features, self.counts, self.counts)
 
 
+def fit_bins(rows: DataFrame, n_features: int) -> Bins:
+    """Bins at the exact quantiles of every feature."""
+    values = rows.select(vector_to_array(FEATURES, "float32").cast("array<double>").alias(VALUES))
+    return Bins.of(quantile_edges(Packed(values, [FEATURES] * n_features), N_QUANTILES))
+
+
 def training_partitions(n_values: int) -> int:
     """How many partitions suit a matrix with this many values.
 

@@ -5,8 +5,8 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from riskloom.learners.boosting import Boosting, fit_bins, fit_boosting
-from riskloom.learners.training_set import training_set
+from riskloom.learners.boosting import Boosting, fit_boosting
+from riskloom.learners.training_set import fit_bins, training_set
 from riskloom.learners.trees import Bins, route
 from tests.support import vectors
 
