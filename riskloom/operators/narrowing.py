@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from riskloom.functions.names import quote
-from riskloom.operators.columns import union_all, without_nan
+from riskloom.operators.columns import union_all
 
 BYTES_PER_VALUE = {
     ByteType(): 1,
@@ -32,6 +32,9 @@ BYTES_PER_VALUE = {
 }
 _LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
+# Spark compiles no stage of over 100 fields. Scans are pruned, so each column is still read once.
+_COLUMNS_PER_AGGREGATE = 48
+
 
 class Narrowing(NamedTuple):
     """The range of a numeric column, and the type chosen for it."""
@@ -62,17 +65,23 @@ def narrowest_type(data_type: DataType, minimum: float | None, maximum: float |
 
 def fit_narrowing(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, Narrowing]]:
     """Choose the type of every numeric column, by table and column, in one job."""
+    groups = [
+        (name, columns[first : first + _COLUMNS_PER_AGGREGATE])
+        for name, columns in zip(tables, map(_narrowable_columns, tables.values()))
+        for first in range(0, len(columns), _COLUMNS_PER_AGGREGATE)
+    ]
 
-    def extremes(name: str, table: DataFrame) -> DataFrame:
-        columns = list(map(quote, _narrowable_columns(table)))
-        ends = (", ".join(f"double({end}({c}))" for c in columns) for end in ("min", "max"))
-        arrays = [F.expr(f"CAST(array({values}) AS array<double>)") for values in ends]
-        found = without_nan(table).select(F.lit(name), F.count("*"), *arrays)
-        return found.toDF("name", "n_rows", "minima", "maxima")
+    def extremes(group: int) -> DataFrame:
+        name, columns = groups[group]
+        values = [f"nanvl(double({quote(column)}), NULL)" for column in columns]
+        ends = {end: ", ".join(f"{end}({value})" for value in values) for end in ("min", "max")}
+        arrays = (f"array({listed}) AS {end}" for end, listed in ends.items())
+        return tables[name].selectExpr(f"{group} AS number", "count(1) AS n_rows", *arrays)
 
     chosen: dict[str, dict[str, Narrowing]] = {name: {} for name in tables}
-    for name, n_rows, *ends in union_all(map(extremes, tables, tables.values())).collect():
-        for column, minimum, maximum in zip(_narrowable_columns(tables[name]), *ends):
+    found = union_all(map(extremes, range(len(groups)))).collect() if groups else []
+    for (name, columns), (_, n_rows, *ends) in zip(groups, sorted(found)):
+        for column, minimum, maximum in zip(columns, *ends):
             old_type = tables[name].schema[column].dataType
             new_type = narrowest_type(old_type, minimum, maximum)
             chosen[name][column] = Narrowing(old_type, new_type, minimum, maximum, n_rows)
