@@ -3,7 +3,7 @@
 A cluster of candidates that fits two blocks is compared in one go. In a larger one, each block
 first meets the next, which connects the bulk of a group of near copies at linear cost. Only the
 strays outside that bulk are then compared with everything, so no link that matters is left
-untested.
+untested. Where strays are many, ``link_bounds`` first rules out those that cannot have a link.
 """
 
 from fractions import Fraction
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import from_lists, owners_of
 from riskloom.llm.components import LINK_SCHEMA, connected_components, star_links
 from riskloom.llm.groups import salted, with_totals
+from riskloom.llm.link_bounds import possible_ends
 from riskloom.operators.joins import join_lookup
 from riskloom.sources.workspace import materialize, staged
 
@@ -23,6 +24,9 @@ from riskloom.sources.workspace import materialize, staged
 BLOCK_WEIGHT = 400_000
 SET_WEIGHT = 800
 
+# Up to this many blocks of strays, comparing them shuffles less than ruling them out would.
+FEW_STRAY_BLOCKS = 8
+
 _WEIGHT = f"(size(tokens) + {SET_WEIGHT})"
 _COLUMNS_AT_ONCE = 4096
 
@@ -52,21 +56,47 @@ def confirmed_links(
 
 
 def _link_strays(members: DataFrame, threshold: float, block_weight: int) -> DataFrame:
-    """Compare the sets outside each cluster's largest component with all of the cluster."""
-    sizes = members.groupBy("cluster", "root").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
-    layout = sizes.groupBy("cluster").agg(
-        F.expr("max(struct(weight, root)).root AS bulk"),
-        F.expr(f"ceil(max(weight) / {block_weight}) AS n_bulk"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {block_weight}) AS n_stray"),
-    )
-    members = join_lookup(members, materialize(layout.where("n_stray > 0")), ["cluster"])
+    """Compare the sets outside each cluster's bulk with all of the cluster."""
+    members = members.withColumn("is_anchor", F.lit(True))
+    layout = _layout(members, block_weight)
+    if layout.where(f"n_stray > {FEW_STRAY_BLOCKS}").count():
+        members = _narrowed(join_lookup(members, layout, ["cluster"]), threshold)
+        layout = _layout(members, block_weight)
+    members = join_lookup(members, layout, ["cluster"])
+    members = members.withColumn("in_bulk", F.expr("coalesce(root = bulk, NOT is_anchor)"))
     # The strays have the first blocks, and each of those meets all blocks after it.
-    block = "if(root = bulk, n_stray + pmod(xxhash64(id), n_bulk), pmod(xxhash64(id), n_stray))"
-    others = "array_remove(sequence(0L, n_stray + if(root = bulk, 0, n_bulk) - 1), block)"
+    block = "if(in_bulk, n_stray + pmod(xxhash64(id), n_bulk), pmod(xxhash64(id), n_stray))"
+    others = "array_remove(sequence(0L, n_stray + if(in_bulk, 0, n_bulk) - 1), block)"
     cells = f"transform({others}, other -> array(least(block, other), greatest(block, other)))"
     return _compare(members.withColumn("block", F.expr(block)), cells, threshold)
 
 
+def _layout(members: DataFrame, block_weight: int) -> DataFrame:
+    """For each cluster with strays, their number of blocks and that of its bulk.
+
+    The sets of a bulk need not meet one another. It is the largest component, whose root is
+    ``bulk``, or if they weigh more all sets that are not anchors; then ``bulk`` is null.
+    """
+    sizes = members.groupBy("cluster", "root").agg(
+        F.expr(f"sum({_WEIGHT}) AS weight"), F.expr(f"sum(if(is_anchor, 0, {_WEIGHT})) AS loose")
+    )
+    heaviest = "greatest(max(weight), sum(loose))"
+    layout = sizes.groupBy("cluster").agg(
+        F.expr("if(sum(loose) > max(weight), NULL, max(struct(weight, root)).root) AS bulk"),
+        F.expr(f"ceil({heaviest} / {block_weight}) AS n_bulk"),
+        F.expr(f"ceil((sum(weight) - {heaviest}) / {block_weight}) AS n_stray"),
+    )
+    return materialize(layout.where("n_stray > 0"))
+
+
+def _narrowed(members: DataFrame, threshold: float) -> DataFrame:
+    """Cut the clusters with many strays down to the sets that may still gain a link."""
+    has_many = members.n_stray > FEW_STRAY_BLOCKS
+    crowded = members.where(has_many)
+    left = crowded.select("id", "root", "tokens").join(possible_ends(crowded, threshold), "id")
+    return materialize(left.unionByName(members.where(~has_many).select(left.columns)))
+
+
 def _compare(members: DataFrame, cells: str, threshold: float) -> DataFrame:
     """Send each set to its ``cells``, and compare all sets of each cell."""
     share = Fraction(str(threshold))

@@ -1,4 +1,4 @@
-"""Made-up texts for the tests of the corpus operators."""
+"""Made-up texts and brute-force answers for the tests of the corpus operators."""
 
 import random
 
@@ -16,3 +16,12 @@ def documents_of(spark: SparkSession, rows: list[tuple], *clashing: str) -> Data
     """Rows of ``doc_id`` and ``text``, with further columns that each hold their own name."""
     table = small_frame(spark, rows, "doc_id bigint, text string")
     return table.selectExpr("*", *(f"'{name}' AS `{name}`" for name in clashing))
+
+
+def smallest_reachable(ids, links) -> dict[int, int]:
+    """Each id with the smallest id of its connected component."""
+    groups = {key: {key} for key in ids}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
+    return {key: min(group) for key, group in groups.items()}

@@ -12,18 +12,10 @@ from riskloom.llm.jobs import find_near_duplicates
 from riskloom.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from riskloom.sources.workspace import small_frame
 from riskloom.sql import sql_definition
-from tests.llm.support import documents_of, prose
+from tests.llm.support import documents_of, prose, smallest_reachable
 from tests.support import assert_same_table, run_sql, sample_folder
 
 
-def smallest_reachable(ids, links) -> dict[int, int]:
-    groups = {key: {key} for key in ids}
-    for a, b in links:
-        if groups[a] is not groups[b]:
-            groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
-    return {key: min(group) for key, group in groups.items()}
-
-
 def test_the_job_matches_its_definition(spark):
     folder = sample_folder("sf0.01")
     expected = run_sql(sql_definition("word_pair_components"), folder)
