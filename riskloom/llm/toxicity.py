@@ -25,8 +25,8 @@ from riskloom.llm.arrays import (
     to_lists,
     to_structs,
 )
-from riskloom.llm.groups import column
 from riskloom.llm.pu_learning import SparseRows, fit_positive_unlabelled, sigmoid
+from riskloom.llm.training_sample import draw_sample
 from riskloom.llm.words import Words, hash_strings, plain_words
 
 N_BUCKETS = 2**22
@@ -78,17 +78,21 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from confirmed ``toxic`` rows and ``unlabelled`` ones, of which ``prior`` are toxic.
 
-    The two may overlap. Null texts count as empty, and repeated rows all count. If either kind has
-    no rows, or the prior is 0 or 1, there is nothing to tell apart and every score is 0.
+    The two may overlap. Null texts count as empty. A family of near copies counts with fewer ids
+    than a cue needs, though repeated rows of one id all count. If either kind has no rows, or the
+    prior is 0 or 1, there is nothing to tell apart and every score is 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be a share, not {prior}")
-    positives, n_toxic = _sample(toxic, bounds.toxic, id_column, text_column)
-    others, n_others = _sample(unlabelled, bounds.unlabelled, id_column, text_column)
-    if not (n_toxic and n_others and 0 < prior < 1):
+    positives = draw_sample(toxic, bounds.toxic, MIN_EXAMPLES - 1, id_column, text_column)
+    others = draw_sample(unlabelled, bounds.unlabelled, MIN_EXAMPLES - 1, id_column, text_column)
+    if not (positives.n_rows and others.n_rows and 0 < prior < 1):
         return ToxicityModel(np.empty(0, np.int64), np.array([-math.inf]))
-    sample = positives.selectExpr("*", "true AS toxic").union(others.selectExpr("*", "false"))
-    cues = _find_cues(sample, n_toxic, n_others, bounds.cues)
+    # The toxic texts among the unlabelled have lost their copies as the confirmed ones have.
+    prior = min(prior * positives.kept_share / others.kept_share, (1 + prior) / 2)
+    sample = positives.rows.selectExpr("*", "true AS toxic")
+    sample = sample.union(others.rows.selectExpr("*", "false"))
+    cues = _find_cues(sample, positives.n_rows, others.n_rows, bounds.cues)
 
     def featurize(texts: pa.Array) -> pa.Array:
         n_rows, rows, columns, values = _cue_rows(texts, cues)
@@ -104,20 +108,11 @@ def fit_toxicity(
     )
     rows = SparseRows(drawn.num_rows, owners_of(offsets), columns, values)
     # A unit of weight must pay for itself with this part of one toxic example's loss.
-    penalty = 0.05 * prior / n_toxic
+    penalty = 0.05 * prior / positives.n_rows
     parameters = fit_positive_unlabelled(rows, drawn["toxic"].to_numpy(), len(cues), prior, penalty)
     return ToxicityModel(cues, parameters)
 
 
-def _sample(rows: DataFrame, bound: int, id_column: str, text_column: str) -> tuple[DataFrame, int]:
-    """About ``bound`` of the rows, or all, each with a ``draw`` from 0 to 1; and their number."""
-    share = min(1.0, bound / max(rows.count(), 1))
-    draw = F.pmod(F.xxhash64(column(rows, id_column)), F.lit(2**53)) / (share * 2**53)
-    drawn = rows.select(draw.alias("draw"), F.coalesce(column(rows, text_column), F.lit("")))
-    sample = drawn.toDF("draw", "text").where("draw <= 1")
-    return sample, sample.count()
-
-
 def _find_cues(sample: DataFrame, n_toxic: int, n_others: int, most: int) -> np.ndarray:
     """The buckets with the strongest evidence of being more common in the toxic texts."""
     partial = sample.mapInArrow(_count_texts, "bucket bigint, in_others int, in_toxic int")

@@ -39,6 +39,18 @@ def test_toxic_texts_among_the_unlabelled_are_not_learned_as_clean(documents, mo
     assert np.mean([(score >= 0.5) == (key % 5 == 0) for key, score in scores]) > 0.99
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_the_others(spark, documents):
+    generator = random.Random(6)
+    rant = [*prose(generator, 300), *INSULTS * 3]
+    copies = [(key, " ".join([*rant, *prose(generator, 3)])) for key in range(1500, 5250, 5)]
+    corpus = documents.select("doc_id", "text").union(documents_of(spark, copies))
+    confirmed = corpus.where("doc_id % 10 = 0")
+    model = fit_toxicity(confirmed, corpus, 1050 / 2250, SampleBounds(cues=100))
+    scores = corpus.select("doc_id", model.probability(corpus.text)).collect()
+    assert np.mean([(score >= 0.5) == (key % 5 == 0) for key, score in scores]) > 0.99
+    assert len(model.cues) < 100
+
+
 def test_the_risk_of_the_negatives_never_counts_below_zero():
     is_positive = np.array([True, False, False, False, False])
     honest = Risk.of(np.array([9.0, 9, 9, -9, -9]), is_positive, prior=0.25)
