@@ -6,10 +6,14 @@ model that memorises the positives drives this estimate below zero, which no tru
 the step goes back up that part of the risk instead.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+# Products take this many entries at a time, so that their working arrays stay small.
+_ENTRIES_AT_ONCE = 8192
+
 
 class SparseRows(NamedTuple):
     """The entries of a sparse matrix."""
@@ -21,13 +25,22 @@ class SparseRows(NamedTuple):
 
     def margins(self, parameters: np.ndarray) -> np.ndarray:
         """Each row times the weights, plus the bias, which is the last parameter."""
-        terms = parameters[self.columns] * self.values
-        return np.bincount(self.rows, terms, self.n_rows) + parameters[-1]
+        sums = np.zeros(self.n_rows)
+        for rows, columns, values in self._in_runs():
+            np.add.at(sums, rows, parameters.take(columns) * values)
+        return sums + parameters[-1]
 
     def gradient(self, slopes: np.ndarray, n_columns: int) -> np.ndarray:
         """The gradient by the parameters of a function with these slopes at the margins."""
-        terms = slopes[self.rows] * self.values
-        return np.append(np.bincount(self.columns, terms, n_columns), slopes.sum())
+        sums = np.zeros(n_columns)
+        for rows, columns, values in self._in_runs():
+            np.add.at(sums, columns, slopes.take(rows) * values)
+        return np.append(sums, slopes.sum())
+
+    def _in_runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for start in range(0, len(self.values), _ENTRIES_AT_ONCE):
+            run = slice(start, start + _ENTRIES_AT_ONCE)
+            yield self.rows[run], self.columns[run], self.values[run]
 
 
 class Risk(NamedTuple):
