@@ -1,14 +1,18 @@
 """Joins from many facts to one lookup row that stay balanced when a few keys are hot."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.session import shuffle_partitions
 
-# A key that holds more than this share of the rows is spread over all join tasks.
-HOT_SHARE = 0.01
+# A hot key is cut into pieces, of which this many would fill an average join task.
+PIECES_PER_TASK = 2
+
+# Keys are weighed by so many sampled rows per piece, which is right to about a tenth.
+SAMPLED_PER_PIECE = 100
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -22,10 +26,10 @@ def join_skewed(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` table of any size, salting the hot keys.
 
-    One pass over the keys finds at most ``1 / HOT_SHARE`` candidates. Their facts are salted by
-    input partition, which a retried task repeats exactly, and their lookup rows are copied once
-    per salt. Both sides then enter the join straight from a shuffle, which lets adaptive
-    execution split lesser skew, or broadcast a lookup table that proves small.
+    A key is hot if it would fill half a task, so the bar falls as the session has more partitions.
+    It gets salts in proportion to its rows. Its facts are salted by input partition, which a
+    retried task repeats exactly, and its lookup rows are copied once per salt. Without hot keys
+    this is a plain join, which reuses any partitioning that the two sides have.
 
     If the facts are costly to compute, pass a cheaper table with their keys as ``key_source``.
     """
@@ -33,16 +37,23 @@ def join_skewed(
         raise ValueError(f"Copying lookup rows is only right for inner and left joins, not {how}")
     # Equal keys of different types hash differently, so both sides hash in the facts' types.
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    hashes = (facts if key_source is None else key_source).select(key_hash.alias("key"))
-    hot = ", ".join(map(str, hashes.freqItems(["key"], HOT_SHARE).first()[0]))
-    is_hot = F.array_contains(F.expr(f"CAST(array({hot}) AS array<bigint>)"), key_hash)
-    n_salts = F.when(is_hot, shuffle_partitions(facts)).otherwise(1)
-
+    counts = count_salts(facts if key_source is None else key_source, key_hash)
+    if not counts:
+        return facts.join(lookup, list(keys), how)
+    n_salts = _salts_of(key_hash, counts)
     salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def count_salts(rows: DataFrame, key: Column) -> dict[int, int]:
+    """How many salts each hot key needs. There are hardly more such keys than pieces in all."""
+    n_sampled = SAMPLED_PER_PIECE * PIECES_PER_TASK * shuffle_partitions(rows)
+    sample = rows.select(key.alias("key")).sample(n_sampled / max(rows.count(), n_sampled), seed=0)
+    counts = sample.groupBy("key").agg(F.ceil(F.count("*") / SAMPLED_PER_PIECE).alias("n_salts"))
+    return dict(counts.where("n_salts > 1").collect())
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -68,5 +79,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
+def _salts_of(key: Column, counts: Mapping[int, int]) -> Column:
+    """Each key's count, raised to a power of two so that a few set lookups find it; else 1."""
+    keys_by_count = defaultdict(list)
+    for hot_key, count in counts.items():
+        keys_by_count[1 << (count - 1).bit_length()].append(hot_key)
+    cases = (F.when(key.isin(hot_keys), count) for count, hot_keys in keys_by_count.items())
+    return F.coalesce(*cases, F.lit(1))
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.folds import assign_folds
-from riskloom.operators.joins import join_lookup, join_skewed
+from riskloom.operators.joins import count_salts, join_lookup, join_skewed
 from riskloom.operators.running_totals import running_totals
-from tests.support import assert_same_table, largest_share, physical_plan
+from tests.support import assert_same_table, largest_share, physical_plan, spark_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -45,6 +45,23 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(facts, lookup,
     assert largest_share(salted) < 0.5 < 0.8 < largest_share(plain)
 
 
+def test_a_key_is_hot_by_the_size_of_a_task_and_gets_salts_in_proportion(spark):
+    # A third of the rows, half a percent of them, and keys of their own for the rest.
+    key = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 600 IN (1, 2, 4) THEN -2 ELSE id END")
+    rows = spark.range(600_000, numPartitions=8)
+    assert count_salts(rows, key).keys() == {-1}
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert count_salts(rows, key) == pytest.approx({-1: 667, -2: 10}, rel=0.2)
+
+
+@pytest.mark.parametrize("n_facts", [0, 4000])
+def test_without_hot_keys_a_join_reuses_the_partitioning_of_its_lookup(spark, lookup, n_facts):
+    even = spark.range(n_facts, numPartitions=8).selectExpr("CAST(id % 700 AS int) AS key")
+    joined = join_skewed(even, lookup.groupBy("key").count(), ["key"], "left")
+    assert physical_plan(joined).count("hashpartitioning") <= 2
+    assert joined.count() == n_facts
+
+
 def test_a_lookup_is_broadcast_only_within_its_size_limit(facts, lookup):
     small = join_lookup(facts, lookup, ["key"], "left")
     large = join_lookup(facts, lookup, ["key"], "left", max_broadcast_bytes=1000)
