@@ -36,6 +36,12 @@ CLUTTER_WORDS = set(
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# Names that use such words for something else: a state, a topic, or the headline of an article.
+HARMLESS_NAME = re.compile(
+    r"(?i)(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S+"
+    r"|(?:article|entry|post|story)[-_]*header)(?!\S)"
+)
+
 # A start tag closes an open element of the first kinds, unless one of the second lies between.
 IMPLIED_ENDS = {
     "a": ({"a"}, {"table"}),
@@ -54,6 +60,8 @@ class Element:
     parent: "Element | None" = None
     article: "Element | None" = None
     in_link: bool = False
+    in_main: bool = False
+    block_depth: int = 0
     is_unseen: bool = False
     is_clutter: bool = False
     chars: int = 0
@@ -90,6 +98,7 @@ class Page(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         element = _child_of(self._open[-1], tag, dict(attrs))
+        element.block_depth = element.parent.block_depth if tag in INLINE else len(self._open)
         self._depths[tag].append(len(self._open))
         self._open.append(element)
         if not element.is_unseen:
@@ -99,7 +108,7 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             # An inline element that ends inside a block must not end that block.
-            if all(self._open[depth].tag in INLINE for depth in self._inside(tag)):
+            if self._open[-1].block_depth < self._depths[tag][-1]:
                 self._close({tag})
         else:
             self._close(HEADINGS if tag in HEADINGS else {tag})
@@ -108,10 +117,6 @@ class Page(HTMLParser):
         if not self._open[-1].is_unseen:
             self.runs.append((self._open[-1], data))
 
-    def _inside(self, tag: str) -> range:
-        depth = self._depths[tag][-1]
-        return range(len(self._open) - 1, depth, -1) if depth else range(0)
-
     def _close(self, tags: set[str], barriers: set[str] = frozenset()) -> None:
         depth = max(self._depths[tag][-1] for tag in tags)
         if depth and all(self._depths[tag][-1] < depth for tag in barriers):
@@ -127,16 +132,18 @@ class Page(HTMLParser):
 
 def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
     element = Element(tag, parent, parent.article, parent.in_link or tag == "a")
+    element.in_main = parent.in_main or tag == "main" or attributes.get("role") == "main"
     element.is_unseen = parent.is_unseen or tag in UNSEEN
     marks = {tag} & CLUTTER_TAGS
     if attributes:
         style = (attributes.get("style") or "").replace(" ", "").lower()
-        element.is_unseen |= "hidden" in attributes or "display:none" in style
-        names = f"{attributes.get('class')} {attributes.get('id')}"
+        is_styled_away = "display:none" in style or "visibility:hidden" in style
+        element.is_unseen |= "hidden" in attributes or is_styled_away
+        names = HARMLESS_NAME.sub("", f"{attributes.get('class')} {attributes.get('id')}")
         marks |= CLUTTER_WORDS & {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
         marks |= CLUTTER_ROLES & {attributes.get("role")}
     # The header of an article is its headline, not that of the site.
-    element.is_clutter = bool(marks - {"header"} if parent.article else marks)
+    element.is_clutter = bool(marks - {"header"} if parent.article or parent.in_main else marks)
     if tag == "article":
         element.article = element
     return element

@@ -46,6 +46,10 @@ def test_the_density_follows_its_formula():
         f'<form><div class="has-sidebar"><main>{STORY}</main><aside>{FIRST}</aside></div></form>',
         f"<article><header><h1>Flood</h1></header><div>{PARAGRAPHS}</div><footer>Tags</article>",
         f'<article>{STORY}<div class="ad">Buy</div><form>Sign up<input></form><p hidden>x',
+        f"<header>Site</header><main><header><h1>Flood</h1></header>{PARAGRAPHS}</main>",
+        f'<div>{LINKS}</div><div><div class="entry-header"><h1>Flood</h1></div>{PARAGRAPHS}</div>',
+        f'<div>{LINKS}</div><div class="no-sidebar tag-social"><h2>Flood</h2>{PARAGRAPHS}</div>',
+        f'<div>{STORY}<p style="visibility: hidden">Unseen</p></div>',
         f"<title>T</title><style>p{{}}</style><script>'<p>no</p>'</script><!-- <p>no -->{STORY}",
     ],
 )
@@ -88,6 +92,7 @@ def test_odd_rows(spark):
         "no markup": "no markup",
         f"<p>&#{'9' * 5000};": "\ufffd",
         "<div>" * 20_000 + "deep": "deep",
+        "<b><div>" + "<i>" * 50_000 + "</b>" * 50_000 + "stray ends": "stray ends",
         f"<p>{FIRST}" * 20_000: "\n\n".join([FIRST] * 20_000),
     }
     rows = small_frame(spark, [(page, "old") for page in [*pages, ""]], "html string, text string")
