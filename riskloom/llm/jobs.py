@@ -16,7 +16,7 @@ from riskloom.llm.decontamination import flag_contaminated
 from riskloom.llm.exact_dedup import exact_duplicates, sha256
 from riskloom.llm.html_text import extract_main_text
 from riskloom.llm.language_id import fit_language_model
-from riskloom.llm.line_dedup import drop_recurring_lines
+from riskloom.llm.line_dedup import TemplateTree, drop_recurring_lines
 from riskloom.llm.near_dedup import near_duplicate_groups
 from riskloom.llm.toxicity import ToxicityModel, fit_toxicity
 from riskloom.llm.warc import WebArchive
@@ -26,6 +26,7 @@ from riskloom.sources.workspace import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.5
+PASSAGE_TOKENS = 50
 
 
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +95,12 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of each of ``documents`` without the lines whose template recurs across them."""
-    cleaned = drop_recurring_lines(read_table(spark, folder, "documents"))
+    """The text of each of ``documents`` without the lines whose template recurs across them.
+
+    A line of over 50 words recurs as soon as two documents have it, and stays in the first.
+    """
+    tree = TemplateTree(passage_tokens=PASSAGE_TOKENS)
+    cleaned = drop_recurring_lines(read_table(spark, folder, "documents"), tree)
     return cleaned.select("doc_id", "text", "n_lines_dropped")
 
 

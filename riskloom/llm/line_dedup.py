@@ -25,6 +25,7 @@ WILDCARD = "<*>"
 
 _LINE = ["leaf", "line"]
 _TEMPLATE = ["leaf", "template_id"]
+_IS_PASSAGE = "(leaf & 1 = 1)"
 
 
 @dataclass(frozen=True)
@@ -34,16 +35,26 @@ class TemplateTree:
     A line has a general template only if ``similarity`` of its tokens without digits stay; any
     other line stands for itself. Prose often starts with the same two words, hence three leading
     tokens.
+
+    A line of more than ``passage_tokens``, if that is given, is a passage. It cannot repeat by
+    chance, so it recurs in just two documents; and it is content, so the first of them keeps it.
     """
 
     leading_tokens: int = 3
     similarity: float = 0.7
     min_documents: int = 5
+    passage_tokens: int | None = None
+
+    @property
+    def quorum(self) -> str:
+        """SQL for the number of documents from which a token or a template of a ``leaf`` recurs."""
+        return f"if({_IS_PASSAGE}, 2, {self.min_documents})"
 
     def leaf(self, tokens: Column) -> Column:
-        """A hash of the path from the root of the tree to a line's leaf."""
+        """A hash of the path from the root to a line's leaf, which is odd for a passage."""
         leading = [_masked(F.get(tokens, level)) for level in range(self.leading_tokens)]
-        return F.xxhash64(F.size(tokens), *leading)
+        is_passage = F.when(F.size(tokens) > self.passage_tokens, 1).otherwise(0)
+        return F.shiftleft(F.xxhash64(F.size(tokens), *leading), 1) + is_passage
 
 
 class Recurrences(NamedTuple):
@@ -69,7 +80,7 @@ def find_recurrences(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Recurrences:
-    """Find the templates that are in at least ``tree.min_documents`` documents."""
+    """Find the templates that are in at least ``tree.quorum`` documents."""
     texts = keyed_texts(documents, id_column, text_column)
     occurrences = materialize(_in_crowded_leaves(texts, tree))
     templates = materialize(_generalise(_distinct_lines(texts, occurrences), tree))
@@ -78,7 +89,7 @@ def find_recurrences(
     lines = with_totals(
         materialize(occurrences.join(places, [*_LINE, SALT]).drop("line")),
         _TEMPLATE,
-        f"n_documents >= {tree.min_documents}",
+        f"n_documents >= {tree.quorum}",
         n_documents="count(DISTINCT document)",
         first_id="min(document.id)",
     )
@@ -103,8 +114,7 @@ def drop_recurring_lines(
     an ``n_lines_dropped`` is replaced. No rows give no rows.
     """
     lines = find_recurrences(documents, tree, id_column, text_column).lines
-    if keep_first:
-        lines = lines.where("NOT document.id <=> first_id")
+    lines = lines.where(f"NOT (document.id <=> first_id AND ({keep_first} OR {_IS_PASSAGE}))")
     dropped = materialize(lines.groupBy("document").agg(F.collect_list("line_no").alias("dropped")))
 
     keyed = keyed_rows(documents, id_column, text_column)
@@ -131,7 +141,7 @@ def _in_crowded_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         F.xxhash64("tokens").alias("line"),
     )
     filled = salted(materialize(hashed).where("leaf IS NOT NULL"), "document")
-    crowded = with_totals(filled, ["leaf"], f"size >= {tree.min_documents}", size="count(*)")
+    crowded = with_totals(filled, ["leaf"], f"size >= {tree.quorum}", size="count(*)")
     return salted(crowded.drop("size"), "document")
 
 
@@ -157,7 +167,7 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     constant = with_totals(
         salted(cells.where(~_has_digit(F.col("token"))), "line"),
         ["leaf", "place", "token"],
-        f"support >= {tree.min_documents}",
+        f"support >= {tree.quorum}",
         support="sum(weight)",
     )
     constants = constant.groupBy(*_LINE).agg(

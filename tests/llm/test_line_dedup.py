@@ -71,6 +71,23 @@ def test_the_first_document_can_keep_a_template(spark):
     assert cleaned[1][1:] == ("Bo tells a story\n\nIt was a Bo-like Boish dayBo\n1 1.5", 2)
 
 
+def test_a_passage_recurs_in_two_documents_and_stays_in_the_first(spark):
+    generator = random.Random(2)
+    passage, report, short, own = (" ".join(prose(generator, n)) for n in (51, 80, 50, 90))
+    texts = {
+        1: f"{passage}\n{short}",
+        2: f"{short}\n{passage}\n{report} says Ann",
+        3: f"{own}\n{report} says Bo\n{own}",
+    }
+    tree = TemplateTree(passage_tokens=50)
+    cleaned = drop_recurring_lines(documents_of(spark, texts.items()), tree)
+    assert sorted(cleaned.collect()) == [
+        (1, texts[1], 0),
+        (2, f"{short}\n{report} says Ann", 1),
+        (3, f"{own}\n{own}", 1),
+    ]
+
+
 def test_random_lines_match_brute_force_without_any_python_task(spark, too_large_to_broadcast):
     generator = random.Random(3)
 
