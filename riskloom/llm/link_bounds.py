@@ -16,17 +16,17 @@ from riskloom.sources.workspace import materialize
 
 
 def possible_ends(members: DataFrame, threshold: float) -> DataFrame:
-    """The ids that may yet be linked with another component, in clusters that no link can leave.
+    """The ids that may yet be linked with another component, in circles that hold every link.
 
     ``members`` has an ``id``, its ``cluster``, the ``root`` of its component so far and its
-    distinct ``tokens``. The result has the ``id``, a finer ``cluster``, and ``is_anchor``, which
-    holds for at least one end of every link.
+    distinct ``tokens``. The result has an ``id`` with each ``circle`` that it is in. Both ends of
+    any link share a circle in which one of them ``is_anchor``. Circles that overlap, directly or
+    through others, are one ``family``. Both are named by an id of that family.
     """
     meetings = materialize(_meetings(members, Fraction(str(threshold))))
-    finer = connected_components(meetings.selectExpr("id", "first_id AS root"))
-    ends = meetings.groupBy("id").agg(F.bool_or("is_anchor").alias("is_anchor"))
-    return ends.join(finer, "id", "left").select(
-        "id", F.coalesce("root", "id").alias("cluster"), "is_anchor"
+    families = connected_components(meetings.selectExpr("id", "first_id AS root"))
+    return meetings.join(families, "id", "left").selectExpr(
+        "id", "first_id AS circle", "coalesce(root, id) AS family", "is_anchor"
     )
 
 

@@ -3,7 +3,8 @@
 A cluster of candidates that fits two blocks is compared in one go. In a larger one, each block
 first meets the next, which connects the bulk of a group of near copies at linear cost. Only the
 strays outside that bulk are then compared with everything, so no link that matters is left
-untested. Where strays are many, ``link_bounds`` first rules out those that cannot have a link.
+untested. Where strays are many, ``link_bounds`` first rules out those that cannot have a link, and
+a long chain of drifting copies is compared only within overlapping circles of neighbours.
 """
 
 from fractions import Fraction
@@ -57,10 +58,10 @@ def confirmed_links(
 
 def _link_strays(members: DataFrame, threshold: float, block_weight: int) -> DataFrame:
     """Compare the sets outside each cluster's bulk with all of the cluster."""
-    members = members.withColumn("is_anchor", F.lit(True))
+    members = members.selectExpr("*", f"{_WEIGHT} AS weight", "true AS is_anchor")
     layout = _layout(members, block_weight)
     if layout.where(f"n_stray > {FEW_STRAY_BLOCKS}").count():
-        members = _narrowed(join_lookup(members, layout, ["cluster"]), threshold)
+        members = _narrowed(join_lookup(members, layout, ["cluster"]), threshold, block_weight)
         layout = _layout(members, block_weight)
     members = join_lookup(members, layout, ["cluster"])
     members = members.withColumn("in_bulk", F.expr("coalesce(root = bulk, NOT is_anchor)"))
@@ -75,28 +76,47 @@ def _layout(members: DataFrame, block_weight: int) -> DataFrame:
     """For each cluster with strays, their number of blocks and that of its bulk.
 
     The sets of a bulk need not meet one another. It is the largest component, whose root is
-    ``bulk``, or if they weigh more all sets that are not anchors; then ``bulk`` is null.
+    ``bulk``, or if they weigh more all sets that are not anchors; then ``bulk`` is null. The ``cost``
+    is about the weight that comparing the cluster would shuffle.
     """
     sizes = members.groupBy("cluster", "root").agg(
-        F.expr(f"sum({_WEIGHT}) AS weight"), F.expr(f"sum(if(is_anchor, 0, {_WEIGHT})) AS loose")
+        F.expr("sum(weight) AS weight"), F.expr("sum(if(is_anchor, 0, weight)) AS loose")
     )
     heaviest = "greatest(max(weight), sum(loose))"
     layout = sizes.groupBy("cluster").agg(
         F.expr("if(sum(loose) > max(weight), NULL, max(struct(weight, root)).root) AS bulk"),
         F.expr(f"ceil({heaviest} / {block_weight}) AS n_bulk"),
         F.expr(f"ceil((sum(weight) - {heaviest}) / {block_weight}) AS n_stray"),
+        F.expr("double(sum(weight)) AS total"),
     )
-    return materialize(layout.where("n_stray > 0"))
+    costed = layout.withColumn("cost", layout.total * layout.n_stray).drop("total")
+    return materialize(costed.where("n_stray > 0"))
 
 
-def _narrowed(members: DataFrame, threshold: float) -> DataFrame:
+def _narrowed(members: DataFrame, threshold: float, block_weight: int) -> DataFrame:
     """Cut the clusters with many strays down to the sets that may still gain a link."""
     has_many = members.n_stray > FEW_STRAY_BLOCKS
     crowded = members.where(has_many)
-    left = crowded.select("id", "root", "tokens").join(possible_ends(crowded, threshold), "id")
+    weights = crowded.groupBy("id", "root").agg(F.sum("weight").alias("weight"))
+    ends = _regrouped(possible_ends(crowded, threshold).join(weights, "id"), block_weight)
+    left = crowded.select("id", "root", "tokens", "weight").join(ends, "id")
     return materialize(left.unionByName(members.where(~has_many).select(left.columns)))
 
 
+def _regrouped(ends: DataFrame, block_weight: int) -> DataFrame:
+    """Make a ``cluster`` of each family, or of each of its circles if that costs less."""
+    whole = "named_struct('family', family, 'is_split', false, 'name', family)"
+    split = "named_struct('family', family, 'is_split', true, 'name', circle)"
+    both = ends.withColumn("cluster", F.expr(f"explode(array({whole}, {split}))"))
+    both = both.groupBy("id", "root", "weight", "cluster")
+    both = materialize(both.agg(F.bool_or("is_anchor").alias("is_anchor")))
+    costs = _layout(both, block_weight).groupBy("cluster.family")
+    saving = F.expr("sum(if(cluster.is_split, -cost, cost))")
+    choices = materialize(costs.agg((saving > 0).alias("is_split")))
+    chosen = join_lookup(both.select("id", "is_anchor", "cluster.*"), choices, choices.columns)
+    return chosen.selectExpr("id", "name AS cluster", "is_anchor")
+
+
 def _compare(members: DataFrame, cells: str, threshold: float) -> DataFrame:
     """Send each set to its ``cells``, and compare all sets of each cell."""
     share = Fraction(str(threshold))

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations, count, islice
 from unittest.mock import patch
 
@@ -8,7 +9,6 @@ from riskloom.llm import set_blocks
 from riskloom.llm.link_bounds import possible_ends
 from riskloom.sources.workspace import small_frame
 from tests.llm.support import smallest_reachable
-from tests.support import by_key
 
 
 def one_cluster(spark, sets: list[tuple[int, list[int]]]):
@@ -21,6 +21,18 @@ def true_links(sets: list[tuple[int, list[int]]]) -> list[tuple[int, int]]:
     return [(i, j) for (i, a), (j, b) in pairs if i != j and 5 * len(a & b) >= 4 * len(a | b)]
 
 
+def confirm_and_count_dealt(spark, sets: list[tuple[int, list[int]]]) -> int:
+    """Check the components against brute force, and count the sets sent to be compared."""
+    members = one_cluster(spark, sets).drop("root")
+    with patch.object(set_blocks, "_compare", wraps=set_blocks._compare) as compare:
+        links = set_blocks.confirmed_links(members, 0.8, block_weight=10_000).collect()
+
+    keys = range(len(sets))
+    assert smallest_reachable(keys, links) == smallest_reachable(keys, true_links(sets))
+    dealt = (call.args[0].selectExpr(f"explode({call.args[1]})") for call in compare.call_args_list)
+    return sum(rows.count() for rows in dealt)
+
+
 def test_the_bounds_lose_no_link_and_part_unrelated_families(spark):
     generator, fresh, sets = random.Random(3), count(1000), []
     for _ in range(30):
@@ -32,13 +44,19 @@ def test_the_bounds_lose_no_link_and_part_unrelated_families(spark):
     sets += [(300, [-1, -2, -3, -4]), (301, [-1, -2, -3, -4, -5])]
     sets += [(302, list(range(100, 109))), (0, list(range(101, 110))), *sets[:20]]
 
-    ends = by_key(possible_ends(one_cluster(spark, sets), 0.8), "id")
+    ends = possible_ends(one_cluster(spark, sets), 0.8).collect()
+    circles, anchored = defaultdict(set), defaultdict(set)
+    for end in ends:
+        circles[end.id].add(end.circle)
+        anchored[end.id].update([end.circle] * end.is_anchor)
+    families = {end.id: end.family for end in ends}
+    assert all(end.family == families[end.id] for end in ends)
     links = true_links(sets)
     assert len(links) > 100 and {(300, 301), (302, 0)} <= set(links)
     for first, second in links:
-        assert ends[first].cluster == ends[second].cluster
-        assert ends[first].is_anchor or ends[second].is_anchor
-    assert len({end.cluster for end in ends.values()}) > 10
+        assert families[first] == families[second]
+        assert circles[first] & circles[second] & (anchored[first] | anchored[second])
+    assert len(set(families.values())) > 10
 
 
 @pytest.mark.parametrize("with_template", [False, True])
@@ -47,11 +65,13 @@ def test_pages_of_one_template_are_not_compared_in_all_pairs(spark, with_templat
     fresh, template = count(100), list(range(100))
     sets = [(key, [*template, *islice(fresh, 20)]) for key in range(600)]
     sets += [(600, template)] * with_template
-    members = one_cluster(spark, sets).drop("root")
-    with patch.object(set_blocks, "_compare", wraps=set_blocks._compare) as compare:
-        links = set_blocks.confirmed_links(members, 0.8, block_weight=10_000).collect()
+    assert confirm_and_count_dealt(spark, sets) < 4 * len(sets)
 
-    keys = range(len(sets))
-    assert smallest_reachable(keys, links) == smallest_reachable(keys, true_links(sets))
-    dealt = (call.args[0].selectExpr(f"explode({call.args[1]})") for call in compare.call_args_list)
-    assert sum(rows.count() for rows in dealt) < 4 * len(sets)
+
+def test_a_chain_of_drifting_copies_is_not_compared_in_all_pairs(spark):
+    """Each revision is like the next two, but for three rewrites that break the chain."""
+    keys = random.Random(5).sample(range(1200), 1200)
+    starts = (2 * step + 4 * (step // 300) for step in range(1200))
+    sets = [(key, list(range(start, start + 40))) for key, start in zip(keys, starts)]
+    assert len(set(smallest_reachable(keys, true_links(sets)).values())) == 4
+    assert confirm_and_count_dealt(spark, sets) < 10 * len(sets)
