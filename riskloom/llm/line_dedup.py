@@ -8,7 +8,7 @@ is otherwise a variable field. So "This page was edited by Ann on 3 May" becomes
 edited by <*> on <*> May".
 
 Only hashes are shuffled for most lines. Tokens are counted just in the leaves that hold enough
-lines to recur, and there once for each distinct line.
+lines to recur and more than one distinct line, and there once for each of those.
 """
 
 from dataclasses import dataclass
@@ -87,7 +87,7 @@ def find_recurrences(
     # A line that most documents have needs its template in each of its salts.
     places = occurrences.select(*_LINE, SALT).distinct().join(templates.drop("template"), _LINE)
     lines = with_totals(
-        materialize(occurrences.join(places, [*_LINE, SALT]).drop("line")),
+        materialize(occurrences.join(places, [*_LINE, SALT]).drop("line", "is_varied")),
         _TEMPLATE,
         f"n_documents >= {tree.quorum}",
         n_documents="count(DISTINCT document)",
@@ -141,29 +141,31 @@ def _in_crowded_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         F.xxhash64("tokens").alias("line"),
     )
     filled = salted(materialize(hashed).where("leaf IS NOT NULL"), "document")
-    crowded = with_totals(filled, ["leaf"], f"size >= {tree.quorum}", size="count(*)")
+    totals = {"size": "count(*)", "is_varied": "min(line) < max(line)"}
+    crowded = with_totals(filled, ["leaf"], f"size >= {tree.quorum}", **totals)
     return salted(crowded.drop("size"), "document")
 
 
 def _distinct_lines(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The tokens of each distinct line, fetched from one of its documents, and how many have it."""
-    examples = occurrences.groupBy(*_LINE).agg(
+    examples = occurrences.groupBy(*_LINE, "is_varied").agg(
         F.count_distinct("document").alias("weight"),
         F.min(F.struct("document", "line_no")).alias("example"),
     )
     wanted = examples.groupBy(F.col("example.document").alias("document")).agg(
-        F.collect_list(F.struct(*_LINE, "weight", "example.line_no")).alias("wanted")
+        F.collect_list(F.struct(*_LINE, "is_varied", "weight", "example.line_no")).alias("wanted")
     )
     fetched = texts.join(broadcast_if_small(materialize(wanted)), "document")
     each = fetched.select(_lines(F.col("text")).alias("lines"), "wanted")
     each = each.select("lines", F.inline("wanted"))
     tokens = _tokens(F.get("lines", "line_no")).alias("tokens")
-    return materialize(each.select(*_LINE, "weight", tokens))
+    return materialize(each.select(*_LINE, "is_varied", "weight", tokens))
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each distinct line's ``template``, and a hash of it."""
-    cells = lines.select(*_LINE, "weight", F.posexplode("tokens").alias("place", "token"))
+    varied = lines.where("is_varied")
+    cells = varied.select(*_LINE, "weight", F.posexplode("tokens").alias("place", "token"))
     constant = with_totals(
         salted(cells.where(~_has_digit(F.col("token"))), "line"),
         ["leaf", "place", "token"],
@@ -181,7 +183,10 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     n_literal = F.size(F.filter("tokens", lambda token: ~_has_digit(token)))
     is_similar = F.array_size("constants") >= tree.similarity * n_literal
-    template = F.when(is_similar, general).otherwise(F.array_join("tokens", " "))
+    # The only line of a leaf gives each of its tokens the same support: its own weight.
+    recurs_alone = F.expr(f"NOT is_varied AND weight >= {tree.quorum}") & (n_literal > 0)
+    own = F.when(recurs_alone, F.transform("tokens", _masked)).otherwise(F.col("tokens"))
+    template = F.when(is_similar, general).otherwise(F.array_join(own, " "))
     templates = lines.join(constants, _LINE, "left").select(*_LINE, template.alias("template"))
     return templates.withColumn("template_id", F.xxhash64("template"))
 
