@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from riskloom.cli import main
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.groups import unpack
-from riskloom.llm.jobs import TOXIC_FROM, learn_toxicity, tokenize
-from riskloom.llm.line_dedup import drop_recurring_lines
+from riskloom.llm.jobs import PASSAGE_TOKENS, TOXIC_FROM, learn_toxicity, tokenize
+from riskloom.llm.line_dedup import TemplateTree
 from riskloom.llm.near_dedup import drop_near_duplicates
+from riskloom.llm.passage_copies import drop_lines_sparing_copies
 from riskloom.sources.tables import read_table, write_table
 from riskloom.sources.workspace import output_folder
 
@@ -27,10 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines from all but their first document, and bring ``n_chars`` up to date.
 
+    A passage of over 50 words recurs in two documents, but near copies are removed whole instead.
     A document that had nothing but such lines goes. One that was null or blank already stays so.
     """
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    cleaned = drop_recurring_lines(packed, keep_first=True)
+    cleaned = drop_lines_sparing_copies(packed, TemplateTree(passage_tokens=PASSAGE_TOKENS))
     left = cleaned.where((cleaned.n_lines_dropped == 0) | cleaned.text.rlike(r"\S"))
     changes = {"text": left.text, "n_chars": F.length("text").cast("bigint")}
     return unpack(left, "row", {name: changes[name] for name in changes if name in docs.columns})

@@ -119,15 +119,24 @@ def drop_recurring_lines(
 
     keyed = keyed_rows(documents, id_column, text_column)
     joined = keyed.join(broadcast_if_small(dropped), "document", "left")
-    text = F.col("row")[text_column]
-    split = joined.withColumn("lines", F.when(F.isnotnull("dropped"), _lines(text)))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rest = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
+    return without_lines(joined, text_column)
+
+
+def without_lines(keyed: DataFrame, text_column: str) -> DataFrame:
+    """Unpack each ``row`` without the lines numbered in ``dropped``, and with their count."""
     changes = {
-        text_column: F.coalesce(rest, text),
+        text_column: F.col("rest"),
         "n_lines_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)),
     }
-    return unpack(split, "row", changes)
+    return unpack(staying_text(keyed, F.col("row")[text_column]), "row", changes)
+
+
+def staying_text(rows: DataFrame, text: Column) -> DataFrame:
+    """Add as ``rest`` the text without the lines numbered in ``dropped``, which may be null."""
+    split = rows.withColumn("lines", F.when(F.isnotnull("dropped"), _lines(text)))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    rest = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
+    return split.withColumn("rest", F.coalesce(rest, text))
 
 
 def _in_crowded_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -7,7 +7,7 @@ from pyarrow import parquet
 
 import corpus_pipeline
 from tests.awkward_tables import write
-from tests.llm.support import prose
+from tests.llm.support import documents_of, prose
 from tests.support import by_key
 
 FOOTER = "Subscribe to our letter, issue {}"
@@ -53,6 +53,24 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {key for key in left if tokens[key].n_tokens == 0} == {50, 51}
 
 
+def test_a_passage_survives_once_and_near_copies_leave_no_scraps(spark):
+    generator = random.Random(9)
+    quote, story, a, b, c, d = (" ".join(prose(generator, n)) for n in (77, 200, 40, 40, 40, 40))
+    texts = {
+        1: f"{a}\n{quote}",
+        2: f"{quote}\n{b}",
+        3: f"{quote}\n{b} edited",
+        4: f"{story}\n{c}",
+        5: f"{story}\n{c.upper()} edited",
+        6: f"{d}\n{story}",
+        7: quote,
+    }
+    cleaned = corpus_pipeline.drop_boilerplate(spark, documents_of(spark, texts.items()), "")
+    distinct = {1: texts[1], 2: b, 4: texts[4], 6: d}
+    assert dict(cleaned.collect()) == distinct | {5: texts[5]}
+    assert dict(corpus_pipeline.drop_copies(spark, cleaned, "").collect()) == distinct
+
+
 def test_empty_tables(spark, tmp_path):
     folder = write(tmp_path, {name: table[:0] for name, table in corpus().items()})
     assert corpus_pipeline.run(spark, folder).collect() == []
