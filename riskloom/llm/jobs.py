@@ -97,7 +97,8 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def remove_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text of each of ``documents`` without the lines whose template recurs across them.
 
-    A line of over 50 words recurs as soon as two documents have it, and stays in the first.
+    A line or a run of adjacent lines of over 50 words recurs as soon as two documents have it, and
+    stays in the first.
     """
     tree = TemplateTree(passage_tokens=PASSAGE_TOKENS)
     cleaned = drop_recurring_lines(read_table(spark, folder, "documents"), tree)

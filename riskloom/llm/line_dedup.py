@@ -14,7 +14,7 @@ lines to recur and more than one distinct line, and there once for each of those
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.groups import SALT, keyed_rows, keyed_texts, salted, unpack, with_totals
@@ -27,6 +27,9 @@ _LINE = ["leaf", "line"]
 _TEMPLATE = ["leaf", "template_id"]
 _IS_PASSAGE = "(leaf & 1 = 1)"
 
+# Runs of lines lie outside the tree. They share one leaf, which is odd like that of any passage.
+_RUN_LEAF = 1
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -38,6 +41,8 @@ class TemplateTree:
 
     A line of more than ``passage_tokens``, if that is given, is a passage. It cannot repeat by
     chance, so it recurs in just two documents; and it is content, so the first of them keeps it.
+    A run of adjacent lines with more than that many tokens in all is a passage too, and recurs
+    where the same lines follow in the same order. Blank lines do not interrupt a run.
     """
 
     leading_tokens: int = 3
@@ -62,6 +67,7 @@ class Recurrences(NamedTuple):
 
     ``lines`` has the ``document`` (see ``document_key``), the ``line_no`` from 0, the ``leaf`` and
     ``template_id``, the template's ``n_documents``, and the smallest id among those, ``first_id``.
+    A line is listed once more for each recurring run that covers it; runs have no template text.
     """
 
     lines: DataFrame
@@ -80,9 +86,10 @@ def find_recurrences(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Recurrences:
-    """Find the templates that are in at least ``tree.quorum`` documents."""
+    """Find the templates and runs of lines that are in at least ``tree.quorum`` documents."""
     texts = keyed_texts(documents, id_column, text_column)
-    occurrences = materialize(_in_crowded_leaves(texts, tree))
+    crowded = materialize(_in_crowded_leaves(texts, tree))
+    occurrences = crowded.where(f"size >= {tree.quorum}").drop("size", "rank", "n_tokens")
     templates = materialize(_generalise(_distinct_lines(texts, occurrences), tree))
     # A line that most documents have needs its template in each of its salts.
     places = occurrences.select(*_LINE, SALT).distinct().join(templates.drop("template"), _LINE)
@@ -93,6 +100,8 @@ def find_recurrences(
         n_documents="count(DISTINCT document)",
         first_id="min(document.id)",
     )
+    if tree.passage_tokens is not None:
+        lines = lines.unionByName(_in_recurring_runs(crowded, tree.passage_tokens))
     return Recurrences(lines, templates)
 
 
@@ -115,7 +124,7 @@ def drop_recurring_lines(
     """
     lines = find_recurrences(documents, tree, id_column, text_column).lines
     lines = lines.where(f"NOT (document.id <=> first_id AND ({keep_first} OR {_IS_PASSAGE}))")
-    dropped = materialize(lines.groupBy("document").agg(F.collect_list("line_no").alias("dropped")))
+    dropped = materialize(lines.groupBy("document").agg(F.collect_set("line_no").alias("dropped")))
 
     keyed = keyed_rows(documents, id_column, text_column)
     joined = keyed.join(broadcast_if_small(dropped), "document", "left")
@@ -140,19 +149,64 @@ def staying_text(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def _in_crowded_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Where the lines are, by hash, whose leaf has enough lines for a template to recur."""
-    lines = texts.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-    tokens = lines.select("document", "line_no", _tokens(F.col("line")).alias("tokens"))
+    """Where the lines are, by hash, whose leaf has enough lines for a template or a run to recur.
+
+    A line's ``rank`` is its place among those of its document that are not blank.
+    """
+    numbered = F.transform(
+        _lines(F.col("text")), lambda line, i: F.struct(i.alias("line_no"), line.alias("text"))
+    )
+    filled = F.filter(numbered, lambda line: line["text"].rlike(r"\S"))
+    lines = texts.select("document", F.posexplode(filled).alias("rank", "line"))
+    tokens = lines.withColumn("tokens", _tokens(F.col("line.text")))
     hashed = tokens.select(
         "document",
-        "line_no",
-        F.when(F.size("tokens") > 0, tree.leaf(F.col("tokens"))).alias("leaf"),
+        "line.line_no",
+        "rank",
+        F.size("tokens").alias("n_tokens"),
+        tree.leaf(F.col("tokens")).alias("leaf"),
         F.xxhash64("tokens").alias("line"),
     )
-    filled = salted(materialize(hashed).where("leaf IS NOT NULL"), "document")
+    least = tree.quorum if tree.passage_tokens is None else min(2, tree.min_documents)
     totals = {"size": "count(*)", "is_varied": "min(line) < max(line)"}
-    crowded = with_totals(filled, ["leaf"], f"size >= {tree.quorum}", **totals)
-    return salted(crowded.drop("size"), "document")
+    stored = salted(materialize(hashed), "document")
+    return salted(with_totals(stored, ["leaf"], f"size >= {least}", **totals), "document")
+
+
+def _in_recurring_runs(crowded: DataFrame, passage_tokens: int) -> DataFrame:
+    """The lines of the runs of more than ``passage_tokens`` that two documents have.
+
+    Only the shortest such run from each line on, and up to each line, is hashed. Together these
+    cover every longer run, wherever it starts and ends.
+    """
+    lines = crowded.select("document", "rank", "line_no", "line", "n_tokens")
+    own = Window.partitionBy("document")
+    placed = lines.distinct().withColumn("end", F.sum("n_tokens").over(own.orderBy("rank")))
+    placed = placed.withColumn("start", F.col("end") - F.col("n_tokens"))
+    members = F.collect_list(F.struct("rank", "line_no", "line", "start", "end"))
+    both = placed.select(
+        "document",
+        members.over(own.orderBy("start").rangeBetween(0, passage_tokens)).alias("ahead"),
+        members.over(own.orderBy("end").rangeBetween(-passage_tokens, 0)).alias("behind"),
+    )
+    each = both.selectExpr(
+        "document", "explode(array(sort_array(ahead), sort_array(behind))) AS run"
+    )
+    first, last, n_lines = F.get("run", 0), F.element_at("run", -1), F.size("run")
+    is_unbroken = last["rank"] - first["rank"] == n_lines - 1
+    is_long = last["end"] - first["start"] > passage_tokens
+    runs = each.where((n_lines > 1) & is_unbroken & is_long).selectExpr(
+        "document", "run.line_no AS line_nos", "xxhash64(run.line) AS template_id"
+    )
+    recurring = with_totals(
+        salted(materialize(runs), "document"),
+        ["template_id"],
+        "n_documents >= 2",
+        n_documents="count(DISTINCT document)",
+        first_id="min(document.id)",
+    )
+    covered = recurring.withColumn("line_no", F.explode("line_nos")).drop("line_nos")
+    return covered.withColumn("leaf", F.lit(_RUN_LEAF))
 
 
 def _distinct_lines(texts: DataFrame, occurrences: DataFrame) -> DataFrame:

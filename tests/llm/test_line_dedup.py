@@ -88,6 +88,23 @@ def test_a_passage_recurs_in_two_documents_and_stays_in_the_first(spark):
     ]
 
 
+def test_a_run_of_short_lines_is_a_passage(spark):
+    generator = random.Random(4)
+    a, b, c, d, own = (" ".join(prose(generator, n)) for n in (30, 20, 1, 5, 9))
+    texts = {
+        1: f"{a}\n{b}\n{c}\n{d}",
+        2: f"Mine\n{a}\n\n{b}\n{c}\n{d}\nMine too",
+        3: f"{a}\n{b}\n{own}\n{c}\n{d}",
+        4: f"{d}\n{c}\n{b}\n{a}",
+    }
+    rows = documents_of(spark, [*texts.items(), (2, texts[2])])
+    cleaned = drop_recurring_lines(rows, TemplateTree(passage_tokens=50))
+    whole = [(key, texts[key], 0) for key in (1, 3, 4)]
+    assert Counter(map(tuple, cleaned.collect())) == Counter(
+        whole + [(2, "Mine\n\nMine too", 4)] * 2
+    )
+
+
 def test_random_lines_match_brute_force_without_any_python_task(spark, too_large_to_broadcast):
     generator = random.Random(3)
 
