@@ -3,7 +3,7 @@
 A node's density is its characters per tag, scaled down by how much of it is links. The article is
 the container whose children's densities have the greatest sum. The lowest density on the path from
 there to the body is the threshold for further parts of the article, and for lists of links inside
-it.
+it. A part that lies in an ``article`` element is widened to the outermost one.
 """
 
 import math
@@ -121,7 +121,7 @@ def _content(elements: list[Element]) -> set[Element]:
     best_within = _densest_containers(elements)
     core = best_within[elements[0]]
     threshold = min(element.density for element in _path_to_body(core))
-    roots = {core.article} if core.article else _parts(elements, best_within, threshold)
+    roots = {part.article or part for part in _parts(elements, best_within, threshold)}
 
     content = set()
     for element in elements:
@@ -146,7 +146,7 @@ def _densest_containers(elements: list[Element]) -> dict[Element, Element | None
 def _parts(
     elements: list[Element], best_within: dict[Element, Element | None], threshold: float
 ) -> set[Element]:
-    """The subtrees of an article that no element encloses: its dense parts and its headline."""
+    """The subtrees that make up the article: its dense parts and its headline."""
     core = best_within[elements[0]]
     parts, reached, above_core = {core}, {None}, set(_path_to_body(core))
     for element in elements:
@@ -155,6 +155,9 @@ def _parts(
             part = best_within[element]
             if part and part.density_sum >= MIN_PART_SHARE * core.density_sum:
                 parts.add(part)
+    # Above an article with a headline of its own, an h1 is the name of the site.
+    if core.article and any(node.tag == "h1" and node.article is core.article for node in elements):
+        return parts
     before = elements[: elements.index(core)]
     headlines = [node for node in before if node.tag == "h1" and node.parent in above_core]
     return parts.union(node for node in headlines[-1:] if not (node.is_clutter or node.link_tags))

@@ -144,6 +144,6 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
         marks |= CLUTTER_ROLES & {attributes.get("role")}
     # The header of an article is its headline, not that of the site.
     element.is_clutter = bool(marks - {"header"} if parent.article or parent.in_main else marks)
-    if tag == "article":
+    if tag == "article" and not parent.article:
         element.article = element
     return element

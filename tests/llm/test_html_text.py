@@ -63,6 +63,22 @@ def test_an_article_in_two_containers_is_joined_in_page_order():
     assert main_text(page) == "\n\n".join([FIRST, FIRST, SECOND, SECOND])
 
 
+def test_sibling_articles_are_joined_but_a_teaser_is_not():
+    parts = (f"<article><h2>News</h2><p>{text}<p>{text}</article>" for text in (FIRST, SECOND))
+    page = LINKS + LINKS.join(parts) + "<article><a>Read more</a></article>"
+    assert main_text(page) == "\n\n".join(["News", FIRST, FIRST, "News", SECOND, SECOND])
+
+
+def test_a_dense_nested_article_keeps_the_one_around_it():
+    page = f"{LINKS}<article>{STORY}<article>{f'<p>{SECOND}' * 5}</article></article>"
+    assert main_text(page) == "\n\n".join([STORY_TEXT, *[SECOND] * 5])
+
+
+def test_a_headline_above_an_article_counts_only_if_it_has_none():
+    assert main_text(f"<h1>Flood</h1><article>{PARAGRAPHS}</article>") == STORY_TEXT
+    assert main_text(f"<h1>Site</h1><article>{STORY}</article>") == STORY_TEXT
+
+
 def test_blocks_references_and_white_space():
     page = "<article><h1>A&amp;B</h1><p><b>un<i>clo</i>sed\n\t &#233;&lt;p&gt;<br>line<p> </p>"
     page += "<ul><li>one<li>two <a>links</a></ul>loose</article>"
