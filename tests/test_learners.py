@@ -1,5 +1,6 @@
 """The classifiers on a small made-up matrix with a planted signal."""
 
+import re
 import threading
 import time
 from dataclasses import replace
@@ -7,6 +8,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from riskloom.learners.catalog import (
     BASELINES,
@@ -24,7 +26,8 @@ from riskloom.learners.network import Network, NetworkSettings
 from riskloom.learners.selection import Search, cross_validate, tune
 from riskloom.learners.training_set import Split, training_set
 from riskloom.plans.modelling.neural import run_network
-from tests.support import logistic_optimum, pairwise_auc, spark_settings, vectors
+from riskloom.sources.workspace import cached
+from tests.support import logistic_optimum, pairwise_auc, physical_plan, spark_settings, vectors
 
 N_ROWS, N_FEATURES = 1500, 6
 
@@ -70,6 +73,18 @@ def test_logistic_regression_reaches_its_optimum_beside_nearly_constant_features
     np.testing.assert_allclose(fitted, logistic_optimum(inputs, labels, c), atol=1e-4)
 
 
+def test_feature_vectors_are_never_broadcast_to_their_folds(spark):
+    wide = "array_repeat(double(id), 500) AS features"
+    rows = spark.range(1000).selectExpr("id", "CAST(id % 10 = 0 AS int) AS label", wide)
+    rows = rows.withColumn("features", array_to_vector("features"))
+    with patch("riskloom.learners.training_set.cached", wraps=cached) as keep:
+        with training_set(rows, "id", 1000, 500) as data:
+            assert [counts.positives for counts in data.fold_counts] == [20] * 5
+            assert [counts.n_rows for counts in data.fold_counts] == [200] * 5
+    plan = physical_plan(keep.call_args.args[0])
+    assert not re.search(r"BroadcastExchange\s+Input.*features", plan)
+
+
 def test_boosted_trees_stay_within_their_leaf_budget(data):
     settings = {"n_trees": 2, "max_depth": 8, "max_leaves": 31}
     trees = LEAF_LIMITED_BOOSTING.fit(data.whole(), settings).trees
