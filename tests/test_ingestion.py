@@ -1,10 +1,14 @@
 """Reading CSV files. All lines here are made up, and many are damaged on purpose."""
 
+from unittest.mock import patch
+
 import pytest
 
+from riskloom.functions.csv_fields import type_rank
 from riskloom.operators.csv_lines import locate_lines, number_lines
 from riskloom.plans.ingestion.application_csv import ingest_application_csv
 from riskloom.plans.ingestion.source_files import load_sources
+from riskloom.sources.csv_files import with_types
 from riskloom.sources.tables import read_table, read_tables
 from tests.support import by_key, spark_settings
 
@@ -91,6 +95,32 @@ def test_inferred_types_ignore_missing_values_and_keep_codes_as_text(spark, tmp_
     assert table.collect() == [(1, "0", 2.0, None, "3"), (None, "1", 2.5, None, "x")]
 
 
+def test_one_odd_field_among_plain_numbers_decides_the_type(spark):
+    odd_fields = {
+        "bigint": ["-7", " +7 ", str(2**63 - 1)],
+        "double": ["2.5", "7.", "1e3", str(2**63)],
+        "string": ["1e999", "9" * 400 + ".5", "0x1F", "7\n", "1.2.3", "-", "٣"],
+    }
+    cases = [(field, kind) for kind, fields in odd_fields.items() for field in fields]
+    rows = [[str(number)] * len(cases) for number in range(300)]
+    rows[250] = [field for field, _ in cases]
+    typed = with_types(spark.createDataFrame(rows).coalesce(1), {})
+    assert [kind for _, kind in typed.dtypes] == [kind for _, kind in cases]
+
+
+def test_plain_numbers_are_not_parsed_one_by_one_to_infer_their_type(spark):
+    def counted(field: str) -> str:
+        n_parsed.add(1)
+        return field
+
+    n_parsed = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted", counted)
+    text = spark.range(5000, numPartitions=2).selectExpr("string(id) AS a", "string(id / 4) AS b")
+    with patch("riskloom.sources.csv_files.type_rank", lambda sql: type_rank(f"counted({sql})")):
+        assert with_types(text, {}).dtypes == [("a", "bigint"), ("b", "double")]
+    assert 0 < n_parsed.value < 100
+
+
 def write_statuses(folder, special: dict[int, str]) -> str:
     lines = [f"{number},{special.get(number, 'C')}" for number in range(1000)]
     (folder / "bureau_balance.csv").write_text("\n".join(["SK_ID_BUREAU,STATUS", *lines]))
