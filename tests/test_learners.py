@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from riskloom.learners.catalog import (
@@ -85,6 +86,17 @@ def test_feature_vectors_are_never_broadcast_to_their_folds(spark):
     assert not re.search(r"BroadcastExchange\s+Input.*features", plan)
 
 
+def test_a_forest_grows_from_remembered_nodes_into_the_same_trees(data):
+    settings = {"n_trees": 5, "max_depth": 12}
+    forest = RANDOM_FOREST.fit(data.whole(), settings).model
+    assert forest.getCacheNodeIds()
+    weighted = data.rows.withColumn("weight", data.counts.balanced_weight("label"))
+    plain = RandomForestClassifier(
+        numTrees=5, maxDepth=12, featureSubsetStrategy="sqrt", seed=42, weightCol="weight"
+    ).fit(weighted)
+    assert forest.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
 def test_boosted_trees_stay_within_their_leaf_budget(data):
     settings = {"n_trees": 2, "max_depth": 8, "max_leaves": 31}
     trees = LEAF_LIMITED_BOOSTING.fit(data.whole(), settings).trees
