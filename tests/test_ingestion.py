@@ -121,6 +121,26 @@ def test_plain_numbers_are_not_parsed_one_by_one_to_infer_their_type(spark):
     assert 0 < n_parsed.value < 100
 
 
+def test_plain_numbers_are_stored_as_numbers_and_not_as_text(spark):
+    text = spark.range(5000, numPartitions=2).selectExpr("string(id) AS a", "string(id / 4) AS b")
+    typed = with_types(text, {})
+    assert sorted(typed.collect()) == [(number, number / 4) for number in range(5000)]
+    stored = spark.read.parquet(*typed.inputFiles()).collect()
+    assert not any(isinstance(value, str) for row in stored for value in row)
+
+
+@pytest.mark.parametrize(("last_code", "code_type"), [("8", int), ("x", str)])
+def test_the_last_row_widens_a_type_without_changing_a_value(spark, last_code, code_type):
+    rows = [("007", "-0", str(2**53 + 1), "0.1", None, None)] * 3000
+    rows.append((last_code, "2.5", "1e3", "9" * 30, " 4", None))
+    text = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in "abcdef"))
+    kinds = (code_type, float, float, float, int, float)
+    expected = [tuple(field and kind(field) for kind, field in zip(kinds, row)) for row in rows]
+    typed = with_types(text.coalesce(1), {})
+    assert [repr(tuple(row)) for row in typed.collect()] == list(map(repr, expected))
+    assert typed.dtypes[-1] == ("f", "double")
+
+
 def write_statuses(folder, special: dict[int, str]) -> str:
     lines = [f"{number},{special.get(number, 'C')}" for number in range(1000)]
     (folder / "bureau_balance.csv").write_text("\n".join(["SK_ID_BUREAU,STATUS", *lines]))
