@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import text_array
 from riskloom.learners.training_set import FEATURES
+from riskloom.operators.packed import largest_values
 from riskloom.plans.modelling.scoring import saved_or_new_model
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.tables import read_table
@@ -33,13 +34,12 @@ def score_reasons(
     applications = read_table(spark, folder, "application_test")
     vectors = model.prepare(applications, model.stored_history(spark, output))
     weigh = ElementwiseProduct(scalingVec=fitted.coefficients, inputCol=FEATURES, outputCol="terms")
-    terms = weigh.transform(vectors).select(APPLICANT, vector_to_array("terms").alias("terms"))
     # Ranking within the row's own array needs no shuffle.
-    raising = "filter(transform(terms, (term, i) -> struct(term, i)), pair -> pair.term > 0)"
-    largest = f"posexplode(slice(sort_array({raising}, false), 1, {n_reasons})) AS (place, pair)"
-    return terms.selectExpr(APPLICANT, largest).select(
+    largest = F.posexplode(largest_values(vector_to_array("terms"), n_reasons))
+    terms = weigh.transform(vectors).select(APPLICANT, largest.alias("place", "term"))
+    return terms.where("term.value > 0").select(
         APPLICANT,
         F.expr("place + 1 AS ordinal"),
-        F.get(text_array(model.preprocessing.raw_names), "pair.i").alias("feature"),
-        F.expr("pair.term AS contribution"),
+        F.get(text_array(model.preprocessing.raw_names), "term.position").alias("feature"),
+        F.expr("term.value AS contribution"),
     )

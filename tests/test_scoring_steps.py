@@ -5,12 +5,16 @@ import threading
 from unittest.mock import patch
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import quantiles
-from riskloom.operators.packed import pack, reduce_columns
+from riskloom.operators.packed import largest_values, pack, reduce_columns
 from riskloom.plans.modelling import scoring
 from riskloom.plans.modelling.matrix import ModelMatrix
+from riskloom.plans.modelling.reasons import score_reasons
 from riskloom.sources.buckets import write_bucketed
+from tests.support import physical_plan
 
 
 def test_history_is_written_while_the_model_is_fitted_and_before_it_counts(
@@ -47,3 +51,19 @@ def test_equal_values_are_given_their_cell_once(spark):
     np.testing.assert_array_equal(cells["low"], [-2, 1, math.nan])
     np.testing.assert_array_equal(cells["high"], [-2, 1.03125, math.nan])
     np.testing.assert_array_equal(cells["offsets"], [-2000, 2031.25, 0])
+
+
+@pytest.mark.parametrize("count", [0, 4, 50])
+def test_the_largest_values_are_those_of_a_sorted_array(spark, count):
+    options = "array(double('NaN'), double('inf'), double('-inf'), -1, 0, 0.5, 2, 3)"
+    values = f"transform(sequence(1, 30), i -> {options}[pmod(hash(id, i), 8)]) AS terms"
+    rows = spark.range(1200, numPartitions=2).selectExpr(values)
+    pairs = "transform(terms, (value, position) -> struct(value, position))"
+    expected = F.expr(f"slice(sort_array({pairs}, false), 1, {count})")
+    assert rows.where(largest_values(F.col("terms"), count) == expected).count() == 1200
+
+
+def test_reasons_are_ranked_once_and_without_a_struct_for_every_feature(spark, awkward, tmp_path):
+    plan = physical_plan(score_reasons(spark, awkward, str(tmp_path)))
+    assert "sort_array" not in plan
+    assert plan.count(") ArrowEvalPython") == 1
